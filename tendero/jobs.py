@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero import schema
-from tendero.plans import audit_log, integrity, legacy, normalize, reports, sale_changes, terminal
+from tendero.plans import audit_log, directory, integrity, keys, legacy, normalize, reports, sale_changes, terminal
 from tendero.plans.migration import migrate
 from tendero.plans.model_cache import migrated_model, migrated_store
 from tendero.session import fresh_folder
@@ -407,3 +407,86 @@ def audit_period_activity(
 
 def replay_audit_state(spark: SparkSession, folder: str) -> DataFrame:
     return audit_log.replay_state(read_table(spark, folder, "audit_history"))
+
+
+# ---------------------------------------------------------------- keys and deletes
+
+
+def resolve_rename_chains(spark: SparkSession, folder: str) -> DataFrame:
+    replayed = keys.replay_renames(migrated_model(spark, folder), read_table(spark, folder, "key_renames"))
+    return keys.final_keys(replayed)
+
+
+def cascade_key_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply key corrections; write the renamed dimensions and sales; return the sales keys."""
+    model = migrated_model(spark, folder)
+    mapping = keys.final_keys(keys.replay_renames(model, read_table(spark, folder, "key_renames")))
+    mapping = mapping.checkpoint(eager=True)
+    renamed = keys.cascade(model, mapping)
+    store = _run_store(spark, "renames")
+    version = store.next_version()
+    for table in ("customers", "sellers", "products", "sales"):
+        store.write_table(version, table, getattr(renamed, table))
+    store.commit(version)
+    return store.read_table("sales").select("sale_id", "customer_id", "seller_id", "product_id")
+
+
+def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.judge_deletes(migrated_model(spark, folder), read_table(spark, folder, "directory_changes"))
+
+
+# ---------------------------------------------------------------- directory feed
+
+
+def _directory_run(spark: SparkSession, folder: str):
+    model = migrated_model(spark, folder)
+    feed = read_table(spark, folder, "directory_changes")
+    return model, feed
+
+
+def _write_directory(spark: SparkSession, model, tables: dict[str, DataFrame], rejected: DataFrame) -> ModelStore:
+    store = _run_store(spark, "directory")
+    version = store.next_version()
+    for name, df in tables.items():
+        store.write_table(version, name, df)
+    store.write_table(version, "rejected_changes", rejected)
+    store.commit(version)
+    return store
+
+
+def _directory_folds(spark: SparkSession, folder: str):
+    model, feed = _directory_run(spark, folder)
+    customers = directory.fold_customers(model, feed).checkpoint(eager=True)
+    suppliers = directory.fold_suppliers(model, feed).checkpoint(eager=True)
+    branches = directory.fold_branches(model, feed).checkpoint(eager=True)
+    return model, customers, suppliers, branches
+
+
+def _apply_directory(spark: SparkSession, folder: str) -> ModelStore:
+    model, customers, suppliers, branches = _directory_folds(spark, folder)
+    cities = directory.register_cities(
+        model.cities, directory.accepted_cities(customers, suppliers, branches)
+    )
+    tables = {
+        "cities": cities,
+        "customers": directory.customers_after(model, customers),
+        "suppliers": directory.suppliers_after(model, suppliers),
+        "branches": directory.branches_after(model, branches),
+    }
+    return _write_directory(spark, model, tables, directory.rejected_changes(customers, suppliers, branches))
+
+
+def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _apply_directory(spark, folder).read_table("customers")
+
+
+def apply_supplier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _apply_directory(spark, folder).read_table("suppliers")
+
+
+def apply_branch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _apply_directory(spark, folder).read_table("branches")
+
+
+def register_directory_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return _apply_directory(spark, folder).read_table("cities")

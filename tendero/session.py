@@ -62,3 +62,29 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, never used folder under the work root."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` does).
+
+    Jobs that run pandas functions on executors call this first. The
+    package is zipped once per application and added with ``addPyFile``;
+    Spark distributes the archive to every executor.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tendero-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tendero"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tendero"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
