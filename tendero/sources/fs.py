@@ -71,3 +71,11 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     import hashlib
 
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all entries (files and folders) of ``path``; empty if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
