@@ -49,8 +49,7 @@ def load_pos_history(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_store(spark, "load")
     version = store.next_version()
     judged = legacy.judge_history(_history(spark, folder))
-    accepted = store.write_table(version, "legacy", legacy.accepted(judged))
-    store.write_table(version, "quarantine", legacy.rejected(judged))
+    accepted = store.write_judged(version, judged, list(schema.SALES_WIDE.fieldNames()))
     store.commit(version)
     return accepted
 
@@ -374,8 +373,7 @@ def load_short_sales(spark: SparkSession, folder: str) -> DataFrame:
     judged = terminal.judge_short(read_table(spark, folder, "pos_short"), migrated_model(spark, folder))
     store = _run_store(spark, "short")
     version = store.next_version()
-    accepted = store.write_table(version, "accepted", terminal.accepted_short(judged))
-    store.write_table(version, "quarantine", terminal.rejected_short(judged))
+    accepted = store.write_judged(version, judged, list(schema.SALES_SHORT.fieldNames()))
     store.commit(version)
     return accepted
 

@@ -2,8 +2,8 @@
 
 Steps, each writing into one new store version:
 
-1. validate the history; write accepted rows (``legacy``) and rejected
-   rows with their rules (``quarantine``);
+1. validate the history; write it once, split into accepted rows (the
+   ``legacy`` table) and rejected rows with their rules (``quarantine``);
 2. read the accepted rows back (lineage cut) and build the model, merged
    into the last committed model when there is one (first load wins);
 3. refuse, before any model table is written, a city new to the registry
@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendero import schema
 from tendero.plans import legacy
 from tendero.plans.normalize import Model, build_model, check_city_states
 from tendero.sources.store import ModelStore
@@ -38,8 +39,7 @@ def migrate(
     current = store.read_model()
     version = store.next_version()
     judged = legacy.judge_history(history)
-    accepted = store.write_table(version, "legacy", legacy.accepted(judged))
-    store.write_table(version, "quarantine", legacy.rejected(judged))
+    accepted = store.write_judged(version, judged, list(schema.SALES_WIDE.fieldNames()))
     model = build_model(accepted, registry, current)
     check_city_states(model.cities)
     for name, df in model.tables().items():

@@ -81,10 +81,34 @@ class ModelStore:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
+    def write_judged(self, version: str, judged: DataFrame, columns: list[str]) -> DataFrame:
+        """Write validated rows once, split by verdict; returns the accepted rows.
+
+        ``judged`` holds ``columns`` plus ``rules``. Accepted rows land in
+        ``judged/accepted=true`` and quarantined ones, with their rules, in
+        ``judged/accepted=false``: one pass over the input serves both.
+        """
+        target = self.path(version, "judged")
+        judged.withColumn("accepted", F.size("rules") == 0).write.mode("errorifexists").partitionBy(
+            "accepted"
+        ).parquet(target)
+        return self._verdict(version, True, columns)
+
+    def _verdict(self, version: str, accepted: bool, columns: list[str]) -> DataFrame:
+        target = f"{self.path(version, 'judged')}/accepted={'true' if accepted else 'false'}"
+        if not fs.exists(self.spark, target):
+            shape = schema.SALES_WIDE if "customer_id" in columns else schema.SALES_SHORT
+            empty = self.spark.createDataFrame([], shape)
+            return empty if accepted else empty.withColumn("rules", F.array().cast("array<string>"))
+        df = self.spark.read.parquet(target)
+        return df.select(*columns) if accepted else df.select(*columns, "rules")
+
     def read_table(self, table: str, version: str | None = None) -> DataFrame:
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        if table in ("legacy", "quarantine") and self.has_table(version, "judged"):
+            return self._verdict(version, table == "legacy", list(schema.SALES_WIDE.fieldNames()))
         target = self.path(version, table)
         if table == "sales":
             return read_sales(self.spark, target)
