@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,48 @@ def was_set(sets: Column, frame: WindowSpec) -> Column:
 def last_flag(flag: Column, frame: WindowSpec) -> Column:
     """The last non-NULL boolean in ``frame`` (NULL when there is none)."""
     return F.last(flag, ignorenulls=True).over(frame)
+
+
+def chunked_last_set(
+    df: DataFrame,
+    key: str,
+    order: str,
+    chunk: Column,
+    specs: dict[str, tuple[Column, Column]],
+) -> DataFrame:
+    """Running "last value set" per key, split into chunks of the order.
+
+    For every ``name -> (sets, value)`` adds ``<name>_before`` (last value set
+    by earlier rows of the key) and ``<name>_after`` (including the current
+    row). Rows are folded inside (key, chunk) partitions; each chunk is then
+    summarized to its last set values, summaries of earlier chunks are
+    carried forward with a window over the (few) chunks of each key, and
+    joined back. A key holding a large share of all rows is thus spread
+    over as many tasks as it has chunks. Rows with a NULL order sort first.
+    """
+    part = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_first())
+    for name, (sets, value) in specs.items():
+        wrapped = F.when(sets, F.struct(value.alias("v")))
+        part = part.withColumn(f"_lb_{name}", F.last(wrapped, ignorenulls=True).over(before_current(w)))
+        part = part.withColumn(f"_la_{name}", F.last(wrapped, ignorenulls=True).over(up_to_current(w)))
+    ordering = F.struct(F.col(order).isNotNull().alias("o0"), F.col(order).alias("o1"))
+    summary = part.groupBy(key, "_chunk").agg(
+        *[
+            F.max_by(F.col(f"_la_{name}"), ordering).alias(f"_sum_{name}")
+            for name in specs
+        ]
+    )
+    carry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        key,
+        "_chunk",
+        *[F.last(f"_sum_{name}", ignorenulls=True).over(carry_w).alias(f"_carry_{name}") for name in specs],
+    )
+    out = part.join(carry, [key, "_chunk"], "left")
+    for name in specs:
+        out = out.withColumn(f"{name}_before", F.coalesce(f"_lb_{name}", f"_carry_{name}")["v"]).withColumn(
+            f"{name}_after", F.coalesce(f"_la_{name}", f"_carry_{name}")["v"]
+        )
+        out = out.drop(f"_lb_{name}", f"_la_{name}", f"_carry_{name}")
+    return out.drop("_chunk")

@@ -22,16 +22,12 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.functions.columns import image_of, sale_image
-from tendero.operators.ordered import (
-    before_current,
-    last_flag,
-    last_set,
-    ordered_window,
-    up_to_current,
-    was_set,
-)
+from tendero.operators.ordered import chunked_last_set, ordered_window
 
 VALUE_COLUMNS = schema.SALE_VALUE_COLUMNS
+
+# Change ids per fold block: a sale's changes are folded block by block.
+CHUNK_SIZE = 1_000_000
 _TYPES = {f.name: f.dataType for f in schema.SALES.fields}
 _JSON_FIELDS = ", ".join(f"{c} STRING" for c in schema.SALE_COLUMNS)
 
@@ -78,12 +74,14 @@ def inserted_sales(changes: DataFrame) -> DataFrame:
     return ins.select("change_id", "sale_id", *[F.col(f"ins_{c}").alias(c) for c in VALUE_COLUMNS])
 
 
-def fold_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
+def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Every change with its effect and the sale's state before and after it.
 
     Returns the change columns plus ``effective``, ``exists_after`` and
     ``before_<col>`` / ``after_<col>`` for the value columns. The model's
-    rows enter the fold as a first pseudo-change per sale.
+    rows enter the fold as a first pseudo-change per sale. The fold runs
+    per (sale, block of ``chunk_size`` change ids), so a sale changed very
+    often is spread over several tasks.
     """
     feed = with_defaults(parse_images(distinct_changes(changes)))
     touched = feed.select("sale_id").distinct()
@@ -100,26 +98,28 @@ def fold_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     )
     events = feed.select(*base_rows.columns).unionByName(base_rows)
 
-    w = ordered_window("sale_id", F.col("change_id").asc_nulls_first())
     op = F.col("operation")
     setter = F.when(op.isin("BASE", "INSERT"), F.lit(True)).when(op == "DELETE", F.lit(False))
-    events = events.withColumn(
-        "exists_before", F.coalesce(last_flag(setter, before_current(w)), F.lit(False))
-    ).withColumn("exists_after", F.coalesce(last_flag(setter, up_to_current(w)), F.lit(False)))
+    chunk = F.coalesce(F.floor(F.col("change_id") / F.lit(chunk_size)), F.lit(-1)).cast("long")
+    events = chunked_last_set(events, "sale_id", "change_id", chunk, {"exists": (setter.isNotNull(), setter)})
+    events = events.withColumn("exists_before", F.coalesce("exists_before", F.lit(False))).withColumn(
+        "exists_after", F.coalesce("exists_after", F.lit(False))
+    )
     effective = (
         F.when(op == "INSERT", ~F.col("exists_before"))
         .when(op.isin("UPDATE", "DELETE"), F.col("exists_before"))
         .otherwise(F.lit(False))
     )
     events = events.withColumn("effective", effective)
+    specs = {}
     for c in VALUE_COLUMNS:
         sets_by_insert = (op == "BASE") | ((op == "INSERT") & F.col("effective"))
         sets_by_update = (op == "UPDATE") & F.col("effective") & F.col(f"has_{c}")
         value = F.when(op == "UPDATE", F.col(f"new_{c}")).otherwise(F.col(f"ins_{c}"))
-        sets = sets_by_insert | sets_by_update
-        events = events.withColumn(f"before_{c}", last_set(sets, value, before_current(w))).withColumn(
-            f"after_{c}", last_set(sets, value, up_to_current(w))
-        )
+        specs[c] = (sets_by_insert | sets_by_update, value)
+    events = chunked_last_set(events, "sale_id", "change_id", chunk, specs)
+    for c in VALUE_COLUMNS:
+        events = events.withColumnRenamed(f"{c}_before", f"before_{c}").withColumnRenamed(f"{c}_after", f"after_{c}")
     return events.where(op != "BASE")
 
 

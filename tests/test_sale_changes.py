@@ -107,3 +107,22 @@ def test_apply_sale_changes_equal_sequential_fold(spark, folder_name):
     assert set(got) == set(want)
     diffs = [k for k in want if got[k] != want[k]]
     assert not diffs, (diffs[:3], [(got[k], want[k]) for k in diffs[:2]])
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fold_in_small_blocks_equals_sequential_fold(spark, folder_name):
+    from tendero.plans import sale_changes
+    from tendero.plans.model_cache import migrated_model
+    from tendero.sources.store import model_sales
+    from tendero.sources.tables import read_table
+
+    folder = os.path.join(data_root(), folder_name)
+    _, want = brute_force(folder)
+    model = migrated_model(spark, folder)
+    folded = sale_changes.fold_changes(model_sales(model), read_table(spark, folder, "sale_changes"), chunk_size=3)
+    got = sale_changes.audit_entries(folded).orderBy("change_id").collect()
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert (g["change_id"], g["operation"], g["sale_id"]) == w[:3]
+        assert _parsed(g["before_json"]) == w[3]
+        assert _parsed(g["after_json"]) == w[4]
