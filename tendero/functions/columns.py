@@ -61,14 +61,6 @@ def sale_image(prefix: str = "") -> Column:
     return image_of({name: F.col(f"{prefix}{name}") for name in schema.SALE_COLUMNS})
 
 
-def image_schema_ddl() -> str:
-    """Schema of a sale image as read back from JSON (unit price kept as text)."""
-    return (
-        "sale_id BIGINT, sold_at STRING, quantity INT, unit_price STRING, payment_method STRING, "
-        "bank STRING, customer_id STRING, seller_id STRING, product_id STRING"
-    )
-
-
 def rule_array(rules: dict[str, Column]) -> Column:
     """Names of the rules whose failure condition holds, as an array."""
     flagged = [F.when(cond, F.lit(name)) for name, cond in rules.items()]

@@ -5,7 +5,8 @@ either sets a value or leaves it alone, the state after a change is just
 the *last value set so far*, which a running window computes in the JVM:
 ``last(when(sets, struct(value)), ignorenulls=True)`` over the rows up to
 the current one. The struct wrapper keeps explicit NULL values: a change
-that sets a column to NULL is a set, not a skip.
+that sets a column to NULL is a set, not a skip. ``chunked_last_set``
+runs that scan in blocks of the order so one busy key spans many tasks.
 """
 
 from __future__ import annotations
@@ -30,21 +31,6 @@ def before_current(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def last_set(sets: Column, value: Column, frame: WindowSpec) -> Column:
-    """The last value set in ``frame``, explicit NULLs included; NULL if never set."""
-    return F.last(F.when(sets, F.struct(value.alias("v"))), ignorenulls=True).over(frame)["v"]
-
-
-def was_set(sets: Column, frame: WindowSpec) -> Column:
-    """True when some row of ``frame`` set the value."""
-    return F.max(sets.cast("int")).over(frame) == 1
-
-
-def last_flag(flag: Column, frame: WindowSpec) -> Column:
-    """The last non-NULL boolean in ``frame`` (NULL when there is none)."""
-    return F.last(flag, ignorenulls=True).over(frame)
-
-
 def chunked_last_set(
     df: DataFrame,
     key: str,

@@ -5,8 +5,9 @@ Changes are taken once per ``change_id`` and applied per key in
 on the key's own history, so every key is folded in parallel:
 
 * customers and suppliers hold one row per key, so their fold is a
-  running window (existence = last accepted insert or delete; values =
-  last accepted insert or update);
+  running "last value set" scan (existence = last accepted insert or
+  delete; values = last accepted insert or update), run per key and block
+  of change ids so that one very busy key still spreads over tasks;
 * branches may hold several rows per name (one per city), so each name is
   folded by a small pandas function over that name's changes only.
 
@@ -25,12 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero import schema
-from tendero.operators.ordered import before_current, last_flag, last_set, ordered_window, up_to_current
+from tendero.operators.ordered import chunked_last_set
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
 
 
+# Change ids per fold block: a key's changes are folded block by block.
+CHUNK_SIZE = 1_000_000
+
+
 def entity_changes(directory: DataFrame, entity: str) -> DataFrame:
     """The feed of one entity, one row per change_id."""
     return directory.where(F.col("entity") == entity).dropDuplicates(["change_id"])
@@ -55,7 +60,6 @@ def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool)
     ev = events.join(referenced.withColumn("referenced", F.lit(True)), "entity_key", "left").withColumn(
         "referenced", F.coalesce("referenced", F.lit(False))
     )
-    w = ordered_window("entity_key", F.col("change_id").asc_nulls_first())
     op = F.col("operation")
     named = F.col("name").isNotNull() if needs_name else F.lit(True)
     setter = (
@@ -63,8 +67,11 @@ def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool)
         .when((op == "INSERT") & named, F.lit(True))
         .when((op == "DELETE") & ~F.col("referenced"), F.lit(False))
     )
-    ev = ev.withColumn("exists_before", F.coalesce(last_flag(setter, before_current(w)), F.lit(False)))
-    ev = ev.withColumn("exists_after", F.coalesce(last_flag(setter, up_to_current(w)), F.lit(False)))
+    chunk = F.coalesce(F.floor(F.col("change_id") / F.lit(CHUNK_SIZE)), F.lit(-1)).cast("long")
+    ev = chunked_last_set(ev, "entity_key", "change_id", chunk, {"exists": (setter.isNotNull(), setter)})
+    ev = ev.withColumn("exists_before", F.coalesce("exists_before", F.lit(False))).withColumn(
+        "exists_after", F.coalesce("exists_after", F.lit(False))
+    )
     accepted = (
         F.when(op == "INSERT", named & ~F.col("exists_before"))
         .when(op == "UPDATE", named & F.col("exists_before"))
@@ -81,13 +88,21 @@ def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool)
     sets = (op == "BASE") | (op.isin("INSERT", "UPDATE") & F.col("accepted"))
     born = (op == "BASE") | ((op == "INSERT") & F.col("accepted"))
     incarnation = F.struct(F.col("base_id").alias("base_id"), F.col("change_id").alias("insert_change"))
-    ev = (
-        ev.withColumn("cur_name", last_set(sets, F.col("name"), up_to_current(w)))
-        .withColumn("cur_phone", last_set(sets, F.col("phone"), up_to_current(w)))
-        .withColumn("cur_city", last_set(sets, F.col("city"), up_to_current(w)))
-        .withColumn("incarnation_before", last_set(born, incarnation, before_current(w)))
-        .withColumn("incarnation", last_set(born, incarnation, up_to_current(w)))
+    ev = chunked_last_set(
+        ev,
+        "entity_key",
+        "change_id",
+        chunk,
+        {
+            "cur_name": (sets, F.col("name")),
+            "cur_phone": (sets, F.col("phone")),
+            "cur_city": (sets, F.col("city")),
+            "incarnation": (born, incarnation),
+        },
     )
+    for c in ("cur_name", "cur_phone", "cur_city"):
+        ev = ev.withColumnRenamed(f"{c}_after", c).drop(f"{c}_before")
+    ev = ev.withColumnRenamed("incarnation_after", "incarnation")
     return ev
 
 
