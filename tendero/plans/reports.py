@@ -25,8 +25,8 @@ from tendero.sources.store import model_sales, months_between_filter
 # Accuracy of approximate distinct counts: HLL sketches with 2^14 buckets,
 # about 0.8% relative standard error.
 HLL_LG_K = 14
-# Accuracy of approximate percentiles (relative rank error 1 / accuracy).
-PERCENTILE_ACCURACY = 10000
+# Size of KLL quantile sketches; rank error well under 0.5% at this size.
+KLL_K = 2000
 
 
 def seller_branches(model: Model) -> DataFrame:
@@ -269,25 +269,31 @@ def approx_distinct_customers_by_city_month(model: Model) -> DataFrame:
 def sale_amount_percentiles_by_city(model: Model) -> DataFrame:
     """Median and 90th percentile of sale amounts per branch city.
 
-    ``percentile_approx`` keeps a mergeable summary per map task, so a hot
-    city is summarized in parallel; each answer is an actual amount.
+    Amounts are sketched per seller with KLL quantile sketches (in cents,
+    exact integers) during the map-side aggregation; the sketches of a
+    city's sellers are merged after the join, so the fact is never
+    shuffled and a hot seller is summarized in parallel. KLL keeps actual
+    items, so each answer is an amount that occurs in the city.
     """
-    amounts = (
+    cents = (amount() * 100).cast("long")
+    per_seller = (
         _sales(model)
         .where(F.col("seller_id").isNotNull())
-        .select("seller_id", amount().alias("amount"))
-        .where(F.col("amount").isNotNull())
+        .select("seller_id", cents.alias("cents"))
+        .where(F.col("cents").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.kll_sketch_agg_bigint("cents", KLL_K).alias("sketch"))
     )
-    q = F.percentile_approx("amount", [0.5, 0.9], PERCENTILE_ACCURACY)
+
+    def quantile(frac: float):
+        q = F.kll_sketch_get_quantile_bigint("sketch", F.lit(frac))
+        return (q.cast("decimal(21,0)") / 100).cast(schema.AMOUNT)
+
     return (
-        amounts.join(seller_branches(model).select("seller_id", "city"), "seller_id")
+        per_seller.join(seller_branches(model).select("seller_id", "city"), "seller_id")
         .groupBy("city")
-        .agg(q.alias("q"))
-        .select(
-            "city",
-            F.col("q")[0].cast(schema.AMOUNT).alias("p50"),
-            F.col("q")[1].cast(schema.AMOUNT).alias("p90"),
-        )
+        .agg(F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .select("city", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
     )
 
 

@@ -73,8 +73,9 @@ def test_increment_keeps_first_ids(spark, sf01):
     assert [got[n][0] for n in new_names] == list(range(top + 1, top + 1 + len(new_names)))
 
 
-def test_approx_distinct_within_five_percent(spark, sf01):
-    model = migrated_model(spark, sf01)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder_name):
+    model = migrated_model(spark, os.path.join(data_root(), folder_name))
     approx = {(r[0], r[1]): r[2] for r in reports.approx_distinct_customers_by_city_month(model).collect()}
     sales = model.sales.where(F.col("sold_at").isNotNull() & F.col("customer_id").isNotNull())
     exact = (
@@ -87,8 +88,9 @@ def test_approx_distinct_within_five_percent(spark, sf01):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_percentiles_rank_within_one_percent(spark, sf01):
-    model = migrated_model(spark, sf01)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_percentiles_rank_within_one_percent(spark, folder_name):
+    model = migrated_model(spark, os.path.join(data_root(), folder_name))
     got = {r[0]: (r[1], r[2]) for r in reports.sale_amount_percentiles_by_city(model).collect()}
     amounts = (
         model.sales.select("seller_id", (F.col("quantity") * F.col("unit_price")).alias("a"))
