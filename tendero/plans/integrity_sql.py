@@ -94,3 +94,43 @@ SELECT sale_id, n_entries, operation AS last_operation, operation <> 'DELETE' AS
          row_number() OVER (PARTITION BY sale_id ORDER BY changed_at DESC, audit_id DESC) rn
   FROM audit_history) WHERE rn = 1
 """
+
+APPLY_DEFAULTS = """
+SELECT change_id, sale_id,
+  CASE WHEN json_exists(after_json, '$.sold_at') THEN (after_json ->> 'sold_at')::TIMESTAMP ELSE changed_at END AS sold_at,
+  (after_json ->> 'quantity')::INT AS quantity,
+  CASE WHEN json_exists(after_json, '$.unit_price') THEN (after_json ->> 'unit_price')::DECIMAL(10,2)
+       ELSE 0.00::DECIMAL(10,2) END AS unit_price,
+  CASE WHEN json_exists(after_json, '$.payment_method') THEN after_json ->> 'payment_method'
+       ELSE 'efectivo' END AS payment_method,
+  after_json ->> 'bank' AS bank,
+  after_json ->> 'customer_id' AS customer_id,
+  after_json ->> 'seller_id' AS seller_id,
+  after_json ->> 'product_id' AS product_id
+FROM (SELECT DISTINCT * FROM sale_changes) WHERE operation = 'INSERT'
+"""
+
+_SHORT_JUDGED = f"""
+short_distinct AS (SELECT DISTINCT * FROM pos_short),
+short_ok AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY sale_id) AS n_id FROM short_distinct)
+  WHERE n_id = 1
+    AND payment_method IN {LEGAL_LABELS_SQL}
+    AND coalesce(quantity > 0, true)
+    AND coalesce(length(seller_id) <= 20, true) AND coalesce(length(product_id) <= 20, true)
+    AND (seller_id IS NULL OR seller_id IN (SELECT seller_id FROM m_sellers))
+    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM m_products))
+)
+"""
+
+LOAD_SHORT_SALES = with_model(
+    ", " + _SHORT_JUDGED
+    + " SELECT sale_id, sold_at, seller_id, product_id, quantity, unit_price, payment_method FROM short_ok"
+)
+
+MERGE_SHORT_SALES = with_model(
+    ", " + _SHORT_JUDGED
+    + """ SELECT sale_id, sold_at, quantity, unit_price, payment_method, NULL::VARCHAR AS bank,
+    NULL::VARCHAR AS customer_id, seller_id, product_id
+  FROM short_ok WHERE sale_id NOT IN (SELECT sale_id FROM m_sales)"""
+)

@@ -141,3 +141,50 @@ def test_cascade_follows_chains(spark, folder_name):
         )
     got = {r[0]: (r[1], r[2], r[3]) for r in jobs.cascade_key_update(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_restrict_delete_judgments(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    con = duck(folder)
+    sales_by_customer = dict(
+        con.execute("WITH " + MODEL_CTE + " SELECT customer_id, count(*) FROM m_sales GROUP BY 1").fetchall()
+    )
+    suppliers = {r[1]: r[0] for r in _model(con, "suppliers")}
+    products_by_supplier = dict(
+        con.execute("WITH " + MODEL_CTE + " SELECT supplier_id, count(*) FROM m_products GROUP BY 1").fetchall()
+    )
+    customers = {r[0] for r in _model(con, "customers")}
+    branches = {}
+    for bid, name, _ in _model(con, "branches"):
+        branches.setdefault(name, []).append(bid)
+    sellers_by_branch = dict(
+        con.execute("WITH " + MODEL_CTE + " SELECT branch_id, count(*) FROM m_sellers GROUP BY 1").fetchall()
+    )
+    want = set()
+    for cid, entity, key in con.execute(
+        "SELECT DISTINCT change_id, entity, entity_key FROM directory_changes WHERE operation = 'DELETE'"
+    ).fetchall():
+        if entity == "customer":
+            present, children = key in customers, sales_by_customer.get(key, 0)
+        elif entity == "supplier":
+            present = key in suppliers
+            children = products_by_supplier.get(suppliers.get(key), 0)
+        else:
+            present = key in branches
+            children = sum(sellers_by_branch.get(b, 0) for b in branches.get(key, []))
+        outcome = "absent" if not present else ("blocked" if children else "deleted")
+        want.add((cid, entity, key, outcome, children if outcome == "blocked" else 0))
+    got = {tuple(r) for r in jobs.restrict_delete(spark, folder).collect()}
+    assert got == want
+
+
+def test_refresh_commits_model_and_reports_together(spark, sf01):
+    rows = jobs.refresh_model_and_reports(spark, sf01).collect()
+    versions = {r["version"] for r in rows}
+    names = {r["table_name"] for r in rows}
+    assert len(versions) == 1
+    assert {"sales", "customers", "revenue_by_city", "top_seller_by_branch", "full_catalog_customers"} <= names
+    sizes = {r["table_name"]: r["row_count"] for r in rows}
+    assert sizes["revenue_by_city"] == jobs.revenue_by_city(spark, sf01).count()
+    assert sizes["top_product"] == 1

@@ -54,6 +54,9 @@ CASES = {
     "audit_lookup": (jobs.audit_lookup, integrity_sql.AUDIT_LOOKUP),
     "audit_period_activity": (jobs.audit_period_activity, integrity_sql.AUDIT_PERIOD_ACTIVITY),
     "replay_audit_state": (jobs.replay_audit_state, integrity_sql.REPLAY_AUDIT_STATE),
+    "apply_defaults": (jobs.apply_defaults, integrity_sql.APPLY_DEFAULTS),
+    "load_short_sales": (jobs.load_short_sales, integrity_sql.LOAD_SHORT_SALES),
+    "merge_short_sales": (jobs.merge_short_sales, integrity_sql.MERGE_SHORT_SALES),
 }
 
 
