@@ -95,10 +95,12 @@ def migrate_increment(spark: SparkSession, folder: str, cutoff: str = INCREMENT_
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     store = migrated_store(spark, folder)
-    legacy_rows = store.read_table("legacy").agg(F.count(F.lit(1)).alias("legacy_rows"))
-    sales_rows = store.read_table("sales").agg(F.count(F.lit(1)).alias("sales_rows"))
-    return legacy_rows.crossJoin(sales_rows).withColumn(
-        "counts_match", F.col("legacy_rows") == F.col("sales_rows")
+    sales_rows = store.read_table("sales").agg(F.count(F.lit(1))).scalar()
+    return (
+        store.read_table("legacy")
+        .agg(F.count(F.lit(1)).alias("legacy_rows"))
+        .withColumn("sales_rows", sales_rows)
+        .withColumn("counts_match", F.col("legacy_rows") == F.col("sales_rows"))
     )
 
 

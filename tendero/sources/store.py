@@ -143,3 +143,33 @@ def months_between_filter(model_sales_df: DataFrame, start, end) -> DataFrame:
     lo = month_start(F.lit(start).cast("timestamp_ntz"))
     hi = month_start(F.lit(end).cast("timestamp_ntz"))
     return model_sales_df.where((F.col(MONTH) >= lo) & (F.col(MONTH) <= hi))
+
+
+def cluster_table(
+    df: DataFrame,
+    name: str,
+    path: str,
+    keys: list[str],
+    buckets: int,
+    month_of: str | None = None,
+) -> DataFrame:
+    """Write ``df`` as an external table clustered for joins and lookups.
+
+    Rows are bucketed and sorted on ``keys`` (a later join or aggregation
+    on those keys with a table bucketed alike needs no shuffle of either
+    side) and, with ``month_of``, partitioned by the month of that
+    timestamp (period reads open only their months). The table is
+    registered in the session catalog under ``name`` with its data at
+    ``path``; returns the table.
+    """
+    spark = df.sparkSession
+    out = df
+    writer_parts: list[str] = []
+    if month_of is not None:
+        out = out.withColumn(MONTH, month_start(month_of))
+        writer_parts.append(MONTH)
+    writer = out.write.mode("errorifexists").option("path", path).bucketBy(buckets, *keys).sortBy(*keys)
+    if writer_parts:
+        writer = writer.partitionBy(*writer_parts)
+    writer.format("parquet").saveAsTable(name)
+    return spark.table(name)

@@ -33,3 +33,26 @@ def test_short_shape_reads_parquet(spark, sf01):
     df = read_sales_file(spark, os.path.join(sf01, "pos_short.parquet"), "parquet", shape="short")
     assert df.columns == ["sale_id", "sold_at", "seller_id", "product_id", "quantity", "unit_price", "payment_method"]
     assert df.count() == read_table(spark, sf01, "pos_short").count()
+
+
+def test_clustered_tables_join_without_shuffle(spark, sf01):
+    from tendero.plans.model_cache import migrated_model
+    from tendero.sources.store import cluster_table, model_sales
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tag = uuid.uuid4().hex[:8]
+        root = f"{work_root(spark)}/clustered-{tag}"
+        sales = model_sales(migrated_model(spark, sf01))
+        left = cluster_table(sales, f"sales_{tag}", f"{root}/sales", ["sale_id"], 8, month_of="sold_at")
+        right = cluster_table(
+            read_table(spark, sf01, "audit_history"), f"audit_{tag}", f"{root}/audit", ["sale_id"], 8
+        )
+        joined = left.join(right, "sale_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == sales.join(read_table(spark, sf01, "audit_history"), "sale_id").count()
+        period = left.where(left.sale_month == "2022-01-01")
+        assert "PartitionFilters: [isnotnull(sale_month" in period._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
