@@ -344,7 +344,7 @@ def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
     version = store.next_version()
     store.write_table(version, "sales", sale_changes.apply_changes(model_sales(model), folded))
     store.commit(version)
-    return model_sales(normalize.Model(**{**model.tables(), "sales": store.read_table("sales")}))
+    return store.read_table("sales").select(*schema.SALE_COLUMNS)
 
 
 def _demo_change(spark: SparkSession, folder: str, change) -> DataFrame:
@@ -438,13 +438,11 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- directory feed
 
 
-def _directory_run(spark: SparkSession, folder: str):
-    model = migrated_model(spark, folder)
-    feed = read_table(spark, folder, "directory_changes")
-    return model, feed
-
-
-def _write_directory(spark: SparkSession, model, tables: dict[str, DataFrame], rejected: DataFrame) -> ModelStore:
+def _apply_directory(spark: SparkSession, folder: str) -> ModelStore:
+    """Apply the directory feed; write the four dimensions and the rejections."""
+    tables, rejected = directory.apply_feed(
+        migrated_model(spark, folder), read_table(spark, folder, "directory_changes")
+    )
     store = _run_store(spark, "directory")
     version = store.next_version()
     for name, df in tables.items():
@@ -454,28 +452,6 @@ def _write_directory(spark: SparkSession, model, tables: dict[str, DataFrame], r
     return store
 
 
-def _directory_folds(spark: SparkSession, folder: str):
-    model, feed = _directory_run(spark, folder)
-    customers = directory.fold_customers(model, feed).checkpoint(eager=True)
-    suppliers = directory.fold_suppliers(model, feed).checkpoint(eager=True)
-    branches = directory.fold_branches(model, feed).checkpoint(eager=True)
-    return model, customers, suppliers, branches
-
-
-def _apply_directory(spark: SparkSession, folder: str) -> ModelStore:
-    model, customers, suppliers, branches = _directory_folds(spark, folder)
-    cities = directory.register_cities(
-        model.cities, directory.accepted_cities(customers, suppliers, branches)
-    )
-    tables = {
-        "cities": cities,
-        "customers": directory.customers_after(model, customers),
-        "suppliers": directory.suppliers_after(model, suppliers),
-        "branches": directory.branches_after(model, branches),
-    }
-    return _write_directory(spark, model, tables, directory.rejected_changes(customers, suppliers, branches))
-
-
 def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return _apply_directory(spark, folder).read_table("customers")
 

@@ -408,3 +408,22 @@ def rejected_changes(customers: DataFrame, suppliers: DataFrame, branches: DataF
         "change_id", F.lit("branch").alias("entity"), "entity_key", "operation", "reason"
     )
     return pick(customers, "customer").unionByName(pick(suppliers, "supplier")).unionByName(multi)
+
+
+def apply_feed(model: Model, feed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply the whole directory feed to the model's dimensions.
+
+    Returns the new cities, customers, suppliers and branches tables and the
+    rejected changes with their reasons. The per-entity folds are
+    checkpointed: each is read by several of the outputs.
+    """
+    customers = fold_customers(model, feed).checkpoint(eager=True)
+    suppliers = fold_suppliers(model, feed).checkpoint(eager=True)
+    branches = fold_branches(model, feed).checkpoint(eager=True)
+    tables = {
+        "cities": register_cities(model.cities, accepted_cities(customers, suppliers, branches)),
+        "customers": customers_after(model, customers),
+        "suppliers": suppliers_after(model, suppliers),
+        "branches": branches_after(model, branches),
+    }
+    return tables, rejected_changes(customers, suppliers, branches)

@@ -20,7 +20,7 @@ from tendero import schema
 from tendero.functions.columns import amount, as_revenue, month_start
 from tendero.operators.relational import top_per_group
 from tendero.plans.normalize import Model
-from tendero.sources.store import model_sales, months_between_filter
+from tendero.sources.store import months_between_filter
 
 # Accuracy of approximate distinct counts: HLL sketches with 2^14 buckets,
 # about 0.8% relative standard error.

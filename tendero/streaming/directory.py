@@ -10,7 +10,6 @@ and a late change lands in its place in ``change_id`` order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.plans import directory
@@ -30,20 +29,10 @@ def run(spark: SparkSession, model: Model, source: str, state: str, files_per_ba
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state, "received", batch_id)
         received = read_batches(spark, state, "received", schema.DIRECTORY_CHANGES).drop("batch")
-        customers = directory.fold_customers(model, received).checkpoint(eager=True)
-        suppliers = directory.fold_suppliers(model, received).checkpoint(eager=True)
-        branches = directory.fold_branches(model, received).checkpoint(eager=True)
-        tables = {
-            "cities": directory.register_cities(
-                model.cities, directory.accepted_cities(customers, suppliers, branches)
-            ),
-            "customers": directory.customers_after(model, customers),
-            "suppliers": directory.suppliers_after(model, suppliers),
-            "branches": directory.branches_after(model, branches),
-        }
+        tables, rejected = directory.apply_feed(model, received)
         for name, df in tables.items():
             write_batch(df, state, name, batch_id)
-        write_batch(directory.rejected_changes(customers, suppliers, branches), state, "rejected", batch_id)
+        write_batch(rejected, state, "rejected", batch_id)
         marker = batch_path(state, "done", batch_id)
         if not fs.exists(spark, marker):
             fs.write_text(spark, marker, "done")
