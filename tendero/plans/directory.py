@@ -13,8 +13,9 @@ on the key's own history, so every key is folded in parallel:
 
 Generated ids of new suppliers and branches are "highest existing id + 1
 at that moment", which depends on the inserts and deletes of all keys
-before it. After the per-key folds, only the accepted inserts and deletes
-remain; one ordered pass over those events assigns the ids.
+before it. After the per-key folds only the accepted inserts and deletes
+remain; ``assign_ids`` numbers them in parallel when no delete frees the
+highest id (checked in parallel) and replays them in order otherwise.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.ordered import chunked_last_set
+from tendero.operators.relational import number_in_order, scalar_or
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -194,10 +196,43 @@ ID_EVENT_SCHEMA = "change_id long, operation string, removed_base long, removed_
 def assign_ids(existing_ids: DataFrame, id_col: str, events: DataFrame) -> DataFrame:
     """Ids for accepted inserts: highest id existing at that moment, plus one.
 
-    Only the highest ``deletes + 1`` existing ids can ever be the highest
-    at some moment, so only those leave the table. The events (accepted
-    inserts and deletes of one entity) are replayed in change order in one
-    pass; returns (change_id, new_id).
+    ``events`` are one entity's accepted inserts and deletes (the handle a
+    delete removes: a base id or the change id of an earlier insert).
+    Returns (change_id, new_id).
+
+    While no delete removes the current highest id, that highest id only
+    grows, and each insert simply gets the base maximum plus its rank among
+    the inserts: numbered in parallel. That condition is itself checked in
+    parallel: a delete removes the current highest id exactly when it
+    removes the most recent earlier insert, or, before any insert, the
+    base maximum. Only if some delete does so are the events replayed in
+    order in one pass.
+    """
+    spark = events.sparkSession
+    base_max = int(scalar_or(existing_ids, F.max(id_col), 0))
+    op = F.col("operation")
+    block = F.floor(F.col("change_id") / F.lit(CHUNK_SIZE)).cast("long")
+    scanned = chunked_last_set(
+        events.withColumn("_entity", F.lit(0)),
+        "_entity",
+        "change_id",
+        block,
+        {"last_insert": (op == "INSERT", F.col("change_id"))},
+    )
+    hits_top = (F.col("last_insert_before").isNull() & (F.col("removed_base") == F.lit(base_max))) | (
+        F.col("last_insert_before").isNotNull() & (F.col("removed_insert") == F.col("last_insert_before"))
+    )
+    if scanned.where((op == "DELETE") & hits_top).isEmpty():
+        inserts = events.where(op == "INSERT").select("change_id")
+        return number_in_order(inserts, ["change_id"], "new_id", base_max).select("change_id", "new_id")
+    return _replay_ids(existing_ids, id_col, events)
+
+
+def _replay_ids(existing_ids: DataFrame, id_col: str, events: DataFrame) -> DataFrame:
+    """The ordered replay of inserts and deletes, for feeds that free the highest id.
+
+    Only the highest ``deletes + 1`` existing ids can ever be the highest at
+    some moment, so only those leave the table.
     """
     ship_package(events.sparkSession)
     n_deletes = events.where(F.col("operation") == "DELETE").count()
