@@ -5,6 +5,13 @@ conflicting row that arrives later still rejects the earlier one. Each
 batch re-judges only the sale ids it touched, over all rows received for
 them, and writes each such id's verdict under its batch id; readers keep
 the latest verdict per id.
+
+Two views are maintained incrementally from the verdicts: revenue per
+branch city (on top of the model's sales) and sales per branch and hour.
+Each batch writes deltas: the touched ids' newly inserted rows count +1,
+their previously inserted rows -1, so a later conflict retracts an earlier
+insert. A view is its base plus the sum of all deltas; a replayed batch
+rewrites the same deltas.
 """
 
 from __future__ import annotations
@@ -15,7 +22,10 @@ from pyspark.sql import types as T
 
 from tendero import schema
 from tendero.plans import terminal
+from tendero.functions.columns import amount
 from tendero.plans.normalize import Model
+from tendero.plans.reports import seller_branches
+from tendero.sources import fs
 from tendero.sources.store import model_sales
 from tendero.streaming.batches import latest_per_key, read_batches, run_file_stream, write_batch
 
@@ -30,6 +40,9 @@ VERDICT_SHAPE = T.StructType(
 
 def run(spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1) -> None:
     sales = model_sales(model)
+    sellers = seller_branches(model).select("seller_id", "branch_name", "city")
+    if not fs.exists(spark, f"{state}/base_city"):
+        _city_parts(sales.withColumn("sign", F.lit(1)), sellers).write.parquet(f"{state}/base_city")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state, "received", batch_id)
@@ -43,7 +56,17 @@ def run(spark: SparkSession, model: Model, source: str, state: str, files_per_ba
             .otherwise(F.lit("inserted"))
         )
         verdicts = judged.join(known, "sale_id", "left").withColumn("status", status).drop("_known")
+        verdicts = verdicts.checkpoint(eager=True)
+        earlier = read_batches(spark, state, "verdicts", VERDICT_SHAPE).where(F.col("batch") < batch_id)
+        before = latest_per_key(earlier.join(touched, "sale_id", "left_semi"), ["sale_id"])
+        moves = (
+            terminal.as_sales(verdicts.where(F.col("status") == "inserted")).withColumn("sign", F.lit(1))
+        ).unionByName(
+            terminal.as_sales(before.where(F.col("status") == "inserted")).withColumn("sign", F.lit(-1))
+        )
         write_batch(verdicts, state, "verdicts", batch_id)
+        write_batch(_city_parts(moves, sellers), state, "city_deltas", batch_id)
+        write_batch(_hour_parts(moves, sellers), state, "hour_deltas", batch_id)
 
     run_file_stream(spark, source, schema.SALES_SHORT, f"{state}/checkpoint", handle, files_per_batch)
 
@@ -61,10 +84,79 @@ def quarantine(spark: SparkSession, state: str) -> DataFrame:
     return verdicts(spark, state).where(F.col("status") == "rejected")
 
 
+def _signed_parts(rows: DataFrame) -> list:
+    amt = amount()
+    return [
+        F.sum("sign").cast("long").alias("n_rows"),
+        F.sum(F.col("sign") * F.coalesce(amt, F.lit(0))).cast(schema.REVENUE).alias("amount"),
+        F.sum(F.when(amt.isNotNull(), F.col("sign")).otherwise(F.lit(0))).cast("long").alias("n_amounts"),
+    ]
+
+
+def _city_parts(moves: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Signed rows, amount and non-NULL amounts per branch city."""
+    per_seller = moves.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(*_signed_parts(moves))
+    return (
+        per_seller.join(sellers.select("seller_id", "city"), "seller_id")
+        .groupBy("city")
+        .agg(
+            F.sum("n_rows").cast("long").alias("n_rows"),
+            F.sum("amount").cast(schema.REVENUE).alias("amount"),
+            F.sum("n_amounts").cast("long").alias("n_amounts"),
+        )
+    )
+
+
+def _hour_parts(moves: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Signed rows, amount and non-NULL amounts per branch and hour of sale."""
+    return (
+        moves.where(F.col("sold_at").isNotNull())
+        .join(sellers.select("seller_id", "branch_name"), "seller_id")
+        .groupBy("branch_name", F.window("sold_at", "1 hour").start.alias("window_start"))
+        .agg(*_signed_parts(moves))
+    )
+
+
+PARTS_SHAPE = [
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("amount", schema.REVENUE),
+    T.StructField("n_amounts", T.LongType()),
+]
+
+
+def _settle(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        parts.groupBy(*keys)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
+        .where(F.col("n_rows") > 0)
+        .select(
+            *keys,
+            F.col("n_rows").cast("long").alias("n_sales"),
+            F.when(F.col("n_amounts") > 0, F.col("amount")).cast(schema.REVENUE).alias("revenue"),
+        )
+    )
+
+
+def revenue_by_city_view(spark: SparkSession, state: str) -> DataFrame:
+    """Revenue per branch city over the model's sales plus the stream's inserts."""
+    city = T.StructType([T.StructField("city", T.StringType())] + PARTS_SHAPE)
+    base = spark.read.schema(city).parquet(f"{state}/base_city")
+    deltas = read_batches(spark, state, "city_deltas", city).drop("batch")
+    return _settle(base.unionByName(deltas), ["city"]).select("city", "revenue")
+
+
+def hourly_branch_sales_view(spark: SparkSession, state: str) -> DataFrame:
+    """Sales and amount per branch and hour over the stream's inserts so far."""
+    hour = T.StructType(
+        [T.StructField("branch_name", T.StringType()), T.StructField("window_start", T.TimestampNTZType())]
+        + PARTS_SHAPE
+    )
+    return _settle(read_batches(spark, state, "hour_deltas", hour).drop("batch"), ["branch_name", "window_start"])
+
+
 def hourly_branch_sales(model: Model, inserted: DataFrame) -> DataFrame:
     """Sales and amount per branch and hour [h, h + 1 hour) of sale time, no zone."""
-    from tendero.functions.columns import amount, as_revenue
-    from tendero.plans.reports import seller_branches
+    from tendero.functions.columns import as_revenue
 
     rows = inserted.where(F.col("sold_at").isNotNull()).join(
         seller_branches(model).select("seller_id", "branch_name"), "seller_id"
