@@ -466,3 +466,16 @@ def apply_branch_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_directory_cities(spark: SparkSession, folder: str) -> DataFrame:
     return _apply_directory(spark, folder).read_table("cities")
+
+
+def directory_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory changes that were not applied, with the reason (key exists,
+    absent, name missing, referenced, pair exists)."""
+    _, rejected = directory.apply_feed(migrated_model(spark, folder), read_table(spark, folder, "directory_changes"))
+    return rejected
+
+
+def sale_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts of the sales feed that were refused because the sale already existed."""
+    _, folded = _folded(spark, folder)
+    return sale_changes.rejected_inserts(folded)

@@ -188,3 +188,23 @@ def test_refresh_commits_model_and_reports_together(spark, sf01):
     sizes = {r["table_name"]: r["row_count"] for r in rows}
     assert sizes["revenue_by_city"] == jobs.revenue_by_city(spark, sf01).count()
     assert sizes["top_product"] == 1
+
+
+def test_rejections_are_the_changes_not_applied(spark, sf01):
+    rejected = jobs.directory_rejections(spark, sf01).collect()
+    assert all(r["reason"] for r in rejected)
+    con = duck(sf01)
+    n_changes = con.execute("SELECT count(DISTINCT change_id) FROM directory_changes").fetchone()[0]
+    assert 0 < len(rejected) < n_changes
+    assert len({r["change_id"] for r in rejected}) == len(rejected)
+
+
+def test_sale_change_rejections_are_inserts_of_existing_sales(spark, sf01):
+    from .test_sale_changes import brute_force
+
+    rejected = {r["change_id"] for r in jobs.sale_change_rejections(spark, sf01).collect()}
+    con = duck(sf01)
+    inserts = {r[0] for r in con.execute("SELECT DISTINCT change_id FROM sale_changes WHERE operation = 'INSERT'").fetchall()}
+    _, audit = brute_force(sf01)
+    applied = {a[0] for a in audit if a[1] == "INSERT"}
+    assert rejected == inserts - applied
