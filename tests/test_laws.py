@@ -125,3 +125,59 @@ def test_demo_update_and_delete(spark, sf01):
     }
     assert set(before) == set(schema.SALE_COLUMNS)
     assert len(dele) == 1 and dele[0]["sale_id"] == ids[1] and dele[0]["after_json"] is None
+
+
+FOREIGN_KEYS = [
+    ("customers", "city", "cities", "city"),
+    ("suppliers", "city", "cities", "city"),
+    ("branches", "city", "cities", "city"),
+    ("sellers", "branch_id", "branches", "branch_id"),
+    ("products", "supplier_id", "suppliers", "supplier_id"),
+    ("sales", "customer_id", "customers", "customer_id"),
+    ("sales", "seller_id", "sellers", "seller_id"),
+    ("sales", "product_id", "products", "product_id"),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_migrated_model_has_no_orphans(spark, folder_name):
+    from tendero.operators.quality import missing_parent
+
+    model = migrated_model(spark, os.path.join(data_root(), folder_name))
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        orphans = missing_parent(getattr(model, child), fk, getattr(model, parent), pk)
+        assert orphans.isEmpty(), (child, fk)
+
+
+def test_reports_ignore_partitioning(spark, sf01):
+    model = migrated_model(spark, sf01)
+    builders = [
+        reports.revenue_by_city,
+        reports.top_product_by_city,
+        reports.full_catalog_customers,
+        reports.top_seller_by_branch,
+        reports.revenue_by_city_month,
+    ]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([_rows(b(model)) for b in builders])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_increment_never_changes_first_load_rows(spark, sf01):
+    store = _store(spark)
+    hist = read_table(spark, sf01, "pos_history")
+    reg = read_table(spark, sf01, "city_registry")
+    cut = hist.where(F.col("sold_at") < F.lit(jobs.INCREMENT_CUTOFF).cast("timestamp_ntz"))
+    _, first = migrate(spark, cut, reg, store)
+    first_rows = {n: _rows(df) for n, df in first.tables().items()}
+    _, second = migrate(spark, hist, reg, store)
+    for name, df in second.tables().items():
+        after = _rows(df)
+        assert not (first_rows[name] - after), name
+        assert sum(after.values()) >= sum(first_rows[name].values())
