@@ -331,7 +331,8 @@ def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     folded = folded.checkpoint(eager=True)
     store = _run_store(spark, "audit")
     version = store.next_version()
-    store.write_table(version, "sales", sale_changes.apply_changes(model_sales(model), folded))
+    removed, added = sale_changes.sales_delta(folded)
+    store.write_sales_update(version, model.sales, removed, added)
     audit = store.write_table(version, "audit", sale_changes.audit_entries(folded))
     store.write_table(version, "rejected_inserts", sale_changes.rejected_inserts(folded))
     store.commit(version)
@@ -342,17 +343,18 @@ def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
     model, folded = _folded(spark, folder)
     store = _run_store(spark, "sales")
     version = store.next_version()
-    store.write_table(version, "sales", sale_changes.apply_changes(model_sales(model), folded))
+    removed, added = sale_changes.sales_delta(folded)
+    store.write_sales_update(version, model.sales, removed, added)
     store.commit(version)
     return store.read_table("sales").select(*schema.SALE_COLUMNS)
 
 
 def _demo_change(spark: SparkSession, folder: str, change) -> DataFrame:
     model = migrated_model(spark, folder)
-    new_sales, audit = change(model_sales(model))
+    removed, added, audit = change(model_sales(model))
     store = _run_store(spark, "demo")
     version = store.next_version()
-    store.write_table(version, "sales", new_sales)
+    store.write_sales_update(version, model.sales, removed, added)
     written = store.write_table(version, "audit", audit)
     store.commit(version)
     return written
@@ -387,7 +389,7 @@ def merge_short_sales(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_store(spark, "merge")
     version = store.next_version()
     written = store.write_table(version, "inserted", inserted)
-    store.write_table(version, "sales", model_sales(model).unionByName(written))
+    store.write_sales_update(version, model.sales, written.select("sale_id").limit(0), written)
     store.commit(version)
     return written
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendero.operators.relational import keys_for_filter
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -159,7 +160,7 @@ def judge_deletes(model: Model, directory: DataFrame) -> DataFrame:
     req = directory.where(F.col("operation") == "DELETE").dropDuplicates(["change_id"]).select(
         "change_id", "entity", "entity_key"
     )
-    keys = req.select("entity_key").distinct()
+    keys = keys_for_filter(req.select("entity_key").distinct())
 
     customers = model.customers.select(F.col("customer_id").alias("entity_key")).join(keys, "entity_key", "left_semi")
     customer_children = (

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tendero import schema
 from tendero.functions.columns import image_of, sale_image
 from tendero.operators.ordered import chunked_last_set, ordered_window
+from tendero.operators.relational import keys_for_filter
 
 VALUE_COLUMNS = schema.SALE_VALUE_COLUMNS
 
@@ -84,7 +85,7 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
     often is spread over several tasks.
     """
     feed = with_defaults(parse_images(distinct_changes(changes)))
-    touched = feed.select("sale_id").distinct()
+    touched = keys_for_filter(feed.select("sale_id").distinct())
     base = sales.select(*schema.SALE_COLUMNS).join(touched, "sale_id", "left_semi")
     base_rows = base.select(
         "sale_id",
@@ -158,20 +159,23 @@ def final_states(folded: DataFrame) -> DataFrame:
 
 def apply_changes(sales: DataFrame, folded: DataFrame) -> DataFrame:
     """The sales table after the feed: untouched sales plus surviving changed ones."""
+    removed, added = sales_delta(folded)
+    untouched = sales.select(*schema.SALE_COLUMNS).join(removed, "sale_id", "left_anti")
+    return untouched.unionByName(added)
+
+
+def sales_delta(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ids of every sale the feed touched, their rows after the feed)."""
     states = final_states(folded)
-    untouched = sales.select(*schema.SALE_COLUMNS).join(states.select("sale_id"), "sale_id", "left_anti")
-    changed = states.where(F.col("exists_after")).select(*schema.SALE_COLUMNS)
-    return untouched.unionByName(changed)
+    return states.select("sale_id"), states.where(F.col("exists_after")).select(*schema.SALE_COLUMNS)
 
 
-def demo_update_bank(sales: DataFrame, bank: str, user: str, at: str) -> tuple[DataFrame, DataFrame]:
-    """Set the bank of the lowest sale id. Returns (new sales, audit row)."""
+def demo_update_bank(sales: DataFrame, bank: str, user: str, at: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Set the bank of the lowest sale id. Returns (removed ids, added rows, audit row)."""
     target_id = sales.agg(F.min("sale_id")).scalar()
     hit = F.col("sale_id") == target_id
-    new_sales = sales.select(*schema.SALE_COLUMNS).withColumn(
-        "bank", F.when(hit, F.lit(bank)).otherwise(F.col("bank"))
-    )
     target = sales.where(hit).select(*schema.SALE_COLUMNS)
+    new_rows = target.withColumn("bank", F.lit(bank))
     audit = target.select(
         F.lit("UPDATE").alias("operation"),
         "sale_id",
@@ -180,15 +184,15 @@ def demo_update_bank(sales: DataFrame, bank: str, user: str, at: str) -> tuple[D
         F.lit(user).alias("changed_by"),
         F.lit(at).cast("timestamp_ntz").alias("changed_at"),
     )
-    return new_sales, audit
+    return target.select("sale_id"), new_rows, audit
 
 
-def demo_delete_last(sales: DataFrame, user: str, at: str) -> tuple[DataFrame, DataFrame]:
-    """Delete the sale with the highest id (not the latest date). Returns (new sales, audit row)."""
+def demo_delete_last(sales: DataFrame, user: str, at: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete the sale with the highest id (not the latest date). Returns (removed ids, added rows, audit row)."""
     target_id = sales.agg(F.max("sale_id")).scalar()
     hit = F.col("sale_id") == target_id
-    new_sales = sales.select(*schema.SALE_COLUMNS).where(~hit)
-    audit = sales.where(hit).select(
+    target = sales.where(hit).select(*schema.SALE_COLUMNS)
+    audit = target.select(
         F.lit("DELETE").alias("operation"),
         "sale_id",
         sale_image().alias("before_json"),
@@ -196,4 +200,4 @@ def demo_delete_last(sales: DataFrame, user: str, at: str) -> tuple[DataFrame, D
         F.lit(user).alias("changed_by"),
         F.lit(at).cast("timestamp_ntz").alias("changed_at"),
     )
-    return new_sales, audit
+    return target.select("sale_id"), target.limit(0), audit

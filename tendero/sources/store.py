@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tendero import schema
 from tendero.functions.columns import month_start
+from tendero.operators.relational import keys_for_filter
 from tendero.plans.normalize import Model
 from tendero.sources import fs
 
@@ -41,6 +42,31 @@ def write_sales(sales: DataFrame, path: str) -> None:
     )
 
 
+def write_sales_update(base: DataFrame, removed_ids: DataFrame, added: DataFrame, path: str) -> None:
+    """Write ``base`` minus ``removed_ids`` plus ``added`` as a new sales table.
+
+    When ``base`` is a stored sales table (it carries the month column) its
+    kept rows are written straight back, partitioned by month, without a
+    shuffle: the stored files are already clustered by month and sale id.
+    Only the added rows are laid out and appended. ``removed_ids`` holds
+    the sale ids to drop or replace, usually few.
+    """
+    if MONTH not in base.columns:
+        kept = base.select(*schema.SALES.fieldNames()).join(removed_ids, "sale_id", "left_anti")
+        write_sales(kept.unionByName(added.select(*schema.SALES.fieldNames())), path)
+        return
+    kept = base.join(keys_for_filter(removed_ids.select("sale_id").distinct()), "sale_id", "left_anti")
+    kept.select(*SALES_LAYOUT.fieldNames()).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    laid = added.select(*schema.SALES.fieldNames()).withColumn(MONTH, month_start("sold_at"))
+    (
+        laid.repartitionByRange(MONTH, "sale_id")
+        .sortWithinPartitions(MONTH, "sale_id")
+        .write.mode("append")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SALES_LAYOUT).parquet(path)
 
@@ -126,6 +152,12 @@ class ModelStore:
         fs.write_text(self.spark, f"{self.root}/{version}/{COMMIT_MARKER}", note)
         return version
 
+    def write_sales_update(self, version: str, base: DataFrame, removed_ids: DataFrame, added: DataFrame) -> DataFrame:
+        """Write the sales table of a version as ``base`` - removed + added."""
+        target = self.path(version, "sales")
+        write_sales_update(base, removed_ids, added, target)
+        return read_sales(self.spark, target)
+
     def write_model(self, version: str, model: Model) -> Model:
         written = {name: self.write_table(version, name, df) for name, df in model.tables().items()}
         return Model(**written)

@@ -56,3 +56,30 @@ def test_clustered_tables_join_without_shuffle(spark, sf01):
         assert "PartitionFilters: [isnotnull(sale_month" in period._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sales_update_keeps_layout_without_shuffle(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tendero import schema
+    from tendero.plans.model_cache import migrated_model
+    from tendero.sources.store import MONTH, write_sales_update
+
+    sales = migrated_model(spark, sf01).sales
+    removed = spark.createDataFrame([(2,), (4,)], "sale_id long")
+    added = sales.where(F.col("sale_id") == 2).select(*schema.SALE_COLUMNS).withColumn("bank", F.lit("Banco Prueba"))
+    from tendero.operators.relational import keys_for_filter
+
+    kept = sales.join(keys_for_filter(removed), "sale_id", "left_anti")
+    kept_plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in kept_plan and "Exchange hashpartitioning" not in kept_plan
+    path = f"{work_root(spark)}/update-{uuid.uuid4().hex[:8]}"
+    write_sales_update(sales, removed, added, path)
+    got = Counter(tuple(r) for r in spark.read.parquet(path).select(*schema.SALE_COLUMNS).collect())
+    want = Counter(
+        tuple(r)
+        for r in sales.where(~F.col("sale_id").isin(2, 4)).select(*schema.SALE_COLUMNS).unionByName(added).collect()
+    )
+    assert got == want
+    months = {r[0] for r in spark.read.parquet(path).select(MONTH).distinct().collect()}
+    assert months == {r[0] for r in sales.select(MONTH).distinct().collect()}
