@@ -427,8 +427,9 @@ def cascade_key_update(spark: SparkSession, folder: str) -> DataFrame:
     renamed = keys.cascade(model, mapping)
     store = _run_store(spark, "renames")
     version = store.next_version()
-    for table in ("customers", "sellers", "products", "sales"):
+    for table in ("customers", "sellers", "products"):
         store.write_table(version, table, getattr(renamed, table))
+    store.write_sales_in_place(version, renamed.sales)
     store.commit(version)
     return store.read_table("sales").select("sale_id", "customer_id", "seller_id", "product_id")
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.ordered import chunked_last_set
-from tendero.operators.relational import number_in_order, scalar_or
+from tendero.operators.relational import keys_for_filter, number_in_order, scalar_or
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -118,7 +118,7 @@ def _last_per_key(folded: DataFrame) -> DataFrame:
 
 def fold_customers(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "customer")
-    keys = feed.select("entity_key").distinct()
+    keys = keys_for_filter(feed.select("entity_key").distinct())
     base = model.customers.join(keys.withColumnRenamed("entity_key", "customer_id"), "customer_id", "left_semi")
     base_ev = _base_events(
         base,
@@ -156,7 +156,7 @@ def customers_after(model: Model, folded: DataFrame) -> DataFrame:
 
 def fold_suppliers(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "supplier")
-    keys = feed.select("entity_key").distinct()
+    keys = keys_for_filter(feed.select("entity_key").distinct())
     base = model.suppliers.join(keys.withColumnRenamed("entity_key", "supplier_name"), "supplier_name", "left_semi")
     base_ev = base.select(
         F.col("supplier_name").alias("entity_key"),
@@ -358,7 +358,7 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
 
 def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "branch")
-    keys = feed.select("entity_key").distinct()
+    keys = keys_for_filter(feed.select("entity_key").distinct())
     base = model.branches.join(keys.withColumnRenamed("entity_key", "branch_name"), "branch_name", "left_semi")
     used = model.sellers.where(F.col("branch_id").isNotNull()).select("branch_id").distinct()
     base = base.join(used.withColumn("referenced", F.lit(True)), "branch_id", "left")

@@ -55,8 +55,13 @@ def key_existence(model: Model, keys: DataFrame) -> DataFrame:
     """(entity, key, exists) for the keys named by renames."""
     parts = []
     for entity, (table, column) in ENTITY_TABLES.items():
-        known = getattr(model, table).select(F.col(column).alias("key")).distinct()
         mine = keys.where(F.col("entity") == entity)
+        known = (
+            getattr(model, table)
+            .select(F.col(column).alias("key"))
+            .join(keys_for_filter(mine.select("key").distinct()), "key", "left_semi")
+            .distinct()
+        )
         parts.append(
             mine.join(known.withColumn("exists", F.lit(True)), "key", "left").select(
                 "entity", "key", F.coalesce("exists", F.lit(False)).alias("exists")
@@ -135,15 +140,19 @@ def final_keys(replayed: DataFrame) -> DataFrame:
 
 
 def _remap(df: DataFrame, column: str, mapping: DataFrame, entity: str) -> DataFrame:
+    """Replace keys by their final key; the mapping is broadcast when proven small."""
     m = mapping.where(F.col("entity") == entity).select(
         F.col("original_key").alias(column), F.col("final_key").alias("_final")
     )
-    return df.join(m, column, "left").withColumn(column, F.coalesce("_final", column)).drop("_final")
+    return df.join(keys_for_filter(m), column, "left").withColumn(column, F.coalesce("_final", column)).drop("_final")
 
 
 def cascade(model: Model, mapping: DataFrame) -> Model:
-    """The model with renamed keys in the dimensions and in every sale referring to them."""
-    sales = model_sales(model)
+    """The model with renamed keys in the dimensions and in every sale referring to them.
+
+    Sales keep any storage columns (the month), since a rename never moves a sale.
+    """
+    sales = model.sales
     sales = _remap(sales, "customer_id", mapping, "customer")
     sales = _remap(sales, "seller_id", mapping, "seller")
     sales = _remap(sales, "product_id", mapping, "product")
