@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero import schema
+from tendero.operators.relational import checkpoint_once
 from tendero.plans import audit_log, directory, integrity, keys, legacy, normalize, reports, sale_changes, terminal
 from tendero.plans.migration import migrate
 from tendero.plans.model_cache import migrated_model, migrated_store
@@ -328,7 +329,7 @@ def _folded(spark: SparkSession, folder: str) -> tuple[normalize.Model, DataFram
 def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed; write the changed sales, the audit entries and rejected inserts."""
     model, folded = _folded(spark, folder)
-    folded = folded.checkpoint(eager=True)
+    folded = checkpoint_once(folded)
     store = _run_store(spark, "audit")
     version = store.next_version()
     removed, added = sale_changes.sales_delta(folded)
@@ -423,7 +424,7 @@ def cascade_key_update(spark: SparkSession, folder: str) -> DataFrame:
     """Apply key corrections; write the renamed dimensions and sales; return the sales keys."""
     model = migrated_model(spark, folder)
     mapping = keys.final_keys(keys.replay_renames(model, read_table(spark, folder, "key_renames")))
-    mapping = mapping.checkpoint(eager=True)
+    mapping = checkpoint_once(mapping)
     renamed = keys.cascade(model, mapping)
     store = _run_store(spark, "renames")
     version = store.next_version()

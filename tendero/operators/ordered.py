@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tendero.operators.relational import checkpoint_once
+
 
 def ordered_window(key: str | Sequence[str], order: str | Column | Sequence[str | Column]) -> WindowSpec:
     keys = [key] if isinstance(key, str) else list(key)
@@ -50,10 +52,14 @@ def chunked_last_set(
     """
     part = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order).asc_nulls_first())
+    running = []
     for name, (sets, value) in specs.items():
         wrapped = F.when(sets, F.struct(value.alias("v")))
-        part = part.withColumn(f"_lb_{name}", F.last(wrapped, ignorenulls=True).over(before_current(w)))
-        part = part.withColumn(f"_la_{name}", F.last(wrapped, ignorenulls=True).over(up_to_current(w)))
+        running.append(F.last(wrapped, ignorenulls=True).over(before_current(w)).alias(f"_lb_{name}"))
+        running.append(F.last(wrapped, ignorenulls=True).over(up_to_current(w)).alias(f"_la_{name}"))
+    # One select puts every running value in one window pass; the checkpoint
+    # lets the block summaries and the rows read the pass once.
+    part = checkpoint_once(part.select("*", *running))
     ordering = F.struct(F.col(order).isNotNull().alias("o0"), F.col(order).alias("o1"))
     summary = part.groupBy(key, "_chunk").agg(
         *[
@@ -67,10 +73,9 @@ def chunked_last_set(
         "_chunk",
         *[F.last(f"_sum_{name}", ignorenulls=True).over(carry_w).alias(f"_carry_{name}") for name in specs],
     )
-    out = part.join(carry, [key, "_chunk"], "left")
+    joined = part.join(carry, [key, "_chunk"], "left")
+    settled = []
     for name in specs:
-        out = out.withColumn(f"{name}_before", F.coalesce(f"_lb_{name}", f"_carry_{name}")["v"]).withColumn(
-            f"{name}_after", F.coalesce(f"_la_{name}", f"_carry_{name}")["v"]
-        )
-        out = out.drop(f"_lb_{name}", f"_la_{name}", f"_carry_{name}")
-    return out.drop("_chunk")
+        settled.append(F.coalesce(f"_lb_{name}", f"_carry_{name}")["v"].alias(f"{name}_before"))
+        settled.append(F.coalesce(f"_la_{name}", f"_carry_{name}")["v"].alias(f"{name}_after"))
+    return joined.select(*[c for c in df.columns], *settled)

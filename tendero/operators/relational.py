@@ -57,11 +57,8 @@ def number_in_order(df: DataFrame, order: Sequence[str], id_col: str, start: int
     """
     order = list(order)
     base = start if isinstance(start, Column) else F.lit(start).cast("long")
-    laid = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    laid = checkpoint_once(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id())
     )
     part = F.shiftrightunsigned(F.col("_pos"), 33)
     local = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
@@ -109,3 +106,21 @@ def keys_for_filter(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> Data
     if keys.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(keys)
     return keys
+
+
+def checkpoint_once(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` that computes it only once.
+
+    An eager checkpoint of an unpersisted DataFrame runs its plan twice
+    (once to count, once to write the checkpoint files). Persisting first
+    makes the second pass read the cached blocks. The result keeps the
+    plan's partitioning, so later joins and windows on the same keys need
+    no new shuffle, and its lineage starts at the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.ordered import chunked_last_set
-from tendero.operators.relational import keys_for_filter, number_in_order, scalar_or
+from tendero.operators.relational import checkpoint_once, keys_for_filter, number_in_order, scalar_or
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -452,9 +452,9 @@ def apply_feed(model: Model, feed: DataFrame) -> tuple[dict[str, DataFrame], Dat
     rejected changes with their reasons. The per-entity folds are
     checkpointed: each is read by several of the outputs.
     """
-    customers = fold_customers(model, feed).checkpoint(eager=True)
-    suppliers = fold_suppliers(model, feed).checkpoint(eager=True)
-    branches = fold_branches(model, feed).checkpoint(eager=True)
+    customers = checkpoint_once(fold_customers(model, feed))
+    suppliers = checkpoint_once(fold_suppliers(model, feed))
+    branches = checkpoint_once(fold_branches(model, feed))
     tables = {
         "cities": register_cities(model.cities, accepted_cities(customers, suppliers, branches)),
         "customers": customers_after(model, customers),

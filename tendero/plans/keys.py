@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.operators.relational import keys_for_filter
+from tendero.operators.relational import checkpoint_once, keys_for_filter
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -30,17 +30,17 @@ def rename_components(renames: DataFrame) -> DataFrame:
     edges = renames.select("entity", F.col("old_key").alias("src"), F.col("new_key").alias("dst"))
     both = edges.unionByName(edges.select("entity", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     labels = both.select("entity", F.col("src").alias("key")).distinct().withColumn("component", F.col("key"))
-    labels = labels.checkpoint(eager=True)
+    labels = checkpoint_once(labels)
     for _ in range(MAX_LABEL_ROUNDS):
         offered = (
             both.join(labels.withColumnRenamed("key", "src"), ["entity", "src"])
             .groupBy("entity", F.col("dst").alias("key"))
             .agg(F.min("component").alias("offer"))
         )
-        updated = (
-            labels.join(offered, ["entity", "key"], "left")
-            .select("entity", "key", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint(eager=True)
+        updated = checkpoint_once(
+            labels.join(offered, ["entity", "key"], "left").select(
+                "entity", "key", F.least("component", F.coalesce("offer", "component")).alias("component")
+            )
         )
         moved = updated.join(labels.withColumnRenamed("component", "before"), ["entity", "key"]).where(
             F.col("component") != F.col("before")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero import schema
+from tendero.operators.relational import checkpoint_once
 from tendero.plans import sale_changes
 from tendero.streaming.batches import latest_per_key, read_batches, run_file_stream, write_batch
 
@@ -35,7 +36,7 @@ def run(spark: SparkSession, sales: DataFrame, source: str, state: str, files_pe
         received = read_batches(spark, state, "received", schema.SALE_CHANGES).drop("batch")
         touched = batch.select("sale_id").distinct()
         history = received.join(touched, "sale_id", "left_semi")
-        folded = sale_changes.fold_changes(base, history).checkpoint(eager=True)
+        folded = checkpoint_once(sale_changes.fold_changes(base, history))
         write_batch(sale_changes.audit_entries(folded), state, "audit", batch_id)
         write_batch(sale_changes.final_states(folded), state, "states", batch_id)
 

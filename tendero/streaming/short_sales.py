@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero import schema
-from tendero.plans import terminal
 from tendero.functions.columns import amount
+from tendero.operators.relational import checkpoint_once
+from tendero.plans import terminal
 from tendero.plans.normalize import Model
 from tendero.plans.reports import seller_branches
 from tendero.sources import fs
@@ -56,7 +57,7 @@ def run(spark: SparkSession, model: Model, source: str, state: str, files_per_ba
             .otherwise(F.lit("inserted"))
         )
         verdicts = judged.join(known, "sale_id", "left").withColumn("status", status).drop("_known")
-        verdicts = verdicts.checkpoint(eager=True)
+        verdicts = checkpoint_once(verdicts)
         earlier = read_batches(spark, state, "verdicts", VERDICT_SHAPE).where(F.col("batch") < batch_id)
         before = latest_per_key(earlier.join(touched, "sale_id", "left_semi"), ["sale_id"])
         moves = (
