@@ -329,7 +329,6 @@ def _folded(spark: SparkSession, folder: str) -> tuple[normalize.Model, DataFram
 def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the feed; write the changed sales, the audit entries and rejected inserts."""
     model, folded = _folded(spark, folder)
-    folded = checkpoint_once(folded)
     store = _run_store(spark, "audit")
     version = store.next_version()
     removed, added = sale_changes.sales_delta(folded)

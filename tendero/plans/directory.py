@@ -449,11 +449,12 @@ def apply_feed(model: Model, feed: DataFrame) -> tuple[dict[str, DataFrame], Dat
     """Apply the whole directory feed to the model's dimensions.
 
     Returns the new cities, customers, suppliers and branches tables and the
-    rejected changes with their reasons. The per-entity folds are
-    checkpointed: each is read by several of the outputs.
+    rejected changes with their reasons. Each fold is read by several
+    outputs: the customer and supplier folds end on checkpointed scans, and
+    the branch fold (pandas) is checkpointed so it runs once.
     """
-    customers = checkpoint_once(fold_customers(model, feed))
-    suppliers = checkpoint_once(fold_suppliers(model, feed))
+    customers = fold_customers(model, feed)
+    suppliers = fold_suppliers(model, feed)
     branches = checkpoint_once(fold_branches(model, feed))
     tables = {
         "cities": register_cities(model.cities, accepted_cities(customers, suppliers, branches)),
