@@ -236,8 +236,11 @@ def _replay_ids(existing_ids: DataFrame, id_col: str, events: DataFrame) -> Data
     """
     ship_package(events.sparkSession)
     n_deletes = events.where(F.col("operation") == "DELETE").count()
-    top = [r[0] for r in existing_ids.select(id_col).orderBy(F.col(id_col).desc()).limit(n_deletes + 1).collect()]
-    top_ids = events.sparkSession.createDataFrame([(int(t),) for t in top], "top_id long")
+    top_ids = (
+        existing_ids.select(F.col(id_col).cast("long").alias("top_id"))
+        .orderBy(F.col("top_id").desc())
+        .limit(n_deletes + 1)
+    )
     tagged = events.withColumn("_g", F.lit(0))
     tops = top_ids.withColumn("_g", F.lit(0))
 
