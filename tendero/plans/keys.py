@@ -3,9 +3,9 @@
 Renames apply one at a time in (requested_at, rename_id) order; a rename
 (old -> new) applies when ``old`` is a key of the entity's table at that
 moment and ``new`` is not. Renames only interact through shared keys, so
-the rename graph is split into connected components (label propagation,
-one join per round, rounds bounded by the longest chain) and every
-component is replayed on its own, in parallel. The replay sees only the
+the rename graph is split into connected components (hooking and pointer
+jumping, a few joins per round, rounds logarithmic in the longest chain)
+and every component is replayed on its own, in parallel. The replay sees only the
 component's renames and whether each of its keys exists in the model.
 """
 
@@ -22,24 +22,41 @@ from tendero.sources.store import model_sales
 
 ENTITY_TABLES = {"customer": ("customers", "customer_id"), "seller": ("sellers", "seller_id"), "product": ("products", "product_id")}
 
-MAX_LABEL_ROUNDS = 64
-
 
 def rename_components(renames: DataFrame) -> DataFrame:
-    """(entity, key, component) for every key named by a rename."""
-    edges = renames.select("entity", F.col("old_key").alias("src"), F.col("new_key").alias("dst"))
-    both = edges.unionByName(edges.select("entity", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = both.select("entity", F.col("src").alias("key")).distinct().withColumn("component", F.col("key"))
-    labels = checkpoint_once(labels)
-    for _ in range(MAX_LABEL_ROUNDS):
+    """(entity, key, component) for every key named by a rename.
+
+    The component is the smallest key reachable over renames in either
+    direction. Labels act as parent pointers: each round, every rename
+    offers the smaller label of its two keys to both keys and to both of
+    their labels (hooking one tree under the other), then every key takes
+    its label's label (pointer jumping). Long chains thus settle in a
+    number of rounds logarithmic in their length; rounds repeat until no
+    label moves.
+    """
+    edges = checkpoint_once(renames.select("entity", F.col("old_key").alias("a"), F.col("new_key").alias("b")).distinct())
+    keys = edges.select("entity", F.col("a").alias("key")).unionByName(edges.select("entity", F.col("b").alias("key")))
+    labels = checkpoint_once(keys.distinct().withColumn("component", F.col("key")))
+    while True:
+        ends = edges.join(labels.select("entity", F.col("key").alias("a"), F.col("component").alias("la")), ["entity", "a"]).join(
+            labels.select("entity", F.col("key").alias("b"), F.col("component").alias("lb")), ["entity", "b"]
+        )
         offered = (
-            both.join(labels.withColumnRenamed("key", "src"), ["entity", "src"])
-            .groupBy("entity", F.col("dst").alias("key"))
-            .agg(F.min("component").alias("offer"))
+            ends.select(
+                "entity",
+                F.explode(F.array("a", "b", "la", "lb")).alias("key"),
+                F.least("la", "lb").alias("offer"),
+            )
+            .groupBy("entity", "key")
+            .agg(F.min("offer").alias("offer"))
+        )
+        lowered = labels.join(offered, ["entity", "key"], "left").select(
+            "entity", "key", F.least("component", F.coalesce("offer", "component")).alias("component")
         )
+        parents = lowered.select("entity", F.col("key").alias("component"), F.col("component").alias("grand"))
         updated = checkpoint_once(
-            labels.join(offered, ["entity", "key"], "left").select(
-                "entity", "key", F.least("component", F.coalesce("offer", "component")).alias("component")
+            lowered.join(parents, ["entity", "component"], "left").select(
+                "entity", "key", F.least("component", F.coalesce("grand", "component")).alias("component")
             )
         )
         moved = updated.join(labels.withColumnRenamed("component", "before"), ["entity", "key"]).where(
@@ -47,8 +64,7 @@ def rename_components(renames: DataFrame) -> DataFrame:
         )
         labels = updated
         if moved.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def key_existence(model: Model, keys: DataFrame) -> DataFrame:
