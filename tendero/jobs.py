@@ -105,6 +105,12 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_city_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose migrated sales name other cities than the model keeps."""
+    store = migrated_store(spark, folder)
+    return reports.customer_city_drift(store.read_table("legacy"), store.read_model().customers)
+
+
 def check_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     store = migrated_store(spark, folder)
     return integrity.round_trip_differences(store.read_table("legacy"), store.read_model())

@@ -13,7 +13,7 @@ seller or product costs no more than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero import schema
@@ -308,3 +308,29 @@ def frequent_products(model: Model, share: float = 0.01) -> DataFrame:
     total = sold.agg(F.sum("quantity")).scalar()
     units = sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units"))
     return units.where(F.col("units") >= total * F.lit(share))
+
+
+def customer_city_drift(accepted: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers whose sales name a city other than their model city.
+
+    The model keeps the city of a customer's latest sale; earlier sales may
+    name other cities (a move, or a typo in the legacy terminal). For each
+    such customer, one row per city named by their sales (NULL included)
+    with the number of sales naming it, flagging the model's city.
+    Sales are counted per (customer, city) map-side before the join, so a
+    customer with a large share of all sales costs one partial row per task.
+    """
+    per_city = (
+        accepted.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.col("customer_city").alias("history_city"))
+        .agg(F.count(F.lit(1)).alias("n_sales"))
+    )
+    flagged = per_city.join(customers.select("customer_id", F.col("city").alias("model_city")), "customer_id").withColumn(
+        "is_model_city", F.col("history_city").eqNullSafe(F.col("model_city"))
+    )
+    other = F.max((~F.col("is_model_city")).cast("int")).over(Window.partitionBy("customer_id"))
+    return (
+        flagged.withColumn("_other", other)
+        .where(F.col("_other") == 1)
+        .select("customer_id", "model_city", "history_city", "n_sales", "is_model_city")
+    )

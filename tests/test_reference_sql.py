@@ -43,6 +43,7 @@ CASES = {
     "sales_in_period": (jobs.sales_in_period, reports_sql.SALES_IN_PERIOD),
     "revenue_by_city_month": (jobs.revenue_by_city_month, reports_sql.REVENUE_BY_CITY_MONTH),
     "payment_method_mix": (jobs.payment_method_mix, reports_sql.PAYMENT_METHOD_MIX),
+    "customer_city_drift": (jobs.customer_city_drift, reports_sql.CUSTOMER_CITY_DRIFT),
     "frequent_products": (jobs.frequent_products, reports_sql.FREQUENT_PRODUCTS),
     "check_domain": (jobs.check_domain, integrity_sql.CHECK_DOMAIN),
     "check_required": (jobs.check_required, integrity_sql.CHECK_REQUIRED),
