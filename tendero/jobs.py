@@ -484,6 +484,13 @@ def directory_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return rejected
 
 
+def branch_move_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers and sales that change city because the directory feed moves their branch."""
+    model = migrated_model(spark, folder)
+    folded = checkpoint_once(directory.fold_branches(model, read_table(spark, folder, "directory_changes")))
+    return directory.branch_move_impact(model, directory.branches_after(model, folded))
+
+
 def sale_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts of the sales feed that were refused because the sale already existed."""
     _, folded = _folded(spark, folder)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendero import schema
+from tendero.functions.columns import amount, as_revenue
 from tendero.operators.ordered import chunked_last_set
 from tendero.operators.relational import checkpoint_once, keys_for_filter, number_in_order, scalar_or
 from tendero.plans.normalize import Model
@@ -466,3 +467,35 @@ def apply_feed(model: Model, feed: DataFrame) -> tuple[dict[str, DataFrame], Dat
         "branches": branches_after(model, branches),
     }
     return tables, rejected_changes(customers, suppliers, branches)
+
+
+def branch_move_impact(model: Model, branches: DataFrame) -> DataFrame:
+    """Sellers (and their sales) whose branch city the directory feed changes.
+
+    A branch moves when it keeps its id and name but its city differs from
+    the model's (NULL-safe). Each seller of a moved branch is listed with
+    its number of sales and revenue, which now count for the new city.
+    Sales are summed per seller before the join, so the fact is never
+    shuffled whole; the moved branches are a small slice of a dimension.
+    """
+    old = model.branches.select("branch_id", "branch_name", F.col("city").alias("old_city"))
+    new = branches.select("branch_id", "branch_name", F.col("city").alias("new_city"))
+    moved = old.join(new, ["branch_id", "branch_name"]).where(~F.col("old_city").eqNullSafe(F.col("new_city")))
+    per_seller = (
+        model.sales.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("n_sales"), F.sum(amount()).alias("revenue"))
+    )
+    return (
+        moved.join(model.sellers.select("seller_id", "branch_id"), "branch_id")
+        .join(per_seller, "seller_id", "left")
+        .select(
+            "branch_id",
+            "branch_name",
+            "old_city",
+            "new_city",
+            "seller_id",
+            F.coalesce("n_sales", F.lit(0)).cast("long").alias("n_sales"),
+            as_revenue(F.coalesce("revenue", F.lit(0))).alias("revenue"),
+        )
+    )

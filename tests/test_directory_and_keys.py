@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -208,3 +209,29 @@ def test_sale_change_rejections_are_inserts_of_existing_sales(spark, sf01):
     _, audit = brute_force(sf01)
     applied = {a[0] for a in audit if a[1] == "INSERT"}
     assert rejected == inserts - applied
+
+
+def test_branch_moves_list_sellers_with_their_sales(spark, replayed):
+    folder, (_, _, branches, _) = replayed
+    con = duck(folder)
+    before = {(r[0], r[1]): r[2] for r in _model(con, "branches")}
+    sellers = [(r[0], r[2]) for r in _model(con, "sellers")]
+    totals = {
+        r[0]: (r[1], r[2])
+        for r in con.execute(
+            "WITH " + MODEL_CTE + " SELECT seller_id, count(*), sum(quantity * unit_price) FROM m_sales"
+            " WHERE seller_id IS NOT NULL GROUP BY seller_id"
+        ).fetchall()
+    }
+    want = set()
+    for branch_id, name, city in branches:
+        if (branch_id, name) in before and before[(branch_id, name)] != city:
+            for seller_id, seller_branch in sellers:
+                if seller_branch == branch_id:
+                    n, revenue = totals.get(seller_id, (0, 0))
+                    want.add((branch_id, name, before[(branch_id, name)], city, seller_id, n, Decimal(revenue)))
+    got = {
+        (r[0], r[1], r[2], r[3], r[4], r[5], Decimal(r[6]))
+        for r in jobs.branch_move_impact(spark, folder).collect()
+    }
+    assert got == want
