@@ -114,7 +114,7 @@ def source_cuts(keyed: DataFrame, **options) -> DataFrame:
     crossing = stored(
         ranges.withColumn("before", F.sum("words").over(by_range) - F.col("words"))
         .join(budgets.select("origin", "rest"), "origin")
-        .where(F.col("before") + F.col("words") > F.col("rest"))
+        .where((F.col("rest") > 0) & (F.col("before") + F.col("words") > F.col("rest")))
         .groupBy("origin")
         .agg(F.min(F.struct("range", "before", "rest")).alias("at"))
         .select("origin", "at.*"),

@@ -210,11 +210,11 @@ def _written(spans_: Column) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of confirmed spans of the main kinds, a digest of them, and all spans."""
     found = find(read(spark, folder, "documents"))
-    base = F.filter("spans", lambda span: span["kind"].isin(ALWAYS))
-    counts = [
-        F.size(F.filter("spans", lambda span, name=name: span["kind"] == name)).cast("long").alias(f"n_{name}")
-        for name in ALWAYS
-    ]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    counts = [F.size(of(name)).cast("long").alias(f"n_{name}") for name in ALWAYS]
     return found.select(
-        "doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans")
+        "doc_id", *counts, F.sha2(_written(of(*ALWAYS)), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans")
     )
