@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def block_pairs(rows: DataFrame, keys: Sequence[str], node: str, size: str, most: int) -> DataFrame:
+def block_pairs(rows: DataFrame, node: str, size: str, most: int) -> DataFrame:
     """Deal the rows of each group into blocks and pair the blocks.
 
     ``size`` holds the number of rows of the row's group. A group of up to
-    ``most`` rows is one block. The result adds ``block_a`` <= ``block_b``;
-    grouped by ``keys`` and these, every two rows of a group meet in some task
-    that holds about ``2 * most`` rows, however large the group is.
+    ``most`` rows is one block. The result adds ``own_block`` and ``block_a`` <=
+    ``block_b``; grouped by the group's key and these two, every two rows of a
+    group meet in some task that holds about ``2 * most`` rows, however large
+    the group is. Rows of different own blocks meet in one task only.
     """
     blocks = F.ceil(F.col(size) / most).cast("int")
     own = F.pmod(F.xxhash64(node, F.lit(7)), blocks).cast("int")
     dealt = rows.withColumn("own_block", own).withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.withColumns(
         {"block_a": F.least("own_block", "other_block"), "block_b": F.greatest("own_block", "other_block")}
-    ).drop("own_block", "other_block")
+    ).drop("other_block")

@@ -195,7 +195,7 @@ def crossing_links(members: DataFrame, sets: DataFrame, nodes: DataFrame, percen
 
     ``members`` has ``bucket``, ``size`` of the bucket, ``node`` and ``label``.
     """
-    rows = block_pairs(members, ["bucket"], "node", "size", BLOCK)
+    rows = block_pairs(members, "node", "size", BLOCK)
     full = rows.join(nodes.select("node", "sketch"), "node").join(sets, "node")
 
     def compare(table: pa.Table) -> pa.Table:
