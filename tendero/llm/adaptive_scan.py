@@ -107,7 +107,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ship_package(vectors.sparkSession)
     rows = stored(cleared(vectors).where(F.col("embedding").isNotNull()), "vectors")
     fitted = sample(rows, SAMPLE)
-    centres = centres_of(fitted, min(MOST_CENTRES, max(1, int(sqrt(rows.count()) / 2)), max(1, len(fitted))))
+    if not len(fitted):
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    centres = centres_of(fitted, min(MOST_CENTRES, max(1, int(sqrt(rows.count()) / 2)), len(fitted)))
     probes = lists_to_probe(fitted, centres, k)
     turn = rotation(centres.shape[1])
 

@@ -262,16 +262,19 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            ids = [np.frombuffer(x, dtype="<u4") for x in own.encode(texts)]
-            same = [own.decode(x) == (t or "").replace(SPACE, " ") for x, t in zip(ids, texts)]
-            tokens = pa.ListArray.from_arrays(
-                np.cumsum([0, *map(len, ids)], dtype=np.int32), pa.array(np.concatenate(ids).astype(np.int32))
-            )
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), tokens, pa.array(same, pa.bool_())], ["document", "token_ids", "restores"]
-            )
+        for whole in batches:
+            for start in range(0, len(whole), 512):
+                batch = whole.slice(start, 512)
+                texts = batch.column("text").to_pylist()
+                ids = [np.frombuffer(x, dtype="<u4") for x in own.encode(texts)]
+                same = [own.decode(x) == (t or "").replace(SPACE, " ") for x, t in zip(ids, texts)]
+                tokens = pa.ListArray.from_arrays(
+                    np.cumsum([0, *map(len, ids)], dtype=np.int32), pa.array(np.concatenate(ids).astype(np.int32))
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("document"), tokens, pa.array(same, pa.bool_())],
+                    ["document", "token_ids", "restores"],
+                )
 
     kind = packed_docs.schema["document"].dataType.simpleString()
     return packed_docs.mapInArrow(run, f"document {kind}, token_ids array<int>, restores boolean")

@@ -51,7 +51,8 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edge[::2], edge[1::2]
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts[1:]]), np.diff([0, *starts[1:], len(data)]))
+    origins = np.concatenate([[0], starts])
+    place = np.arange(len(data)) - np.repeat(origins, np.diff(origins, append=len(data)))
     powers = _powers(int((ends - starts).max()) + 1)
     digits = np.where(inside, data.astype(np.uint64) + np.uint64(1), np.uint64(0))
     np.minimum(place, len(powers) - 1, out=place)
