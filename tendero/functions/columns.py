@@ -41,24 +41,25 @@ def as_revenue(c: Column) -> Column:
     return c.cast(schema.REVENUE)
 
 
-def image_of(values: dict[str, Column]) -> Column:
+def image_of(values: dict[str, Column], price_as_text: bool = True) -> Column:
     """A sale as a JSON object with the nine sales keys; NULL fields kept.
 
     ``values`` maps each sales column to its value. ``unit_price`` is
-    written as decimal text, as the change feed does.
+    written as decimal text, as the change feed does, or as a number.
     """
     fields = []
     for name in schema.SALE_COLUMNS:
         c = values[name]
-        if name == "unit_price":
+        if name == "unit_price" and price_as_text:
             c = c.cast("string")
         fields.append(c.alias(name))
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
-def sale_image(prefix: str = "") -> Column:
-    """Image of the sale held in columns ``<prefix><name>``."""
-    return image_of({name: F.col(f"{prefix}{name}") for name in schema.SALE_COLUMNS})
+def sale_image(**changed: Column) -> Column:
+    """Image of the sale held in the sales columns, with a numeric price and ``changed`` values."""
+    values = {name: F.col(name) for name in schema.SALE_COLUMNS}
+    return image_of(values | changed, price_as_text=False)
 
 
 def rule_array(rules: dict[str, Column]) -> Column:

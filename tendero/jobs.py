@@ -9,8 +9,6 @@ store folder under the session's work root and return what they wrote.
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +28,16 @@ DEMO_BANK = "Banco Prueba"
 INCREMENT_CUTOFF = "2023-01-01 00:00:00"
 
 
-def _nfc(text: str | None) -> str | None:
-    return None if text is None else unicodedata.normalize("NFC", text)
-
-
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pos_history")
 
 
+def _sales_path(spark: SparkSession, folder: str) -> str:
+    """Where the migrated sales of the folder lie."""
+    store = migrated_store(spark, folder)
+    return store.path(store.current(), "sales")
+
+
 def _run_store(spark: SparkSession, purpose: str) -> ModelStore:
     return ModelStore(spark, fresh_folder(spark, purpose))
 
@@ -218,7 +218,7 @@ def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_revenue(spark: SparkSession, folder: str, city: str | None = "Río Manso") -> DataFrame:
-    return reports.city_revenue(migrated_model(spark, folder), _nfc(city))
+    return reports.city_revenue(migrated_model(spark, folder), city)
 
 
 def revenue_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +230,7 @@ def top_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_product_in_city(spark: SparkSession, folder: str, city: str | None = "Cañaveral") -> DataFrame:
-    return reports.top_product(migrated_model(spark, folder), _nfc(city))
+    return reports.top_product(migrated_model(spark, folder), city)
 
 
 def top_product_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +338,7 @@ def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_store(spark, "audit")
     version = store.next_version()
     removed, added = sale_changes.sales_delta(folded)
-    store.write_sales_update(version, model.sales, removed, added)
+    store.write_sales_update(version, _sales_path(spark, folder), removed, added)
     audit = store.write_table(version, "audit", sale_changes.audit_entries(folded))
     store.write_table(version, "rejected_inserts", sale_changes.rejected_inserts(folded))
     store.commit(version)
@@ -350,7 +350,7 @@ def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_store(spark, "sales")
     version = store.next_version()
     removed, added = sale_changes.sales_delta(folded)
-    store.write_sales_update(version, model.sales, removed, added)
+    store.write_sales_update(version, _sales_path(spark, folder), removed, added)
     store.commit(version)
     return store.read_table("sales").select(*schema.SALE_COLUMNS)
 
@@ -360,7 +360,7 @@ def _demo_change(spark: SparkSession, folder: str, change) -> DataFrame:
     removed, added, audit = change(model_sales(model))
     store = _run_store(spark, "demo")
     version = store.next_version()
-    store.write_sales_update(version, model.sales, removed, added)
+    store.write_sales_update(version, _sales_path(spark, folder), removed, added)
     written = store.write_table(version, "audit", audit)
     store.commit(version)
     return written
@@ -395,7 +395,7 @@ def merge_short_sales(spark: SparkSession, folder: str) -> DataFrame:
     store = _run_store(spark, "merge")
     version = store.next_version()
     written = store.write_table(version, "inserted", inserted)
-    store.write_sales_update(version, model.sales, written.select("sale_id").limit(0), written)
+    store.write_sales_update(version, _sales_path(spark, folder), written.select("sale_id").limit(0), written)
     store.commit(version)
     return written
 

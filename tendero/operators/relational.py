@@ -79,35 +79,16 @@ def scalar_or(df: DataFrame, expr: Column, default) -> object:
 
 
 def absent_from_large(rows: DataFrame, large: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not in ``large``, without shuffling ``large`` whole.
+    """Rows whose key is not in ``large``.
 
-    The keys of ``rows`` first select the matching keys of ``large`` (a
-    semi join run as a broadcast filter over ``large`` when the keys are
-    proven few); the anti join then runs against that small match set.
+    The keys of ``rows`` first select the matching keys of ``large``, of which
+    only the key column is read; the anti join then runs against these.
     """
-    keys = keys_for_filter(rows.select(key).distinct())
+    keys = rows.select(key).distinct()
     matched = large.select(key).join(keys, key, "left_semi").distinct()
     return rows.join(matched, key, "left_anti")
 
 
-# Largest key set broadcast to filter a large table (rows of one or two
-# key columns, a few tens of MB at most).
-BROADCAST_KEY_ROWS = 2_000_000
-
-
-def keys_for_filter(keys: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
-    """``keys`` hinted for broadcast when a bounded count proves it small.
-
-    Counting stops at ``max_rows + 1``. Below the bound, a join of a large
-    table with ``keys`` filters the large table where it lies, without
-    shuffling it; above, the hint is not given and Spark shuffles both
-    sides as for any large join.
-    """
-    if keys.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(keys)
-    return keys
-
-
 def checkpoint_once(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``df`` that computes it only once.
 

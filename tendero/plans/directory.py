@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tendero import schema
 from tendero.functions.columns import amount, as_revenue
 from tendero.operators.ordered import chunked_last_set
-from tendero.operators.relational import checkpoint_once, keys_for_filter, number_in_order, scalar_or
+from tendero.operators.relational import checkpoint_once, number_in_order, scalar_or
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -119,7 +119,7 @@ def _last_per_key(folded: DataFrame) -> DataFrame:
 
 def fold_customers(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "customer")
-    keys = keys_for_filter(feed.select("entity_key").distinct())
+    keys = feed.select("entity_key").distinct()
     base = model.customers.join(keys.withColumnRenamed("entity_key", "customer_id"), "customer_id", "left_semi")
     base_ev = _base_events(
         base,
@@ -157,7 +157,7 @@ def customers_after(model: Model, folded: DataFrame) -> DataFrame:
 
 def fold_suppliers(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "supplier")
-    keys = keys_for_filter(feed.select("entity_key").distinct())
+    keys = feed.select("entity_key").distinct()
     base = model.suppliers.join(keys.withColumnRenamed("entity_key", "supplier_name"), "supplier_name", "left_semi")
     base_ev = base.select(
         F.col("supplier_name").alias("entity_key"),
@@ -354,7 +354,7 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
         "kind", "change_id", "operation", "accepted", "reason", "entity_key", "city",
         "base_id", "insert_change", "removed_base", "removed_insert",
     ]
-    frame = pd.DataFrame(out, columns=cols)
+    frame = pd.DataFrame(out, columns=cols, dtype=object)
     for c in ("change_id", "base_id", "insert_change", "removed_base", "removed_insert"):
         frame[c] = frame[c].astype("Int64")
     return frame
@@ -362,13 +362,14 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
 
 def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
     feed = entity_changes(directory, "branch")
-    keys = keys_for_filter(feed.select("entity_key").distinct())
+    keys = feed.select("entity_key").distinct()
     base = model.branches.join(keys.withColumnRenamed("entity_key", "branch_name"), "branch_name", "left_semi")
     used = model.sellers.where(F.col("branch_id").isNotNull()).select("branch_id").distinct()
     base = base.join(used.withColumn("referenced", F.lit(True)), "branch_id", "left")
     base_ev = base.select(
         F.col("branch_name").alias("entity_key"),
-        F.lit(None).cast("long").alias("change_id"),
+        # Never NULL: pandas would turn the column into floats and round large ids.
+        F.lit(-1).cast("long").alias("change_id"),
         F.lit("BASE").alias("operation"),
         F.col("branch_name").alias("name"),
         "city",
@@ -381,7 +382,7 @@ def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
         "operation",
         "name",
         "city",
-        F.lit(None).cast("long").alias("base_id"),
+        F.lit(-1).cast("long").alias("base_id"),
         F.lit(False).alias("referenced"),
     ).unionByName(base_ev)
     ship_package(events.sparkSession)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.operators.relational import checkpoint_once, keys_for_filter
+from tendero.operators.relational import checkpoint_once
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
@@ -75,7 +75,7 @@ def key_existence(model: Model, keys: DataFrame) -> DataFrame:
         known = (
             getattr(model, table)
             .select(F.col(column).alias("key"))
-            .join(keys_for_filter(mine.select("key").distinct()), "key", "left_semi")
+            .join(mine.select("key").distinct(), "key", "left_semi")
             .distinct()
         )
         parts.append(
@@ -111,7 +111,7 @@ def _replay_component(rows: pd.DataFrame) -> pd.DataFrame:
     for current, first in origin.items():
         if first in changed:
             out.append(("mapping", entity, None, first, current))
-    frame = pd.DataFrame(out, columns=["kind", "entity", "rename_id", "original_key", "final_key"])
+    frame = pd.DataFrame(out, columns=["kind", "entity", "rename_id", "original_key", "final_key"], dtype=object)
     frame["rename_id"] = frame["rename_id"].astype("Int64")
     return frame
 
@@ -128,7 +128,8 @@ def replay_renames(model: Model, renames: DataFrame) -> DataFrame:
         "component",
         "key",
         "exists",
-        F.lit(None).cast("long").alias("rename_id"),
+        # Never NULL: pandas would turn the column into floats and round large ids.
+        F.lit(-1).cast("long").alias("rename_id"),
         F.lit(None).cast("timestamp_ntz").alias("requested_at"),
         F.lit(None).cast("string").alias("old_key"),
         F.lit(None).cast("string").alias("new_key"),
@@ -156,11 +157,11 @@ def final_keys(replayed: DataFrame) -> DataFrame:
 
 
 def _remap(df: DataFrame, column: str, mapping: DataFrame, entity: str) -> DataFrame:
-    """Replace keys by their final key; the mapping is broadcast when proven small."""
+    """Replace keys by their final key."""
     m = mapping.where(F.col("entity") == entity).select(
         F.col("original_key").alias(column), F.col("final_key").alias("_final")
     )
-    return df.join(keys_for_filter(m), column, "left").withColumn(column, F.coalesce("_final", column)).drop("_final")
+    return df.join(m, column, "left").withColumn(column, F.coalesce("_final", column)).drop("_final")
 
 
 def cascade(model: Model, mapping: DataFrame) -> Model:
@@ -185,7 +186,7 @@ def judge_deletes(model: Model, directory: DataFrame) -> DataFrame:
     req = directory.where(F.col("operation") == "DELETE").dropDuplicates(["change_id"]).select(
         "change_id", "entity", "entity_key"
     )
-    keys = keys_for_filter(req.select("entity_key").distinct())
+    keys = req.select("entity_key").distinct()
 
     customers = model.customers.select(F.col("customer_id").alias("entity_key")).join(keys, "entity_key", "left_semi")
     customer_children = (

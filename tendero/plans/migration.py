@@ -2,12 +2,12 @@
 
 Steps, each writing into one new store version:
 
-1. validate the history; write it once, split into accepted rows (the
-   ``legacy`` table) and rejected rows with their rules (``quarantine``);
-2. read the accepted rows back (lineage cut) and build the model, merged
+1. validate the history, and refuse it before anything is written if an
+   accepted row names a new city without a state;
+2. write it once, split into accepted rows (the ``legacy`` table) and
+   rejected rows with their rules (``quarantine``);
+3. read the accepted rows back (lineage cut) and build the model, merged
    into the last committed model when there is one (first load wins);
-3. refuse, before any model table is written, a city new to the registry
-   without a state;
 4. write the seven tables, then commit. Readers switch only at the commit.
 """
 
@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.plans import legacy
-from tendero.plans.normalize import Model, build_model, check_city_states
+from tendero.plans.normalize import Model, build_cities, build_model, check_city_states, merge_cities
 from tendero.sources.store import ModelStore
 
 
@@ -38,10 +40,14 @@ def migrate(
     """
     current = store.read_model()
     version = store.next_version()
-    judged = legacy.judge_history(history)
-    accepted = store.write_judged(version, judged, list(schema.SALES_WIDE.fieldNames()))
+    judged = legacy.judge_history(history).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        known = registry if current is None else current.cities
+        check_city_states(merge_cities(known, build_cities(judged.where(F.size("rules") == 0))))
+        accepted = store.write_judged(version, judged, list(schema.SALES_WIDE.fieldNames()))
+    finally:
+        judged.unpersist()
     model = build_model(accepted, registry, current)
-    check_city_states(model.cities)
     for name, df in model.tables().items():
         store.write_table(version, name, df)
     if derived is not None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.functions.columns import amount, as_revenue, month_start
-from tendero.operators.relational import top_per_group
+from tendero.operators.relational import checkpoint_once, top_per_group
 from tendero.plans.normalize import Model
 from tendero.sources.store import months_between_filter
 
@@ -40,15 +40,14 @@ def _sales(model: Model) -> DataFrame:
     return model.sales
 
 
+def _revenue_per_seller(model: Model) -> DataFrame:
+    sold = _sales(model).where(F.col("seller_id").isNotNull())
+    return sold.groupBy("seller_id").agg(F.sum(amount()).alias("revenue"))
+
+
 def revenue_by_city(model: Model) -> DataFrame:
-    per_seller = (
-        _sales(model)
-        .where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
-        .agg(F.sum(amount()).alias("revenue"))
-    )
     return (
-        per_seller.join(seller_branches(model).select("seller_id", "city"), "seller_id")
+        _revenue_per_seller(model).join(seller_branches(model).select("seller_id", "city"), "seller_id")
         .groupBy("city")
         .agg(as_revenue(F.sum("revenue")).alias("revenue"))
         .orderBy(F.col("revenue").desc_nulls_first(), F.col("city").asc_nulls_first())
@@ -58,8 +57,8 @@ def revenue_by_city(model: Model) -> DataFrame:
 def city_revenue(model: Model, city: str | None) -> DataFrame:
     """One row: revenue through the branches of ``city``; 0 when nothing matches."""
     sellers = seller_branches(model).where(F.col("city") == F.lit(city).cast("string")).select("seller_id")
-    sales = _sales(model).join(sellers, "seller_id", "left_semi")
-    return sales.agg(as_revenue(F.coalesce(F.sum(amount()), F.lit(0))).alias("revenue"))
+    in_city = _revenue_per_seller(model).join(sellers, "seller_id", "left_semi")
+    return in_city.agg(as_revenue(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"))
 
 
 def _supplier_revenue(model: Model, sales: DataFrame) -> DataFrame:
@@ -300,13 +299,13 @@ def sale_amount_percentiles_by_city(model: Model) -> DataFrame:
 def frequent_products(model: Model, share: float = 0.01) -> DataFrame:
     """Products whose units are at least ``share`` of all units sold.
 
-    Units per product are summed with map-side partial aggregation, so the
-    answer is exact (zero estimation error) at the cost of one shuffle of
-    one row per product and map task; the total is a scalar subquery.
+    Units are summed per product in one pass over the sales, with one row
+    per product and map task shuffled, so the answer is exact. The total
+    comes from these sums.
     """
     sold = _sales(model).where(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
-    total = sold.agg(F.sum("quantity")).scalar()
-    units = sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units"))
+    units = checkpoint_once(sold.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units")))
+    total = units.agg(F.sum("units")).scalar()
     return units.where(F.col("units") >= total * F.lit(share))
 
 

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tendero import schema
 from tendero.functions.columns import image_of, sale_image
 from tendero.operators.ordered import chunked_last_set, ordered_window
-from tendero.operators.relational import keys_for_filter
 
 VALUE_COLUMNS = schema.SALE_VALUE_COLUMNS
 
@@ -85,7 +84,7 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
     often is spread over several tasks.
     """
     feed = with_defaults(parse_images(distinct_changes(changes)))
-    touched = keys_for_filter(feed.select("sale_id").distinct())
+    touched = feed.select("sale_id").distinct()
     base = sales.select(*schema.SALE_COLUMNS).join(touched, "sale_id", "left_semi")
     base_rows = base.select(
         "sale_id",
@@ -180,7 +179,7 @@ def demo_update_bank(sales: DataFrame, bank: str, user: str, at: str) -> tuple[D
         F.lit("UPDATE").alias("operation"),
         "sale_id",
         sale_image().alias("before_json"),
-        image_of({c: F.lit(bank) if c == "bank" else F.col(c) for c in schema.SALE_COLUMNS}).alias("after_json"),
+        sale_image(bank=F.lit(bank)).alias("after_json"),
         F.lit(user).alias("changed_by"),
         F.lit(at).cast("timestamp_ntz").alias("changed_at"),
     )

@@ -1,31 +1,31 @@
 """A versioned store for the model and the tables derived with it.
 
 Columnar files cannot be updated in place, and overwriting a folder that a
-plan still reads loses data. So every change writes a complete new version
-folder ``vNNNNNN`` and, only after all of its tables are written, a commit
-marker. Readers always take the highest committed version; a run that
+plan still reads loses data. So every change writes a new version folder
+``vNNNNNN`` and, only after all of its tables are written, a commit marker. Readers always take the highest committed version; a run that
 stops half way leaves an uncommitted folder that no reader ever sees, and
 a restart simply writes the next version.
 
 Sales are laid out by month of sale (``sale_month``), range-partitioned on
 (month, sale id) so each file covers a narrow id range of one month: a
-period read opens only its months and a lookup by id skips row groups.
+period read opens only its months and a lookup by id skips row groups. A
+change writes only the months it touches and refers to its base for the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero import schema
 from tendero.functions.columns import month_start
-from tendero.operators.relational import keys_for_filter
 from tendero.plans.normalize import Model
 from tendero.sources import fs
 
 COMMIT_MARKER = "_COMMITTED"
 MONTH = "sale_month"
+BASE_NOTE = "_base"
 
 SALES_LAYOUT = T.StructType(schema.SALES.fields + [T.StructField(MONTH, T.DateType(), True)])
 
@@ -42,33 +42,37 @@ def write_sales(sales: DataFrame, path: str) -> None:
     )
 
 
-def write_sales_update(base: DataFrame, removed_ids: DataFrame, added: DataFrame, path: str) -> None:
-    """Write ``base`` minus ``removed_ids`` plus ``added`` as a new sales table.
+def _in_months(months: list[str]) -> Column:
+    """Whether a row's month is among ``months``, written as by :func:`_month_name`."""
+    return _month_name().isin(months)
 
-    When ``base`` is a stored sales table (it carries the month column) its
-    kept rows are written straight back, partitioned by month, without a
-    shuffle: the stored files are already clustered by month and sale id.
-    Only the added rows are laid out and appended. ``removed_ids`` holds
-    the sale ids to drop or replace, usually few.
+
+def _month_name() -> Column:
+    return F.coalesce(F.col(MONTH).cast("string"), F.lit("none"))
+
+
+def write_sales_update(spark: SparkSession, base: str, removed_ids: DataFrame, added: DataFrame, path: str) -> None:
+    """Write the sales at ``base`` minus ``removed_ids`` plus ``added`` to ``path``.
+
+    Only the months that lose or gain a sale are written. A note beside the
+    table names ``base`` and these months; readers take all others from there.
     """
-    if MONTH not in base.columns:
-        kept = base.select(*schema.SALES.fieldNames()).join(removed_ids, "sale_id", "left_anti")
-        write_sales(kept.unionByName(added.select(*schema.SALES.fieldNames())), path)
-        return
-    kept = base.join(keys_for_filter(removed_ids.select("sale_id").distinct()), "sale_id", "left_anti")
-    kept.select(*SALES_LAYOUT.fieldNames()).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
-    laid = added.select(*schema.SALES.fieldNames()).withColumn(MONTH, month_start("sold_at"))
-    (
-        laid.repartitionByRange(MONTH, "sale_id")
-        .sortWithinPartitions(MONTH, "sale_id")
-        .write.mode("append")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    sales = read_sales(spark, base)
+    removed = removed_ids.select("sale_id").distinct()
+    added = added.select(*schema.SALES.fieldNames()).withColumn(MONTH, month_start("sold_at"))
+    touched = sales.select("sale_id", MONTH).join(removed, "sale_id", "left_semi").select(MONTH).union(added.select(MONTH))
+    months = [row[0] for row in touched.select(_month_name()).distinct().collect()]
+    kept = sales.where(_in_months(months)).join(removed, "sale_id", "left_anti")
+    write_sales(kept.unionByName(added), path)
+    fs.write_text(spark, path + BASE_NOTE, "\n".join([base, *months]))
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SALES_LAYOUT).parquet(path)
+    sales = spark.read.schema(SALES_LAYOUT).parquet(path)
+    if not fs.exists(spark, path + BASE_NOTE):
+        return sales
+    base, *months = fs.read_text(spark, path + BASE_NOTE).split("\n")
+    return sales.unionByName(read_sales(spark, base).where(~_in_months(months)))
 
 
 class ModelStore:
@@ -152,10 +156,10 @@ class ModelStore:
         fs.write_text(self.spark, f"{self.root}/{version}/{COMMIT_MARKER}", note)
         return version
 
-    def write_sales_update(self, version: str, base: DataFrame, removed_ids: DataFrame, added: DataFrame) -> DataFrame:
-        """Write the sales table of a version as ``base`` - removed + added."""
+    def write_sales_update(self, version: str, base: str, removed_ids: DataFrame, added: DataFrame) -> DataFrame:
+        """Write the sales table of a version as the sales at ``base`` - removed + added."""
         target = self.path(version, "sales")
-        write_sales_update(base, removed_ids, added, target)
+        write_sales_update(self.spark, base, removed_ids, added, target)
         return read_sales(self.spark, target)
 
     def write_sales_in_place(self, version: str, sales: DataFrame) -> DataFrame:
@@ -186,8 +190,8 @@ def months_between_filter(model_sales_df: DataFrame, start, end) -> DataFrame:
     if MONTH not in model_sales_df.columns:
         return model_sales_df
     lo = month_start(F.lit(start).cast("timestamp_ntz"))
-    hi = month_start(F.lit(end).cast("timestamp_ntz"))
-    return model_sales_df.where((F.col(MONTH) >= lo) & (F.col(MONTH) <= hi))
+    begins_before_end = F.col(MONTH).cast("timestamp_ntz") < F.lit(end).cast("timestamp_ntz")
+    return model_sales_df.where((F.col(MONTH) >= lo) & begins_before_end)
 
 
 def cluster_table(

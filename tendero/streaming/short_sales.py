@@ -16,6 +16,8 @@ rewrites the same deltas.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ from tendero.sources import fs
 from tendero.sources.store import model_sales
 from tendero.streaming.batches import latest_per_key, read_batches, run_file_stream, write_batch
 
+# Names the folder with the revenue of the model's sales. Written after that
+# folder, so a run stopped in between leaves nothing that a restart would trust.
+BASE_MARKER = "base_city"
+
 VERDICT_SHAPE = T.StructType(
     list(schema.SALES_SHORT.fields)
     + [
@@ -42,8 +48,10 @@ VERDICT_SHAPE = T.StructType(
 def run(spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1) -> None:
     sales = model_sales(model)
     sellers = seller_branches(model).select("seller_id", "branch_name", "city")
-    if not fs.exists(spark, f"{state}/base_city"):
-        _city_parts(sales.withColumn("sign", F.lit(1)), sellers).write.parquet(f"{state}/base_city")
+    if not fs.exists(spark, f"{state}/{BASE_MARKER}"):
+        base = f"base_city-{uuid.uuid4().hex[:12]}"
+        _city_parts(sales.withColumn("sign", F.lit(1)), sellers).write.parquet(f"{state}/{base}")
+        fs.write_text(spark, f"{state}/{BASE_MARKER}", base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state, "received", batch_id)
@@ -141,7 +149,7 @@ def _settle(parts: DataFrame, keys: list[str]) -> DataFrame:
 def revenue_by_city_view(spark: SparkSession, state: str) -> DataFrame:
     """Revenue per branch city over the model's sales plus the stream's inserts."""
     city = T.StructType([T.StructField("city", T.StringType())] + PARTS_SHAPE)
-    base = spark.read.schema(city).parquet(f"{state}/base_city")
+    base = spark.read.schema(city).parquet(f"{state}/{fs.read_text(spark, f'{state}/{BASE_MARKER}')}")
     deltas = read_batches(spark, state, "city_deltas", city).drop("batch")
     return _settle(base.unionByName(deltas), ["city"]).select("city", "revenue")
 

@@ -6,6 +6,8 @@ import os
 import uuid
 from collections import Counter
 
+import pytest
+
 from tendero.session import work_root
 from tendero.sources.tables import TEXT_TIMESTAMP, read_sales_file, read_table
 
@@ -58,28 +60,34 @@ def test_clustered_tables_join_without_shuffle(spark, sf01):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_sales_update_keeps_layout_without_shuffle(spark, sf01):
+@pytest.mark.parametrize("broadcast", ["-1", "10MB"])
+def test_sales_update_writes_only_touched_months(spark, sf01, broadcast):
     from pyspark.sql import functions as F
 
     from tendero import schema
-    from tendero.plans.model_cache import migrated_model
-    from tendero.sources.store import MONTH, write_sales_update
+    from tendero.plans.model_cache import migrated_store
+    from tendero.sources import fs
+    from tendero.sources.store import MONTH, read_sales, write_sales_update
 
-    sales = migrated_model(spark, sf01).sales
+    store = migrated_store(spark, sf01)
+    base = store.path(store.current(), "sales")
+    sales = read_sales(spark, base)
     removed = spark.createDataFrame([(2,), (4,)], "sale_id long")
     added = sales.where(F.col("sale_id") == 2).select(*schema.SALE_COLUMNS).withColumn("bank", F.lit("Banco Prueba"))
-    from tendero.operators.relational import keys_for_filter
-
-    kept = sales.join(keys_for_filter(removed), "sale_id", "left_anti")
-    kept_plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in kept_plan and "Exchange hashpartitioning" not in kept_plan
     path = f"{work_root(spark)}/update-{uuid.uuid4().hex[:8]}"
-    write_sales_update(sales, removed, added, path)
-    got = Counter(tuple(r) for r in spark.read.parquet(path).select(*schema.SALE_COLUMNS).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        write_sales_update(spark, base, removed, added, path)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    got = Counter(tuple(r) for r in read_sales(spark, path).select(*schema.SALE_COLUMNS).collect())
     want = Counter(
         tuple(r)
         for r in sales.where(~F.col("sale_id").isin(2, 4)).select(*schema.SALE_COLUMNS).unionByName(added).collect()
     )
     assert got == want
-    months = {r[0] for r in spark.read.parquet(path).select(MONTH).distinct().collect()}
-    assert months == {r[0] for r in sales.select(MONTH).distinct().collect()}
+    touched = {r[0] for r in sales.where(F.col("sale_id").isin(2, 4)).select(MONTH).collect()}
+    written = [name for name in fs.list_dirs(spark, path) if name.startswith(MONTH)]
+    assert len(written) == len(touched)
+    assert all(len(fs.list_names(spark, f"{path}/{month}")) <= 4 for month in written)
