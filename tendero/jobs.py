@@ -9,6 +9,8 @@ store folder under the session's work root and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tendero import schema
 from tendero.operators.relational import checkpoint_once
 from tendero.plans import audit_log, directory, integrity, keys, legacy, normalize, reports, sale_changes, terminal
 from tendero.plans.migration import migrate
-from tendero.plans.model_cache import migrated_model, migrated_store
+from tendero.plans.model_cache import migrated_model, migrated_store, model_store
 from tendero.session import fresh_folder
 from tendero.sources.store import ModelStore, model_sales
 from tendero.sources.tables import read_table
@@ -67,8 +69,8 @@ def project_short_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the start-up migration into a new store; one row per table with its size."""
-    store = _run_store(spark, "migrate")
+    """Run the start-up migration into the store that all reports read; one row per table with its size."""
+    store = model_store(spark, folder)
     _, model = migrate(spark, _history(spark, folder), read_table(spark, folder, "city_registry"), store)
     return _table_sizes(spark, model)
 
@@ -127,7 +129,7 @@ def refresh_model_and_reports(spark: SparkSession, folder: str) -> DataFrame:
 
     The model and its reports become visible to readers at the same commit.
     """
-    store = _run_store(spark, "refresh")
+    store = model_store(spark, folder)
 
     def six_reports(model: normalize.Model) -> dict[str, DataFrame]:
         return {
@@ -407,6 +409,29 @@ def audit_lookup(spark: SparkSession, folder: str, operation: str = "UPDATE", li
     return audit_log.newest_entries(read_table(spark, folder, "audit_history"), operation, limit)
 
 
+def extend_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier audit log with the entries of the sales change feed appended, kept for later runs."""
+    log = audit_log.AuditLog(spark, folder)
+    if not log.is_complete():
+        _, folded = _folded(spark, folder)
+        log.write(read_table(spark, folder, "audit_history"), sale_changes.audit_entries(folded))
+    return log.read()
+
+
+def audit_trail_of_sales(
+    spark: SparkSession,
+    folder: str,
+    sale_ids: Sequence[int] | None = (1, 2, 3),
+    start: str | None = "2023-10-01 00:00:00",
+    end: str | None = "2024-03-01 00:00:00",
+) -> DataFrame:
+    """What the lasting audit log holds on some sales, within a period; None doesn't restrict."""
+    log = audit_log.AuditLog(spark, folder)
+    if not log.is_complete():
+        extend_audit_log(spark, folder)
+    return audit_log.trail(log.read_months(start, end), sale_ids, start, end)
+
+
 def audit_period_activity(
     spark: SparkSession, folder: str, start: str = "2023-10-01 00:00:00", end: str = "2024-01-01 00:00:00"
 ) -> DataFrame:

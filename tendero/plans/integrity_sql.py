@@ -1,6 +1,12 @@
-"""Reference SQL (DuckDB dialect) for the integrity checks and the audit log."""
+"""Reference SQL (DuckDB dialect) for the integrity checks and the audit log.
 
-from tendero.plans.model_sql import LEGAL_LABELS_SQL, with_model
+``model_sellers``, ``model_products`` and ``model_sales`` hold the keys of the
+migrated model.
+"""
+
+from tendero.schema import PAYMENT_LABELS
+
+LEGAL_LABELS_SQL = str(PAYMENT_LABELS)
 
 CHECK_DOMAIN = f"""
 SELECT DISTINCT 'pos_history' AS table_name, sale_id, payment_method FROM pos_history
@@ -52,13 +58,13 @@ UNION ALL
 SELECT 'pos_short', sale_id, count(*), count(DISTINCT h) FROM pos_short h GROUP BY sale_id HAVING count(*) > 1
 """
 
-CHECK_REFERENCES = with_model("""
+CHECK_REFERENCES = """
 SELECT DISTINCT sale_id, 'seller_id' AS column_name, seller_id AS value FROM pos_short
-WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM m_sellers)
+WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM model_sellers)
 UNION
 SELECT DISTINCT sale_id, 'product_id', product_id FROM pos_short
-WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM m_products)
-""")
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM model_products)
+"""
 
 CHECK_DEPENDENCIES = """
 SELECT dependency, lhs, count(*)::BIGINT AS n_variants FROM (
@@ -118,19 +124,19 @@ short_ok AS (
     AND payment_method IN {LEGAL_LABELS_SQL}
     AND coalesce(quantity > 0, true)
     AND coalesce(length(seller_id) <= 20, true) AND coalesce(length(product_id) <= 20, true)
-    AND (seller_id IS NULL OR seller_id IN (SELECT seller_id FROM m_sellers))
-    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM m_products))
+    AND (seller_id IS NULL OR seller_id IN (SELECT seller_id FROM model_sellers))
+    AND (product_id IS NULL OR product_id IN (SELECT product_id FROM model_products))
 )
 """
 
-LOAD_SHORT_SALES = with_model(
-    ", " + _SHORT_JUDGED
+LOAD_SHORT_SALES = (
+    "WITH " + _SHORT_JUDGED
     + " SELECT sale_id, sold_at, seller_id, product_id, quantity, unit_price, payment_method FROM short_ok"
 )
 
-MERGE_SHORT_SALES = with_model(
-    ", " + _SHORT_JUDGED
+MERGE_SHORT_SALES = (
+    "WITH " + _SHORT_JUDGED
     + """ SELECT sale_id, sold_at, quantity, unit_price, payment_method, NULL::VARCHAR AS bank,
     NULL::VARCHAR AS customer_id, seller_id, product_id
-  FROM short_ok WHERE sale_id NOT IN (SELECT sale_id FROM m_sales)"""
+  FROM short_ok WHERE sale_id NOT IN (SELECT sale_id FROM model_sales)"""
 )

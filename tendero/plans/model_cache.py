@@ -1,8 +1,9 @@
 """The migrated model of a source folder, built once and then read.
 
-Reports read the model from the store instead of re-deriving it. The store
-folder is keyed by a fingerprint of the input files, so a changed history
-gets a fresh migration and an unchanged one is never migrated twice.
+Reports read the model from the store instead of re-deriving it, also in
+later applications. The store folder is keyed by a fingerprint of the input
+files, so a changed history gets a fresh migration and reports never migrate
+an unchanged one twice. The migration jobs commit to the same store.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from tendero.plans.migration import migrate
 from tendero.plans.normalize import Model
-from tendero.session import work_root
+from tendero.session import lasting_root
 from tendero.sources import fs
 from tendero.sources.store import ModelStore
 from tendero.sources.tables import read_table, table_path
@@ -21,7 +22,7 @@ MODEL_INPUTS = ("pos_history", "city_registry")
 
 def model_store(spark: SparkSession, folder: str) -> ModelStore:
     key = fs.fingerprint(spark, [table_path(folder, t) for t in MODEL_INPUTS])
-    return ModelStore(spark, f"{work_root(spark)}/model-{key}")
+    return ModelStore(spark, f"{lasting_root(spark)}/model-{key}")
 
 
 def migrated_model(spark: SparkSession, folder: str) -> Model:

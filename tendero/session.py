@@ -60,6 +60,17 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/tendero"
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Root of the tables that later applications read again.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the
+    subfolder that Spark makes there for each application. Without the setting
+    it lasts as long as the session.
+    """
+    named = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return f"{named.rstrip('/')}/tendero" if named else work_root(spark)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, never used folder under the work root."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

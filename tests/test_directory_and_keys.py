@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from tendero import jobs
-from tendero.plans.model_sql import MODEL_CTE
 
 from .conftest import data_root, duck
+from .shop_replay import accepted_rows
 
 
-def _model(con, table):
-    return con.execute("WITH " + MODEL_CTE + f" SELECT * FROM m_{table}").fetchall()
+def _model(folder, table):
+    return accepted_rows(folder).model()[table]
 
 
 def replay_directory(folder):
     con = duck(folder)
-    customers = {r[0]: (r[1], r[2], r[3]) for r in _model(con, "customers")}
-    suppliers = {r[1]: [r[0], r[2]] for r in _model(con, "suppliers")}
-    branches = [[r[0], r[1], r[2]] for r in _model(con, "branches")]
-    cities = {r[0]: r[1] for r in _model(con, "cities")}
-    sale_customers = {r[0] for r in con.execute("WITH " + MODEL_CTE + " SELECT DISTINCT customer_id FROM m_sales").fetchall()}
-    product_suppliers = {r[0] for r in con.execute("WITH " + MODEL_CTE + " SELECT DISTINCT supplier_id FROM m_products").fetchall()}
-    seller_branches = {r[0] for r in con.execute("WITH " + MODEL_CTE + " SELECT DISTINCT branch_id FROM m_sellers").fetchall()}
+    customers = {r[0]: (r[1], r[2], r[3]) for r in _model(folder, "customers")}
+    suppliers = {r[1]: [r[0], r[2]] for r in _model(folder, "suppliers")}
+    branches = [[r[0], r[1], r[2]] for r in _model(folder, "branches")]
+    cities = {r[0]: r[1] for r in _model(folder, "cities")}
+    sale_customers = {r[6] for r in _model(folder, "sales")}
+    product_suppliers = {r[5] for r in _model(folder, "products")}
+    seller_branches = {r[2] for r in _model(folder, "sellers")}
     feed = con.execute(
         "SELECT DISTINCT change_id, entity, operation, entity_key, name, phone, city FROM directory_changes ORDER BY change_id"
     ).fetchall()
@@ -103,7 +104,7 @@ def test_cities(spark, replayed):
 def replay_renames(folder):
     con = duck(folder)
     tables = {"customer": "customers", "seller": "sellers", "product": "products"}
-    alive = {e: {r[0] for r in _model(con, t)} for e, t in tables.items()}
+    alive = {e: {r[0] for r in _model(folder, t)} for e, t in tables.items()}
     origin = {e: {k: k for k in keys} for e, keys in alive.items()}
     changed = {e: set() for e in tables}
     renames = con.execute(
@@ -132,9 +133,7 @@ def test_cascade_follows_chains(spark, folder_name):
     final = {(e, a): b for e, a, b in replay_renames(folder)}
     con = duck(folder)
     want = {}
-    for sale_id, cust, seller, prod in con.execute(
-        "WITH " + MODEL_CTE + " SELECT sale_id, customer_id, seller_id, product_id FROM m_sales"
-    ).fetchall():
+    for sale_id, *_, cust, seller, prod in _model(folder, "sales"):
         want[sale_id] = (
             final.get(("customer", cust), cust),
             final.get(("seller", seller), seller),
@@ -148,20 +147,14 @@ def test_cascade_follows_chains(spark, folder_name):
 def test_restrict_delete_judgments(spark, folder_name):
     folder = os.path.join(data_root(), folder_name)
     con = duck(folder)
-    sales_by_customer = dict(
-        con.execute("WITH " + MODEL_CTE + " SELECT customer_id, count(*) FROM m_sales GROUP BY 1").fetchall()
-    )
-    suppliers = {r[1]: r[0] for r in _model(con, "suppliers")}
-    products_by_supplier = dict(
-        con.execute("WITH " + MODEL_CTE + " SELECT supplier_id, count(*) FROM m_products GROUP BY 1").fetchall()
-    )
-    customers = {r[0] for r in _model(con, "customers")}
+    sales_by_customer = Counter(r[6] for r in _model(folder, "sales"))
+    suppliers = {r[1]: r[0] for r in _model(folder, "suppliers")}
+    products_by_supplier = Counter(r[5] for r in _model(folder, "products"))
+    customers = {r[0] for r in _model(folder, "customers")}
     branches = {}
-    for bid, name, _ in _model(con, "branches"):
+    for bid, name, _ in _model(folder, "branches"):
         branches.setdefault(name, []).append(bid)
-    sellers_by_branch = dict(
-        con.execute("WITH " + MODEL_CTE + " SELECT branch_id, count(*) FROM m_sellers GROUP BY 1").fetchall()
-    )
+    sellers_by_branch = Counter(r[2] for r in _model(folder, "sellers"))
     want = set()
     for cid, entity, key in con.execute(
         "SELECT DISTINCT change_id, entity, entity_key FROM directory_changes WHERE operation = 'DELETE'"
@@ -214,15 +207,11 @@ def test_sale_change_rejections_are_inserts_of_existing_sales(spark, sf01):
 def test_branch_moves_list_sellers_with_their_sales(spark, replayed):
     folder, (_, _, branches, _) = replayed
     con = duck(folder)
-    before = {(r[0], r[1]): r[2] for r in _model(con, "branches")}
-    sellers = [(r[0], r[2]) for r in _model(con, "sellers")]
-    totals = {
-        r[0]: (r[1], r[2])
-        for r in con.execute(
-            "WITH " + MODEL_CTE + " SELECT seller_id, count(*), sum(quantity * unit_price) FROM m_sales"
-            " WHERE seller_id IS NOT NULL GROUP BY seller_id"
-        ).fetchall()
-    }
+    before = {(r[0], r[1]): r[2] for r in _model(folder, "branches")}
+    sellers = [(r[0], r[2]) for r in _model(folder, "sellers")]
+    shop = accepted_rows(folder)
+    revenue_of = shop.totals(lambda row: row["seller_id"])
+    totals = {key: (n, revenue_of.get(key)) for key, n in Counter(row["seller_id"] for row in shop.history).items()}
     want = set()
     for branch_id, name, city in branches:
         if (branch_id, name) in before and before[(branch_id, name)] != city:

@@ -15,7 +15,8 @@ from tendero.plans.migration import migrate
 from tendero.plans.model_cache import migrated_model
 from tendero.plans.normalize import MissingStateError
 from tendero.session import work_root
-from tendero.sources.store import ModelStore
+from tendero.sources import fs
+from tendero.sources.store import MONTH, ModelStore, months_between_filter
 from tendero.sources.tables import read_table
 
 from .conftest import data_root
@@ -49,13 +50,14 @@ def test_new_city_without_state_fails_without_commit(spark, sf01):
     ).withColumn("customer_state", F.lit(None).cast("string"))
     with pytest.raises(MissingStateError):
         migrate(spark, hist.unionByName(extra), read_table(spark, sf01, "city_registry"), store)
-    assert store.current() is None
+    assert fs.list_names(spark, store.root) == []
 
 
 def test_period_read_prunes_months(spark, sf01):
-    df = jobs.sales_in_period(spark, sf01)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.sales_in_period(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "sale_month" in plan
+    read = months_between_filter(migrated_model(spark, sf01).sales, "2022-01-01 00:00:00", "2022-02-01 00:00:00")
+    assert {str(row[0]) for row in read.select(MONTH).distinct().collect()} == {"2022-01-01"}
 
 
 def test_increment_keeps_first_ids(spark, sf01):

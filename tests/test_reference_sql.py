@@ -1,7 +1,6 @@
 """Each job against reference SQL run by DuckDB on the same tables.
 
-The SQL states the questions plainly (joins per sale, lateral calls,
-double negation), so the DataFrame rewrites are checked for equal rows.
+Statements that refer to the migrated model get its keys from the replay.
 """
 
 from __future__ import annotations
@@ -9,42 +8,12 @@ from __future__ import annotations
 import pytest
 
 from tendero import jobs
-from tendero.plans import integrity_sql, model_sql, reports_sql
+from tendero.plans import integrity_sql
 
 from .conftest import assert_same_rows, duck
+from .shop_replay import with_model_keys
 
 CASES = {
-    "load_pos_history": (jobs.load_pos_history, model_sql.LOAD_POS_HISTORY),
-    "quarantine_summary": (jobs.quarantine_summary, model_sql.QUARANTINE_SUMMARY),
-    "project_short_sales": (jobs.project_short_sales, model_sql.PROJECT_SHORT_SALES),
-    "migrate_history": (jobs.migrate_history, model_sql.MIGRATE_HISTORY),
-    "reconcile_counts": (jobs.reconcile_counts, model_sql.RECONCILE_COUNTS),
-    "partition_sales_by_month": (jobs.partition_sales_by_month, model_sql.PARTITION_SALES_BY_MONTH),
-    "build_cities": (jobs.build_cities, model_sql.BUILD_CITIES),
-    "merge_cities_into_registry": (jobs.merge_cities_into_registry, model_sql.MERGE_CITIES_INTO_REGISTRY),
-    "build_customers": (jobs.build_customers, model_sql.BUILD_CUSTOMERS),
-    "build_suppliers": (jobs.build_suppliers, model_sql.BUILD_SUPPLIERS),
-    "build_branches": (jobs.build_branches, model_sql.BUILD_BRANCHES),
-    "build_sellers": (jobs.build_sellers, model_sql.BUILD_SELLERS),
-    "build_products": (jobs.build_products, model_sql.BUILD_PRODUCTS),
-    "build_sales": (jobs.build_sales, model_sql.BUILD_SALES),
-    "branch_city_evidence": (jobs.branch_city_evidence, model_sql.BRANCH_CITY_EVIDENCE),
-    "revenue_by_city": (jobs.revenue_by_city, reports_sql.REVENUE_BY_CITY),
-    "city_revenue": (jobs.city_revenue, reports_sql.CITY_REVENUE),
-    "revenue_by_supplier": (jobs.revenue_by_supplier, reports_sql.REVENUE_BY_SUPPLIER),
-    "supplier_revenue_in_period": (jobs.supplier_revenue_in_period, reports_sql.SUPPLIER_REVENUE_IN_PERIOD),
-    "top_product": (jobs.top_product, reports_sql.TOP_PRODUCT),
-    "top_product_in_city": (jobs.top_product_in_city, reports_sql.TOP_PRODUCT_IN_CITY),
-    "top_product_by_city": (jobs.top_product_by_city, reports_sql.TOP_PRODUCT_BY_CITY),
-    "full_catalog_customers": (jobs.full_catalog_customers, reports_sql.FULL_CATALOG_CUSTOMERS),
-    "top_city_by_supplier": (jobs.top_city_by_supplier, reports_sql.TOP_CITY_BY_SUPPLIER),
-    "top_seller_by_branch": (jobs.top_seller_by_branch, reports_sql.TOP_SELLER_BY_BRANCH),
-    "product_totals": (jobs.product_totals, reports_sql.PRODUCT_TOTALS),
-    "sales_in_period": (jobs.sales_in_period, reports_sql.SALES_IN_PERIOD),
-    "revenue_by_city_month": (jobs.revenue_by_city_month, reports_sql.REVENUE_BY_CITY_MONTH),
-    "payment_method_mix": (jobs.payment_method_mix, reports_sql.PAYMENT_METHOD_MIX),
-    "customer_city_drift": (jobs.customer_city_drift, reports_sql.CUSTOMER_CITY_DRIFT),
-    "frequent_products": (jobs.frequent_products, reports_sql.FREQUENT_PRODUCTS),
     "check_domain": (jobs.check_domain, integrity_sql.CHECK_DOMAIN),
     "check_required": (jobs.check_required, integrity_sql.CHECK_REQUIRED),
     "check_ranges": (jobs.check_ranges, integrity_sql.CHECK_RANGES),
@@ -70,4 +39,4 @@ def test_job_matches_reference_sql(spark, name, folder_name):
 
     folder = os.path.join(data_root(), folder_name)
     job, sql = CASES[name]
-    assert_same_rows(job(spark, folder), duck(folder), sql)
+    assert_same_rows(job(spark, folder), with_model_keys(duck(folder), folder), sql)

@@ -13,6 +13,7 @@ from tendero import jobs
 from tendero.schema import SALE_COLUMNS
 
 from .conftest import data_root, duck
+from .shop_replay import accepted_rows
 
 VALUE_COLUMNS = SALE_COLUMNS[1:]
 
@@ -29,10 +30,7 @@ def _text(col, v):
 
 def brute_force(folder: str):
     con = duck(folder)
-    model = con.execute(
-        "WITH " + __import__("tendero.plans.model_sql", fromlist=["x"]).MODEL_CTE + " SELECT * FROM m_sales"
-    ).fetchall()
-    sales = {r[0]: {c: _text(c, v) for c, v in zip(SALE_COLUMNS, r)} for r in model}
+    sales = {r[0]: {c: _text(c, v) for c, v in zip(SALE_COLUMNS, r)} for r in accepted_rows(folder).sales()}
     feed = con.execute(
         "SELECT DISTINCT change_id, changed_at, operation, sale_id, after_json, changed_by FROM sale_changes "
         "ORDER BY change_id"
