@@ -185,14 +185,18 @@ def build_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.build_suppliers(_history(spark, folder))
 
 
+def _distinct_history(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """One row per sale of the history, with only the columns asked for."""
+    return legacy.distinct_by_key(_history(spark, folder).select("sale_id", *columns))
+
+
 def build_branches(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.build_branches(legacy.distinct_by_key(_history(spark, folder)))
+    return normalize.build_branches(_distinct_history(spark, folder, "branch_name", "customer_city"))
 
 
 def build_sellers(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
-    branches = normalize.build_branches(legacy.distinct_by_key(history))
-    return normalize.build_sellers(history, branches)
+    return normalize.build_sellers(history, build_branches(spark, folder))
 
 
 def build_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +205,7 @@ def build_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.build_sales(legacy.distinct_by_key(_history(spark, folder)))
+    return normalize.build_sales(_distinct_history(spark, folder, *schema.SALE_VALUE_COLUMNS))
 
 
 def check_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +213,7 @@ def check_dependencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.branch_city_evidence(legacy.distinct_by_key(_history(spark, folder)))
+    return normalize.branch_city_evidence(_distinct_history(spark, folder, "branch_name", "customer_city"))
 
 
 # ---------------------------------------------------------------- reports

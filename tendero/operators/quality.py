@@ -55,10 +55,11 @@ def length_violations(df: DataFrame, key: str, limits: Mapping[str, int]) -> Dat
 def key_multiplicity(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: key, n_rows, n_distinct (distinct full rows).
 
-    Grouping by the full row first counts repeated rows map-side, so the
-    shuffle carries at most one row per distinct full row and partition.
+    Rows are told apart by a hash of their values and of which are NULL, so
+    only keys and hashes are shuffled, at most once per row and partition.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_row = df.select(key, row.alias("_row")).groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(key)
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

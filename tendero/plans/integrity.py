@@ -6,11 +6,12 @@ data-quality report or joined back to quarantine the offending rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.quality import domain_violation, key_multiplicity, length_violations
+from tendero.operators.relational import checkpoint_once
 from tendero.plans.normalize import Model
 from tendero.sources.store import model_sales
 
@@ -124,44 +125,65 @@ def dependency_violations(wide: DataFrame) -> DataFrame:
     )
 
 
-# Wide columns rebuilt from the model, other than sale_id, in declared order.
-ROUND_TRIP_COLUMNS = tuple(c for c in schema.SALES_WIDE.fieldNames() if c != "sale_id")
-
-
-def rebuild_wide(model: Model) -> DataFrame:
-    """The wide rows as the model now reproduces them; a missing parent gives NULLs."""
-    sales = model_sales(model)
-    cities = model.cities.select("city", "state")
-    customers = model.customers.select(
-        "customer_id", "customer_name", "customer_phone", F.col("city").alias("customer_city")
-    ).join(cities.withColumnRenamed("city", "customer_city").withColumnRenamed("state", "customer_state"), "customer_city", "left")
-    sellers = model.sellers.select("seller_id", "seller_name", "branch_id").join(
-        model.branches.select("branch_id", "branch_name"), "branch_id", "left"
+def _model_attributes(model: Model) -> dict[str, tuple[str, DataFrame]]:
+    """Per dimension its key and the wide columns that the model holds for it."""
+    cities = model.cities
+    customers = model.customers.join(cities, "city", "left").select(
+        "customer_id",
+        "customer_name",
+        "customer_phone",
+        F.col("city").alias("customer_city"),
+        F.col("state").alias("customer_state"),
     )
-    suppliers = model.suppliers.select("supplier_id", "supplier_name", F.col("city").alias("supplier_city")).join(
-        cities.withColumnRenamed("city", "supplier_city").withColumnRenamed("state", "supplier_state"), "supplier_city", "left"
-    )
-    products = model.products.select(
-        "product_id", "product_name", "category", "subcategory", "warranty_months", "supplier_id"
-    ).join(suppliers, "supplier_id", "left")
-    return (
-        sales.join(customers, "customer_id", "left")
-        .join(sellers, "seller_id", "left")
-        .join(products, "product_id", "left")
-        .select(*schema.SALES_WIDE.fieldNames())
+    sellers = model.sellers.join(model.branches.select("branch_id", "branch_name"), "branch_id", "left")
+    suppliers = model.suppliers.join(cities, "city", "left").select(
+        "supplier_id", "supplier_name", F.col("city").alias("supplier_city"), F.col("state").alias("supplier_state")
     )
+    products = model.products.join(suppliers, "supplier_id", "left").drop("supplier_id")
+    return {
+        "customer": ("customer_id", customers),
+        "seller": ("seller_id", sellers.select("seller_id", "seller_name", "branch_name")),
+        "product": ("product_id", products),
+    }
 
 
 def round_trip_differences(legacy_rows: DataFrame, model: Model) -> DataFrame:
-    """Per compared column, legacy rows whose value the model no longer reproduces."""
-    rebuilt = rebuild_wide(model).select(
-        "sale_id", *[F.col(c).alias(f"r_{c}") for c in ROUND_TRIP_COLUMNS]
-    )
-    joined = legacy_rows.join(rebuilt, "sale_id", "left")
-    counts = joined.agg(
-        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"r_{c}"))).alias(c) for c in ROUND_TRIP_COLUMNS]
-    )
-    stack = "stack({n}, {pairs}) as (column_name, n_diff)".format(
-        n=len(ROUND_TRIP_COLUMNS), pairs=", ".join(f"'{c}', `{c}`" for c in ROUND_TRIP_COLUMNS)
+    """Per compared column, legacy rows whose value the model no longer reproduces.
+
+    Legacy rows meet their sale once. What they say about a customer, seller or
+    product is then counted per key and values, which the dimensions are
+    compared with, so a frequent key costs one row per task and variant.
+    """
+    attributes = _model_attributes(model)
+    sales = model_sales(model)
+    sales = sales.select("sale_id", *[F.col(c).alias(f"r_{c}") for c in schema.SALE_VALUE_COLUMNS])
+    joined = legacy_rows.join(sales, "sale_id", "left")
+
+    def texts(columns: list[str]) -> Column:
+        return F.array(*[F.col(c).cast("string") for c in columns])
+
+    own = schema.SALE_VALUE_COLUMNS
+    differs = F.array(*[(~F.col(c).eqNullSafe(F.col(f"r_{c}"))).cast("string") for c in own])
+    said = [F.struct(F.lit("sale").alias("entity"), F.lit(None).cast("string").alias("key"), differs.alias("said"))]
+    for entity, (key, known) in attributes.items():
+        columns = [c for c in known.columns if c != key]
+        said.append(
+            F.struct(F.lit(entity).alias("entity"), F.col(f"r_{key}").alias("key"), texts(columns).alias("said"))
+        )
+    counted = checkpoint_once(
+        joined.select(F.inline(F.array(*said))).groupBy("entity", "key", "said").agg(F.count(F.lit(1)).alias("n"))
     )
-    return counts.selectExpr(stack).select("column_name", F.col("n_diff").cast("long"))
+
+    def summed(rows: DataFrame, differing: dict[str, Column]) -> DataFrame:
+        sums = rows.agg(*[F.coalesce(F.sum(F.when(d, F.col("n"))), F.lit(0)).alias(c) for c, d in differing.items()])
+        return sums.unpivot([], list(differing), "column_name", "n_diff")
+
+    result = summed(counted.where("entity = 'sale'"), {c: F.col("said")[i] == "true" for i, c in enumerate(own)})
+    for entity, (key, known) in attributes.items():
+        columns = [c for c in known.columns if c != key]
+        compared = counted.where(F.col("entity") == entity).join(
+            known.select(F.col(key).alias("key"), texts(columns).alias("kept")), "key", "left"
+        )
+        same = {c: F.col("said")[i].eqNullSafe(F.col("kept")[i]) for i, c in enumerate(columns)}
+        result = result.unionByName(summed(compared, {c: ~equal for c, equal in same.items()}))
+    return result

@@ -120,6 +120,29 @@ def _evidence(shop):
     return rows
 
 
+def _not_restored(shop):
+    """Per column the rows that the model gives another value."""
+    differing = Counter()
+    for row in shop.history:
+        name, phone, city = shop.customers.get(row["customer_id"], (None,) * 3)
+        seller, branch = shop.sellers.get(row["seller_id"], (None,) * 2)
+        *product, supplier = shop.products.get(row["product_id"], (None,) * 5)
+        supplier = shop.supplier_of.get(supplier)
+        supplier_city = shop.suppliers.get(supplier, (None,) * 2)[1]
+        restored = {
+            **dict(zip(("customer_name", "customer_phone", "customer_city"), (name, phone, city))),
+            **dict(zip(("product_name", "category", "subcategory", "warranty_months"), product)),
+            "customer_state": shop.cities.get(city),
+            "seller_name": seller,
+            "branch_name": shop.branch_of.get(branch, (None,))[0],
+            "supplier_name": supplier,
+            "supplier_city": supplier_city,
+            "supplier_state": shop.cities.get(supplier_city),
+        }
+        differing.update(column for column, value in restored.items() if value != row[column])
+    return [(column, differing[column]) for column in schema.SALES_WIDE.fieldNames() if column != "sale_id"]
+
+
 def _merged_cities(shop, folder):
     known = dict(duck(folder).execute("SELECT city, state FROM city_registry").fetchall())
     return list((shop.found_cities() | known).items())
@@ -180,6 +203,7 @@ REPORTED = {
         for label, rows in _by(shop, lambda row: row["payment_method"]).items()
     ],
     "frequent_products": _frequent,
+    "check_round_trip": _not_restored,
     "customer_city_drift": _drift,
 }
 
