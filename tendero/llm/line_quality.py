@@ -35,7 +35,7 @@ FIT_STEPS = 300
 GOOD_SCORE = 0.7
 
 # Texts are measured in chunks of about so many bytes.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 500_000
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -204,14 +204,14 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = [text or "" for text in batch.column("document").field("text").to_pylist()]
             scores = [np.full(len(chunk), usual) if field is None else field.score(chunk) for chunk in _chunks(texts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("document"), pa.array(np.concatenate([[], *scores]), pa.float64())],
                 ["document", "score"],
             )
 
-    packed = docs.select(F.struct("*").alias("document"), "text")
+    packed = docs.select(F.struct("*").alias("document"))
     return packed.mapInArrow(run, f"document {packed.schema['document'].dataType.simpleString()}, score double")
 
 

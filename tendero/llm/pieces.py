@@ -258,14 +258,14 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     model = _read_model(model_file)
     ship_package(docs.sparkSession)
-    packed_docs = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
+    packed_docs = docs.select(F.struct("*").alias("document"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for whole in batches:
             for start in range(0, len(whole), 512):
                 batch = whole.slice(start, 512)
-                texts = batch.column("text").to_pylist()
+                texts = batch.column("document").field("text").to_pylist()
                 ids = [np.frombuffer(x, dtype="<u4") for x in own.encode(texts)]
                 same = [own.decode(x) == (t or "").replace(SPACE, " ") for x, t in zip(ids, texts)]
                 tokens = pa.ListArray.from_arrays(
