@@ -1,6 +1,8 @@
 """Link near-equal vectors through an index of pivot permutations.
 
-A bounded sample of the vectors serves as pivots. Every vector is described by
+A bounded sample of the vectors serves as pivots, thinned until no two of them
+are close: a large group of near-equal vectors would otherwise supply many
+pivots, and its members would each see different ones. Every vector is described by
 its ``NEAREST`` pivots and enters the inverted lists of the ``LISTED`` lowest
 numbered among them. Near-equal vectors see nearly the same pivots: two vectors
 with ``SHARED`` pivots in common always meet in the list of the lowest one, and
@@ -10,7 +12,8 @@ shared pivots is verified by its cosine in double precision.
 Equal vectors are one node with a count, and a list's tasks report only sums
 and the links that hold a group together, never all pairs. Long lists are
 compared in blocks, so a dense group costs time but no memory. The number of
-pivots grows with the square root of the vectors, which keeps lists short.
+pivots grows with the square root of the vectors, which keeps lists short. If
+all vectors point roughly one way, few pivots remain and all pairs are compared.
 
 Defined results: vectors that :func:`tendero.llm.vectors.cleared` clears have no
 links and are their own component.
@@ -36,13 +39,24 @@ NEAREST = 8
 SHARED = 3
 LISTED = NEAREST - SHARED + 1
 LEAST_PIVOTS, MOST_PIVOTS = 16, 4096
+PIVOT_COSINE = 0.5
 BLOCK = 800
 
 
+def spread_out(rows: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` rows whose cosine with every row taken before is below ``PIVOT_COSINE``."""
+    taken, free = [], np.ones(len(rows), dtype=bool)
+    while free.any() and len(taken) < most:
+        taken.append(int(free.argmax()))
+        free &= rows @ rows[taken[-1]] < PIVOT_COSINE
+        free[taken[-1]] = False
+    return rows[taken]
+
+
 def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Numbers of the nearest pivots of each row, in rising order."""
+    """Numbers of the nearest pivots of each row, in rising order; one list for all rows if pivots are few."""
     if len(pivots) <= NEAREST:
-        return np.tile(np.arange(len(pivots)), (len(rows), 1))
+        return np.zeros((len(rows), 1), dtype=np.int64)
     return np.sort(np.argpartition(-(rows @ pivots.T), NEAREST, axis=1)[:, :NEAREST], axis=1)
 
 
@@ -97,7 +111,7 @@ def near_equal(vectors: DataFrame, cosine: float) -> DataFrame:
         "vectors",
     )
     wanted = min(MOST_PIVOTS, max(LEAST_PIVOTS, int(4 * sqrt(nodes.count()))))
-    pivots = sample(nodes, wanted)
+    pivots = spread_out(sample(nodes, 2 * wanted), wanted)
     lists = stored(
         described(nodes.select("node", "copies", "embedding"), pivots).withColumn(
             "pivot", F.explode(F.slice("seen", 1, LISTED))

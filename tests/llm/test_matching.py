@@ -168,6 +168,18 @@ def test_vector_links(vectors, monkeypatch):
     assert found[1000].component_id == found[7].component_id
 
 
+def test_links_inside_a_group_with_a_third_of_the_vectors(spark):
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(1500, 64))
+    rows[::3] = rows[0] + draw.normal(size=(500, 64)) * 0.17
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert wanted[::3].min() > 400
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in pivot_index.near_equal(vectors, cosine=0.95).collect()}
+    assert [found[i] for i in range(len(rows))] == wanted.tolist()
+
+
 def test_nearest_vectors(vectors, monkeypatch):
     monkeypatch.setattr(adaptive_scan, "MOST_MEMBERS", 50)
     monkeypatch.setattr(adaptive_scan, "MOST_QUERIES", 5)
