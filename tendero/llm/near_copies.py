@@ -81,7 +81,7 @@ def _name(shingles: np.ndarray) -> bytes | None:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (names the set), ``bands`` and ``sketch`` of every document."""
+    """``doc_id``, ``digest`` of the text, ``n_shingles``, ``node`` (names the set), ``bands`` and ``sketch``."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,17 +95,18 @@ def signatures(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
+                        batch.column("digest"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(map(_name, sets), pa.binary()),
                         _arrays(bands),
                         _arrays(odd_sketches(samples)),
                     ],
-                    ["doc_id", "n_shingles", "node", "bands", "sketch"],
+                    ["doc_id", "digest", "n_shingles", "node", "bands", "sketch"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, node binary, bands array<long>, sketch array<long>"
+    return docs.select("doc_id", F.md5("text").alias("digest"), "text").mapInArrow(
+        run, f"doc_id {kind}, digest string, n_shingles long, node binary, bands array<long>, sketch array<long>"
     )
 
 
@@ -211,7 +212,7 @@ def crossing_links(members: DataFrame, sets: DataFrame, nodes: DataFrame, percen
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``digest`` of the text, ``n_shingles`` and ``component_id`` of every document.
 
     Documents are linked if their sets have ``percent`` of their union in
     common; a component is named by its smallest ``doc_id``.
@@ -256,19 +257,23 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     found = named.join(smallest, "label").select("node", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return signed.join(found, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return signed.join(found, "node", "left").select("doc_id", "digest", "n_shingles", component.alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group; rows equal in id and text count once."""
+    """``docs`` with one document of each group; rows equal in id and text count once.
+
+    Rows that share an id but not their text are dropped or kept each for itself.
+    """
     groups = near_copies(docs, percent)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "digest").distinct()
+    same = (docs["doc_id"] == dropped["doc_id"]) & (F.md5(docs["text"]) == dropped["digest"])
+    rest = docs.join(dropped, same, "left_anti")
     named = F.col("doc_id").isNotNull()
     return rest.where(named).dropDuplicates(["doc_id", "text"]).unionByName(rest.where(~named))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their shingles, and the one kept of each."""
-    found = near_copies(read(spark, folder, "documents"), percent=85)
+    found = near_copies(read(spark, folder, "documents"), percent=85).drop("digest")
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -76,6 +76,13 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len(set(wanted.values())) + 1
 
 
+def test_text_sharing_its_id_with_a_near_copy_stays(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (2, "another text under the same id"), (2, None)]
+    kept = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_repeated_starts_equal_counting():
     draw = random.Random(1)
     for _ in range(500):
