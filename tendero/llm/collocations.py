@@ -2,14 +2,13 @@
 
 Every run of one to four words gets a fingerprint from a prefix polynomial over its
 words' hashes, so a whole chunk of texts is hashed with a few array operations. Spark
-adds up the fingerprints of words and word pairs first. Only longer runs whose words
-and pairs are all frequent are counted in the second pass; a bitmap of the frequent
-fingerprints decides, and one that fills up lets more runs through but loses none.
-There each chunk sends, for each fingerprint, its count and a pointer to its first
-occurrence, after it has compared the words of all others with that one. Pointers of
-frequent fingerprints are then followed into the texts, and counts are added up by
-the words found there, so equal fingerprints of different phrases never mix. No
-other phrase is ever written out.
+adds up the fingerprints of words and word pairs first, then those of longer runs whose
+pairs are all frequent. A bitmap of the frequent fingerprints decides; one that fills up
+lets more runs through but loses none. In the last pass each chunk keeps, for each
+frequent fingerprint, a pointer to its first occurrence, compares the words of all others
+with that one and writes out the phrase found there with its count. Spark adds these up
+by their text, so equal fingerprints of different phrases never mix, and no other
+phrase is ever written out.
 
 Texts are lower-cased (A-Z only) and cut into pieces at ``. , ; : ! ?`` and the control
 characters 10 to 13; words are runs of anything but spaces and tabs, and phrases stay
@@ -50,7 +49,6 @@ UNKNOWN_LANGUAGE = "und"
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 FOLD = byte_table(spaces=b" \t", piece_ends=b".,;:!?\n\x0b\x0c\r")
 BASE = 0x9E3779B97F4A7C15
-POINTER = "doc_id long, content long, start int, width int"
 
 
 class Chunk:
@@ -60,18 +58,17 @@ class Chunk:
         numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         text_end, piece_end = numbers[TEXT_END], numbers[PIECE_END]
         words = split_texts(text_bytes(batch), FOLD)
-        found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
         inside = found > piece_end
+        self.names = pa.array(numbers, pa.binary())
         self.words = found[inside]
-        self.text = np.cumsum(found == text_end)[inside]
-        self.piece = np.cumsum(~inside)[inside]
-        self.start = np.arange(len(self.words)) - np.searchsorted(self.text, self.text)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))[self.words]
-        languages = np.array([xxhash.xxh3_64_intdigest(name) for name in batch.column("lang").to_pylist()], np.uint64)
-        self.language = languages[self.text]
-        self._forth = _powers(BASE, len(hashes) + 1)
-        self._back = _powers(pow(BASE, -1, 2**64), len(hashes) + 1)
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((hashes | np.uint64(1)) * self._forth[:-1])])
+        self.text = np.cumsum(found == text_end, dtype=np.int32)[inside]
+        self.piece = np.cumsum(~inside, dtype=np.int32)[inside]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)) | np.uint64(1)
+        self.language = np.array([xxhash.xxh3_64_intdigest(name) for name in batch.column("lang").to_pylist()], np.uint64)
+        self._back = _powers(pow(BASE, -1, 2**64), len(self.words) + 1)
+        self._sums = np.zeros(len(self.words) + 1, np.uint64)
+        np.cumsum(hashes[self.words] * _powers(BASE, len(self.words) + 1)[:-1], out=self._sums[1:])
 
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and fingerprint of every run of ``width`` words that lies in one piece."""
@@ -80,11 +77,22 @@ class Chunk:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
         whole = np.flatnonzero(self.piece[:last] == self.piece[width - 1 :])
         sums = (self._sums[whole + width] - self._sums[whole]) * self._back[whole]
-        return whole, mixed(mixed(sums + np.uint64(width)) ^ self.language[whole])
+        return whole, mixed(mixed(sums + np.uint64(width)) ^ self.language[self.text[whole]])
+
+    def known(self, width: int, bitmap: np.ndarray) -> np.ndarray:
+        """For every word whether the bitmap holds the run of ``width`` words that it begins."""
+        first, prints = self.runs(width)
+        known = np.zeros(len(self.words), dtype=bool)
+        known[first[_holds(bitmap, prints)]] = True
+        return known
 
     def same_words(self, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
         return np.logical_and.reduce([self.words[a + place] == self.words[b + place] for place in range(width)])
 
+    def phrases(self, first: np.ndarray, width: int) -> pa.Array:
+        parts = [self.names.take(pa.array(self.words[first + place])) for place in range(width)]
+        return pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, dtype=np.uint64)
@@ -92,23 +100,40 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def _with_language(documents: DataFrame) -> DataFrame:
-    lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-    return documents.select("doc_id", "text", lang.alias("lang")).withColumn("content", F.xxhash64("text", "lang"))
-
-
-def _words_and_pairs(documents: DataFrame, least: int) -> DataFrame:
+def _frequent_words_and_pairs(texts: DataFrame, least: int) -> DataFrame:
     """Fingerprints of the words and word pairs that occur ``least`` times or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             chunk = Chunk(batch)
             for width in (1, 2):
-                prints, times = np.unique(chunk.runs(width)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(times)], ["print", "times"])
+                yield _counts(chunk.runs(width)[1])
+
+    return _summed(texts.mapInArrow(run, "print long, times long"), least)
+
+
+def _frequent_longer_runs(texts: DataFrame, bitmap: np.ndarray, least: int) -> DataFrame:
+    """The same for longer runs; the bitmap holds all frequent pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            chunk = Chunk(batch)
+            pairs = chunk.known(2, bitmap)
+            for width in range(3, LONGEST + 1):
+                first, prints = chunk.runs(width)
+                yield _counts(prints[np.logical_and.reduce([pairs[first + place] for place in range(width - 1)])])
+
+    return _summed(texts.mapInArrow(run, "print long, times long"), least)
+
+
+def _counts(prints: np.ndarray) -> pa.RecordBatch:
+    own, times = np.unique(prints, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(times)], ["print", "times"])
 
-    counted = documents.select("text", "lang").mapInArrow(run, "print long, times long")
-    return counted.groupBy("print").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("print")
+
+def _summed(counted: DataFrame, least: int) -> DataFrame:
+    frequent = counted.groupBy("print").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return stored(frequent.select("print"), "frequent")
 
 
 def _bitmap(prints: DataFrame) -> np.ndarray:
@@ -119,7 +144,7 @@ def _bitmap(prints: DataFrame) -> np.ndarray:
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
     held = np.zeros((2**digits // 32768, 4096), dtype=np.uint8)
-    for part, bits in parts.toLocalIterator():
+    for part, bits in parts.collect():
         held[part - 1] = np.frombuffer(bits, dtype=np.uint8)
     return held.reshape(-1)
 
@@ -130,111 +155,50 @@ def _holds(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
 
 
 def occurrences(batch: pa.RecordBatch, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Fingerprint, count and first occurrence of every run whose words and pairs are in the bitmap."""
+    """``lang``, ``phrase``, ``width`` and count of the runs whose fingerprints are in the bitmap."""
     chunk = Chunk(batch)
-    words_known = np.zeros(len(chunk.words), dtype=bool)
-    pairs_known = np.zeros(len(chunk.words), dtype=bool)
     for width in range(1, LONGEST + 1):
         first, prints = chunk.runs(width)
-        if width == 1:
-            kept = _holds(bitmap, prints)
-            words_known[first[kept]] = True
-        elif width == 2:
-            kept = _holds(bitmap, prints) & words_known[first] & words_known[first + 1]
-            pairs_known[first[kept]] = True
-        else:
-            kept = np.logical_and.reduce([pairs_known[first + place] for place in range(width - 1)])
+        kept = _holds(bitmap, prints)
         first, prints = first[kept], prints[kept]
         while len(first):
-            own, at, group = np.unique(prints, return_index=True, return_inverse=True)
-            shown = first[at]
-            equal = chunk.same_words(first, shown[group], width)
-            text = pa.array(chunk.text[shown])
+            _, at, group = np.unique(prints, return_index=True, return_inverse=True)
+            pointer = first[at]
+            equal = chunk.same_words(first, pointer[group], width)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(own.view(np.int64)),
-                    pa.array(np.bincount(group[equal], minlength=len(own)), pa.int64()),
-                    batch.column("doc_id").take(text),
-                    batch.column("content").take(text),
-                    pa.array(chunk.start[shown], pa.int32()),
-                    pa.array(np.full(len(own), width), pa.int32()),
+                    batch.column("lang").take(pa.array(chunk.text[pointer])),
+                    chunk.phrases(pointer, width),
+                    pa.array(np.full(len(at), width), pa.int32()),
+                    pa.array(np.bincount(group[equal], minlength=len(at)), pa.int64()),
                 ],
-                ["print", "times", "doc_id", "content", "start", "width"],
+                ["lang", "phrase", "width", "times"],
             )
             first, prints = first[~equal], prints[~equal]
 
 
-def _pointers(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """The occurrences of every chunk of the documents."""
+def frequent_runs(texts: DataFrame, least: int) -> DataFrame:
+    """``lang``, ``phrase``, ``width`` and count ``a`` of all runs of one to four words that occur ``least`` times."""
+    words_and_pairs = _frequent_words_and_pairs(texts, least)
+    longer = _frequent_longer_runs(texts, _bitmap(words_and_pairs), least)
+    bitmap = _bitmap(words_and_pairs.union(longer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             yield from occurrences(batch, bitmap)
 
-    return documents.mapInArrow(run, f"print long, times long, {POINTER}")
-
-
-def _followed(documents: DataFrame, pointers: DataFrame) -> DataFrame:
-    """The phrase that each pointer shows, with its language and count."""
-    by_text = pointers.groupBy("doc_id", "content").agg(
-        F.collect_list(F.struct("start", "width", "times")).alias("shown")
-    )
-    same = documents["doc_id"].eqNullSafe(by_text["doc_id"]) & (documents["content"] == by_text["content"])
-    joined = documents.join(by_text, same).select(documents["doc_id"], documents["content"], "lang", "text", "shown")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            phrases = []
-            shown = batch.column("shown")
-            flat = shown.flatten()
-            starts, widths = flat.field("start").to_pylist(), flat.field("width").to_pylist()
-            lengths = pc.list_value_length(shown).to_pylist()
-            at = 0
-            for text, n in zip(text_bytes(batch), lengths):
-                words = [word for word in split_texts([text], FOLD) if word not in (TEXT_END, PIECE_END)]
-                phrases += [b" ".join(words[s : s + w]).decode() for s, w in zip(starts[at : at + n], widths[at : at + n])]
-                at += n
-            rows = pa.array(np.repeat(np.arange(len(batch)), lengths))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(name).take(rows) for name in ("doc_id", "content", "lang")),
-                    *(flat.field(name) for name in ("start", "width", "times")),
-                    pa.array(phrases, pa.string()),
-                ],
-                ["doc_id", "content", "lang", "start", "width", "times", "phrase"],
-            )
-
-    found = joined.mapInArrow(
-        run, "doc_id long, content long, lang string, start int, width int, times long, phrase string"
-    )
-    # Repeated document rows show the same pointer more than once.
-    once = found.groupBy("lang", "phrase", "width", "doc_id", "content", "start").agg(F.max("times").alias("times"))
-    return once.groupBy("lang", "phrase", "width").agg(F.sum("times").alias("a"))
-
-
-def frequent_runs(documents: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``width`` and count ``a`` of all runs of one to four words that occur ``least`` times.
-
-    Single words are among them only if a frequent pair may hold them.
-    """
-    documents = _with_language(documents)
-    bitmap = _bitmap(stored(_words_and_pairs(documents, least), "frequent"))
-    counted = stored(_pointers(documents, bitmap), "pointers")
-    frequent = counted.groupBy("print").agg(F.sum("times").alias("all")).where(F.col("all") >= least)
-    pointers = (
-        counted.join(frequent, "print", "left_semi")
-        .groupBy("doc_id", "content", "start", "width")
-        .agg(F.sum("times").alias("times"))
-    )
-    return stored(_followed(documents, pointers).where(F.col("a") >= least), "phrases")
+    found = texts.mapInArrow(run, "lang string, phrase string, width int, times long")
+    runs = found.groupBy("lang", "phrase", "width").agg(F.sum("times").alias("a"))
+    return stored(runs.where(F.col("a") >= least), "phrases")
 
 
 def collocations(documents: DataFrame, least: int, most: int) -> DataFrame:
     """The ``most`` best phrases of each language, with their counts and scores."""
     ship_package(documents.sparkSession)
-    runs = frequent_runs(documents, least)
+    texts = documents.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
+    runs = frequent_runs(texts, least)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    word_totals = _with_language(documents).groupBy("lang").agg(F.sum(words).alias("n"))
+    word_totals = texts.groupBy("lang").agg(F.sum(words).alias("n"))
 
     candidates = runs.where(F.col("width") > 1).withColumn("words", F.split("phrase", " "))
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("width") - 1))).select(

@@ -143,8 +143,7 @@ def test_collocations(spark):
 
 
 def _batch(texts):
-    columns = {"doc_id": list(range(len(texts))), "content": [0] * len(texts), "text": texts, "lang": ["en"] * len(texts)}
-    return pa.RecordBatch.from_pydict(columns)
+    return pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "lang": ["en"] * len(texts)})
 
 
 def test_equal_fingerprints_of_different_phrases(monkeypatch):
@@ -154,9 +153,7 @@ def test_equal_fingerprints_of_different_phrases(monkeypatch):
     everything = np.full(2**17, 255, dtype=np.uint8)
     found = Counter()
     for batch in collocations.occurrences(_batch(texts), everything):
-        for row in batch.to_pylist():
-            phrase = texts[row["doc_id"]].split()[row["start"] : row["start"] + row["width"]]
-            found[" ".join(phrase)] += row["times"]
+        found.update({row["phrase"]: row["times"] for row in batch.to_pylist()})
     expected = Counter()
     for text in texts:
         own = text.split()
