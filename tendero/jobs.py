@@ -3,12 +3,14 @@ tables, and returns its result as a DataFrame.
 
 Jobs that need the normalized model read it from the model store (see
 ``plans.model_cache``), migrating the folder's history first when no
-committed model exists. Jobs that change data write their tables to a new
-store folder under the session's work root and return what they wrote.
+committed model exists. Reports can also read the living model that
+``update_model_from_feeds`` keeps (``updated=True``). Jobs that try a change on the
+migrated model write their tables to a store of their own and return what they wrote.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.relational import checkpoint_once
-from tendero.plans import audit_log, directory, integrity, keys, legacy, normalize, reports, sale_changes, terminal
+from tendero.plans import audit_log, directory, feeds, integrity, keys, legacy, normalize, reports, sale_changes, terminal
 from tendero.plans.migration import migrate
-from tendero.plans.model_cache import migrated_model, migrated_store, model_store
+from tendero.plans.model_cache import MODEL_INPUTS, derived_store, migrated_model, migrated_store, model_store
+from tendero.plans.sales_feed import changed_sales, shop_log
 from tendero.session import fresh_folder
 from tendero.sources.store import ModelStore, model_sales
 from tendero.sources.tables import read_table
@@ -219,76 +222,80 @@ def branch_city_evidence(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_city(migrated_model(spark, folder))
+def _model(spark: SparkSession, folder: str, updated: bool) -> normalize.Model:
+    return feeds.living_model(spark, folder) if updated else migrated_model(spark, folder)
 
 
-def city_revenue(spark: SparkSession, folder: str, city: str | None = "Río Manso") -> DataFrame:
-    return reports.city_revenue(migrated_model(spark, folder), city)
+def revenue_by_city(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.revenue_by_city(_model(spark, folder, updated))
 
 
-def revenue_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_supplier(migrated_model(spark, folder))
+def city_revenue(spark: SparkSession, folder: str, city: str | None = "Río Manso", updated: bool = False) -> DataFrame:
+    return reports.city_revenue(_model(spark, folder, updated), city)
 
 
-def top_product(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_product(migrated_model(spark, folder))
+def revenue_by_supplier(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.revenue_by_supplier(_model(spark, folder, updated))
 
 
-def top_product_in_city(spark: SparkSession, folder: str, city: str | None = "Cañaveral") -> DataFrame:
-    return reports.top_product(migrated_model(spark, folder), city)
+def top_product(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.top_product(_model(spark, folder, updated))
 
 
-def top_product_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_product_by_city(migrated_model(spark, folder))
+def top_product_in_city(spark: SparkSession, folder: str, city: str | None = "Cañaveral", updated: bool = False) -> DataFrame:
+    return reports.top_product(_model(spark, folder, updated), city)
 
 
-def full_catalog_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.full_catalog_customers(migrated_model(spark, folder))
+def top_product_by_city(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.top_product_by_city(_model(spark, folder, updated))
 
 
-def top_city_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_city_by_supplier(migrated_model(spark, folder))
+def full_catalog_customers(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.full_catalog_customers(_model(spark, folder, updated))
 
 
-def top_seller_by_branch(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_seller_by_branch(migrated_model(spark, folder))
+def top_city_by_supplier(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.top_city_by_supplier(_model(spark, folder, updated))
 
 
-def product_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_totals(migrated_model(spark, folder))
+def top_seller_by_branch(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.top_seller_by_branch(_model(spark, folder, updated))
+
+
+def product_totals(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.product_totals(_model(spark, folder, updated))
 
 
 def sales_in_period(
-    spark: SparkSession, folder: str, start: str = "2022-01-01 00:00:00", end: str = "2022-04-01 00:00:00"
+    spark: SparkSession, folder: str, start: str = "2022-01-01 00:00:00", end: str = "2022-04-01 00:00:00", updated: bool = False
 ) -> DataFrame:
-    return reports.sales_in_period(migrated_model(spark, folder), start, end)
+    return reports.sales_in_period(_model(spark, folder, updated), start, end)
 
 
-def revenue_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_city_month(migrated_model(spark, folder))
+def revenue_by_city_month(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.revenue_by_city_month(_model(spark, folder, updated))
 
 
 def supplier_revenue_in_period(
-    spark: SparkSession, folder: str, start: str = "2023-01-01 00:00:00", end: str = "2023-07-01 00:00:00"
+    spark: SparkSession, folder: str, start: str = "2023-01-01 00:00:00", end: str = "2023-07-01 00:00:00", updated: bool = False
 ) -> DataFrame:
-    return reports.supplier_revenue_in_period(migrated_model(spark, folder), start, end)
+    return reports.supplier_revenue_in_period(_model(spark, folder, updated), start, end)
 
 
-def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_method_mix(migrated_model(spark, folder))
+def payment_method_mix(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.payment_method_mix(_model(spark, folder, updated))
 
 
-def approx_distinct_customers_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_customers_by_city_month(migrated_model(spark, folder))
+def approx_distinct_customers_by_city_month(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.approx_distinct_customers_by_city_month(_model(spark, folder, updated))
 
 
-def sale_amount_percentiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sale_amount_percentiles_by_city(migrated_model(spark, folder))
+def sale_amount_percentiles_by_city(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.sale_amount_percentiles_by_city(_model(spark, folder, updated))
 
 
-def frequent_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.frequent_products(migrated_model(spark, folder))
+def frequent_products(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return reports.frequent_products(_model(spark, folder, updated))
 
 
 # ---------------------------------------------------------------- integrity
@@ -332,54 +339,45 @@ def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return sale_changes.inserted_sales(read_table(spark, folder, "sale_changes"))
 
 
-def _folded(spark: SparkSession, folder: str) -> tuple[normalize.Model, DataFrame]:
-    model = migrated_model(spark, folder)
-    folded = sale_changes.fold_changes(model_sales(model), read_table(spark, folder, "sale_changes"))
-    return model, folded
-
-
 def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the feed; write the changed sales, the audit entries and rejected inserts."""
-    model, folded = _folded(spark, folder)
-    store = _run_store(spark, "audit")
-    version = store.next_version()
-    removed, added = sale_changes.sales_delta(folded)
-    store.write_sales_update(version, _sales_path(spark, folder), removed, added)
-    audit = store.write_table(version, "audit", sale_changes.audit_entries(folded))
-    store.write_table(version, "rejected_inserts", sale_changes.rejected_inserts(folded))
-    store.commit(version)
-    return audit
+    """Audit entries of the sales change feed, also appended to the shop's log.
+
+    The changed sales and the rejected inserts are written beside them.
+    """
+    shop_log(spark, folder)
+    return changed_sales(spark, folder).read_table("audit")
 
 
 def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
-    model, folded = _folded(spark, folder)
-    store = _run_store(spark, "sales")
-    version = store.next_version()
-    removed, added = sale_changes.sales_delta(folded)
-    store.write_sales_update(version, _sales_path(spark, folder), removed, added)
-    store.commit(version)
-    return store.read_table("sales").select(*schema.SALE_COLUMNS)
+    return changed_sales(spark, folder).read_table("sales").select(*schema.SALE_COLUMNS)
 
 
-def _demo_change(spark: SparkSession, folder: str, change) -> DataFrame:
-    model = migrated_model(spark, folder)
-    removed, added, audit = change(model_sales(model))
-    store = _run_store(spark, "demo")
+def restore_sales_as_of(spark: SparkSession, folder: str, moment: str = "2024-02-15 00:00:00") -> DataFrame:
+    """The sales as they stood at a past moment, by undoing the later entries of the audit log."""
+    later = shop_log(spark, folder).read("feed", start=moment)
+    return sale_changes.restore(changed_sales(spark, folder).read_table("sales"), later, moment)
+
+
+def _single_change(spark: SparkSession, folder: str, change) -> DataFrame:
+    """Write the sales with one change made by hand, and append its entry to the shop's log."""
+    removed, added, audit = change(model_sales(migrated_model(spark, folder)))
+    store = _run_store(spark, "single")
     version = store.next_version()
     store.write_sales_update(version, _sales_path(spark, folder), removed, added)
     written = store.write_table(version, "audit", audit)
     store.commit(version)
+    shop_log(spark, folder).append(f"single-{uuid.uuid4().hex[:12]}", written, ["sale_id"])
     return written
 
 
 def update_sale_bank(spark: SparkSession, folder: str) -> DataFrame:
-    return _demo_change(
+    return _single_change(
         spark, folder, lambda s: sale_changes.demo_update_bank(s, DEMO_BANK, DEMO_USER, DEMO_TIME)
     )
 
 
 def delete_last_sale(spark: SparkSession, folder: str) -> DataFrame:
-    return _demo_change(spark, folder, lambda s: sale_changes.demo_delete_last(s, DEMO_USER, DEMO_TIME))
+    return _single_change(spark, folder, lambda s: sale_changes.demo_delete_last(s, DEMO_USER, DEMO_TIME))
 
 
 # ---------------------------------------------------------------- terminal sales
@@ -415,11 +413,7 @@ def audit_lookup(spark: SparkSession, folder: str, operation: str = "UPDATE", li
 
 def extend_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The earlier audit log with the entries of the sales change feed appended, kept for later runs."""
-    log = audit_log.AuditLog(spark, folder)
-    if not log.is_complete():
-        _, folded = _folded(spark, folder)
-        log.write(read_table(spark, folder, "audit_history"), sale_changes.audit_entries(folded))
-    return log.read()
+    return shop_log(spark, folder).read("earlier", "feed").drop("change_id")
 
 
 def audit_trail_of_sales(
@@ -430,10 +424,8 @@ def audit_trail_of_sales(
     end: str | None = "2024-03-01 00:00:00",
 ) -> DataFrame:
     """What the lasting audit log holds on some sales, within a period; None doesn't restrict."""
-    log = audit_log.AuditLog(spark, folder)
-    if not log.is_complete():
-        extend_audit_log(spark, folder)
-    return audit_log.trail(log.read_months(start, end), sale_ids, start, end)
+    entries = shop_log(spark, folder).read("earlier", "feed", start=start, end=end).drop("change_id")
+    return audit_log.trail(entries, sale_ids, start, end)
 
 
 def audit_period_activity(
@@ -457,14 +449,17 @@ def resolve_rename_chains(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_key_update(spark: SparkSession, folder: str) -> DataFrame:
     """Apply key corrections; write the renamed dimensions and sales; return the sales keys."""
     model = migrated_model(spark, folder)
-    mapping = keys.final_keys(keys.replay_renames(model, read_table(spark, folder, "key_renames")))
-    mapping = checkpoint_once(mapping)
-    renamed = keys.cascade(model, mapping)
+    renames = read_table(spark, folder, "key_renames")
+    replayed = checkpoint_once(keys.replay_renames(model, renames))
+    mapping = keys.final_keys(replayed)
+    rekeyed = checkpoint_once(keys.rekeyed_sales(model_sales(model), mapping))
     store = _run_store(spark, "renames")
     version = store.next_version()
+    renamed = keys.rename_dimensions(model, mapping)
     for table in ("customers", "sellers", "products"):
         store.write_table(version, table, getattr(renamed, table))
-    store.write_sales_in_place(version, renamed.sales)
+    store.write_table(version, "refused_renames", keys.refused_renames(renames, replayed))
+    store.write_sales_update(version, _sales_path(spark, folder), rekeyed, keys.with_new_references(rekeyed))
     store.commit(version)
     return store.read_table("sales").select("sale_id", "customer_id", "seller_id", "product_id")
 
@@ -477,17 +472,15 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _apply_directory(spark: SparkSession, folder: str) -> ModelStore:
-    """Apply the directory feed; write the four dimensions and the rejections."""
-    tables, rejected = directory.apply_feed(
-        migrated_model(spark, folder), read_table(spark, folder, "directory_changes")
-    )
-    store = _run_store(spark, "directory")
-    version = store.next_version()
-    for name, df in tables.items():
-        store.write_table(version, name, df)
-    store.write_table(version, "rejected_changes", rejected)
-    store.commit(version)
-    return store
+    """The four dimensions after the directory feed and its rejections, built once for all jobs below."""
+
+    def build(store: ModelStore, version: str) -> None:
+        result = directory.apply_feed(migrated_model(spark, folder), read_table(spark, folder, "directory_changes"))
+        for name, df in result.tables.items():
+            store.write_table(version, name, df)
+        store.write_table(version, "rejected_changes", result.rejected)
+
+    return derived_store(spark, folder, "directory", ("directory_changes", *MODEL_INPUTS), build)
 
 
 def apply_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,18 +502,25 @@ def register_directory_cities(spark: SparkSession, folder: str) -> DataFrame:
 def directory_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Directory changes that were not applied, with the reason (key exists,
     absent, name missing, referenced, pair exists)."""
-    _, rejected = directory.apply_feed(migrated_model(spark, folder), read_table(spark, folder, "directory_changes"))
-    return rejected
+    return _apply_directory(spark, folder).read_table("rejected_changes")
 
 
 def branch_move_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers and sales that change city because the directory feed moves their branch."""
-    model = migrated_model(spark, folder)
-    folded = checkpoint_once(directory.fold_branches(model, read_table(spark, folder, "directory_changes")))
-    return directory.branch_move_impact(model, directory.branches_after(model, folded))
+    return directory.branch_move_impact(migrated_model(spark, folder), _apply_directory(spark, folder).read_table("branches"))
 
 
 def sale_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts of the sales feed that were refused because the sale already existed."""
-    _, folded = _folded(spark, folder)
-    return sale_changes.rejected_inserts(folded)
+    return changed_sales(spark, folder).read_table("rejected_inserts")
+
+
+# ---------------------------------------------------------------- all feeds
+
+
+def update_model_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the living model up to date with every feed; returns its sales.
+
+    Reports read it with ``updated=True``.
+    """
+    return model_sales(feeds.update_from_feeds(spark, folder))

@@ -11,16 +11,14 @@ on the key's own history, so every key is folded in parallel:
 * branches may hold several rows per name (one per city), so each name is
   folded by a small pandas function over that name's changes only.
 
-Generated ids of new suppliers and branches are "highest existing id + 1
-at that moment", which depends on the inserts and deletes of all keys
-before it. After the per-key folds only the accepted inserts and deletes
-remain; ``assign_ids`` numbers them in parallel when no delete frees the
-highest id (checked in parallel) and replays them in order otherwise.
+New suppliers and branches get consecutive ids in ``change_id`` order, above the
+highest id that exists or was given before, so the id of a deleted row is never
+given again.
 """
 
 from __future__ import annotations
 
-import heapq
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -180,102 +178,22 @@ def fold_suppliers(model: Model, directory: DataFrame) -> DataFrame:
     return _fold_single_row(events, referenced, needs_name=False)
 
 
-def _id_events_single(folded: DataFrame) -> DataFrame:
-    """Accepted inserts (need an id) and accepted deletes (free an id)."""
-    op = F.col("operation")
-    return folded.where(F.col("accepted") & op.isin("INSERT", "DELETE")).select(
-        "change_id",
-        "operation",
-        F.when(op == "DELETE", F.col("incarnation_before.base_id")).alias("removed_base"),
-        F.when(op == "DELETE", F.col("incarnation_before.insert_change")).alias("removed_insert"),
-    )
-
-
-ID_EVENT_SCHEMA = "change_id long, operation string, removed_base long, removed_insert long"
-
+def new_ids(existing_ids: DataFrame, id_col: str, inserts: DataFrame, given: int = 0) -> DataFrame:
+    """(change_id, new_id) for accepted inserts: above every id that exists or was ever given.
 
-def assign_ids(existing_ids: DataFrame, id_col: str, events: DataFrame) -> DataFrame:
-    """Ids for accepted inserts: highest id existing at that moment, plus one.
-
-    ``events`` are one entity's accepted inserts and deletes (the handle a
-    delete removes: a base id or the change id of an earlier insert).
-    Returns (change_id, new_id).
-
-    While no delete removes the current highest id, that highest id only
-    grows, and each insert simply gets the base maximum plus its rank among
-    the inserts: numbered in parallel. That condition is itself checked in
-    parallel: a delete removes the current highest id exactly when it
-    removes the most recent earlier insert, or, before any insert, the
-    base maximum. Only if some delete does so are the events replayed in
-    order in one pass.
+    ``given`` is the highest id given before that may have been deleted since.
     """
-    spark = events.sparkSession
-    base_max = int(scalar_or(existing_ids, F.max(id_col), 0))
-    op = F.col("operation")
-    block = F.floor(F.col("change_id") / F.lit(CHUNK_SIZE)).cast("long")
-    scanned = chunked_last_set(
-        events.withColumn("_entity", F.lit(0)),
-        "_entity",
-        "change_id",
-        block,
-        {"last_insert": (op == "INSERT", F.col("change_id"))},
-    )
-    hits_top = (F.col("last_insert_before").isNull() & (F.col("removed_base") == F.lit(base_max))) | (
-        F.col("last_insert_before").isNotNull() & (F.col("removed_insert") == F.col("last_insert_before"))
-    )
-    if scanned.where((op == "DELETE") & hits_top).isEmpty():
-        inserts = events.where(op == "INSERT").select("change_id")
-        return number_in_order(inserts, ["change_id"], "new_id", base_max).select("change_id", "new_id")
-    return _replay_ids(existing_ids, id_col, events)
+    highest = max(given, int(scalar_or(existing_ids, F.max(id_col), 0)))
+    return number_in_order(inserts.select("change_id"), ["change_id"], "new_id", highest).select("change_id", "new_id")
 
 
-def _replay_ids(existing_ids: DataFrame, id_col: str, events: DataFrame) -> DataFrame:
-    """The ordered replay of inserts and deletes, for feeds that free the highest id.
+def accepted_inserts(folded: DataFrame) -> DataFrame:
+    rows = folded.where(F.col("kind") == "decision") if "kind" in folded.columns else folded
+    return rows.where(F.col("accepted") & (F.col("operation") == "INSERT"))
 
-    Only the highest ``deletes + 1`` existing ids can ever be the highest at
-    some moment, so only those leave the table.
-    """
-    ship_package(events.sparkSession)
-    n_deletes = events.where(F.col("operation") == "DELETE").count()
-    top_ids = (
-        existing_ids.select(F.col(id_col).cast("long").alias("top_id"))
-        .orderBy(F.col("top_id").desc())
-        .limit(n_deletes + 1)
-    )
-    tagged = events.withColumn("_g", F.lit(0))
-    tops = top_ids.withColumn("_g", F.lit(0))
-
-    def replay(ev: pd.DataFrame, tops: pd.DataFrame) -> pd.DataFrame:
-        alive = set(int(x) for x in tops["top_id"].dropna())
-        heap = [-x for x in alive]
-        heapq.heapify(heap)
-        by_insert: dict[int, int] = {}
-        out = []
-        for row in ev.sort_values("change_id").itertuples(index=False):
-            if row.operation == "INSERT":
-                while heap and -heap[0] not in alive:
-                    heapq.heappop(heap)
-                new_id = (-heap[0] if heap else 0) + 1
-                alive.add(new_id)
-                heapq.heappush(heap, -new_id)
-                by_insert[int(row.change_id)] = new_id
-                out.append((int(row.change_id), new_id))
-            else:
-                if pd.notna(row.removed_base):
-                    alive.discard(int(row.removed_base))
-                elif pd.notna(row.removed_insert):
-                    alive.discard(by_insert.get(int(row.removed_insert), -1))
-        return pd.DataFrame(out, columns=["change_id", "new_id"])
-
-    return (
-        tagged.groupBy("_g")
-        .cogroup(tops.groupBy("_g"))
-        .applyInPandas(replay, "change_id long, new_id long")
-    )
 
-
-def suppliers_after(model: Model, folded: DataFrame) -> DataFrame:
-    ids = assign_ids(model.suppliers, "supplier_id", _id_events_single(folded))
+def suppliers_after(model: Model, folded: DataFrame, given: int = 0) -> DataFrame:
+    ids = new_ids(model.suppliers, "supplier_id", accepted_inserts(folded), given)
     last = _last_per_key(folded)
     untouched = model.suppliers.join(
         last.select(F.col("entity_key").alias("supplier_name")), "supplier_name", "left_anti"
@@ -296,7 +214,7 @@ def suppliers_after(model: Model, folded: DataFrame) -> DataFrame:
 
 BRANCH_FOLD_SCHEMA = (
     "kind string, change_id long, operation string, accepted boolean, reason string, "
-    "entity_key string, city string, base_id long, insert_change long, removed_base long, removed_insert long"
+    "entity_key string, city string, base_id long, insert_change long"
 )
 
 
@@ -311,8 +229,8 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
     ]
     out = []
 
-    def emit(kind, ch=None, op=None, ok=None, reason=None, city=None, base_id=None, ins=None, rb=None, ri=None):
-        out.append((kind, ch, op, ok, reason, name, city, base_id, ins, rb, ri))
+    def emit(kind, ch=None, op=None, ok=None, reason=None, city=None, base_id=None, ins=None):
+        out.append((kind, ch, op, ok, reason, name, city, base_id, ins))
 
     for c in changes.itertuples(index=False):
         cid = int(c.change_id)
@@ -325,7 +243,6 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
                 continue
             live.append({"base_id": None, "insert_change": cid, "city": city, "referenced": False})
             emit("decision", cid, c.operation, True, None, city)
-            emit("id_event", cid, "INSERT", True)
         elif c.operation == "UPDATE":
             if not named:
                 emit("decision", cid, c.operation, False, "name_missing")
@@ -344,18 +261,13 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
                 continue
             live = [r for r in live if r["referenced"]]
             emit("decision", cid, c.operation, True)
-            for r in gone:
-                emit("id_event", cid, "DELETE", True, rb=r["base_id"], ri=r["insert_change"])
         else:
             emit("decision", cid, c.operation, False, "unknown_operation")
     for r in live:
         emit("row", city=r["city"], base_id=r["base_id"], ins=r["insert_change"])
-    cols = [
-        "kind", "change_id", "operation", "accepted", "reason", "entity_key", "city",
-        "base_id", "insert_change", "removed_base", "removed_insert",
-    ]
+    cols = ["kind", "change_id", "operation", "accepted", "reason", "entity_key", "city", "base_id", "insert_change"]
     frame = pd.DataFrame(out, columns=cols, dtype=object)
-    for c in ("change_id", "base_id", "insert_change", "removed_base", "removed_insert"):
+    for c in ("change_id", "base_id", "insert_change"):
         frame[c] = frame[c].astype("Int64")
     return frame
 
@@ -389,11 +301,8 @@ def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
     return events.groupBy("entity_key").applyInPandas(_fold_branch_name, BRANCH_FOLD_SCHEMA)
 
 
-def branches_after(model: Model, folded: DataFrame) -> DataFrame:
-    events = folded.where(F.col("kind") == "id_event").select(
-        "change_id", "operation", "removed_base", "removed_insert"
-    )
-    ids = assign_ids(model.branches, "branch_id", events)
+def branches_after(model: Model, folded: DataFrame, given: int = 0) -> DataFrame:
+    ids = new_ids(model.branches, "branch_id", accepted_inserts(folded), given)
     touched = folded.select(F.col("entity_key").alias("branch_name")).distinct()
     untouched = model.branches.join(touched, "branch_name", "left_anti")
     rows = (
@@ -450,24 +359,34 @@ def rejected_changes(customers: DataFrame, suppliers: DataFrame, branches: DataF
     return pick(customers, "customer").unionByName(pick(suppliers, "supplier")).unionByName(multi)
 
 
-def apply_feed(model: Model, feed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class FeedResult:
+    """The dimensions after a feed, its rejected changes, and the inserts that took a new id."""
+
+    tables: dict[str, DataFrame]
+    rejected: DataFrame
+    inserts: dict[str, DataFrame]
+
+
+def apply_feed(model: Model, feed: DataFrame, given: dict[str, int] | None = None) -> FeedResult:
     """Apply the whole directory feed to the model's dimensions.
 
-    Returns the new cities, customers, suppliers and branches tables and the
-    rejected changes with their reasons. Each fold is read by several
-    outputs: the customer and supplier folds end on checkpointed scans, and
-    the branch fold (pandas) is checkpointed so it runs once.
+    ``given`` holds the highest supplier and branch ids given before. Each fold
+    is read by several outputs: the customer and supplier folds end on
+    checkpointed scans, and the branch fold (pandas) is checkpointed so it runs once.
     """
+    given = given or {}
     customers = fold_customers(model, feed)
     suppliers = fold_suppliers(model, feed)
     branches = checkpoint_once(fold_branches(model, feed))
     tables = {
         "cities": register_cities(model.cities, accepted_cities(customers, suppliers, branches)),
         "customers": customers_after(model, customers),
-        "suppliers": suppliers_after(model, suppliers),
-        "branches": branches_after(model, branches),
+        "suppliers": suppliers_after(model, suppliers, given.get("suppliers", 0)),
+        "branches": branches_after(model, branches, given.get("branches", 0)),
     }
-    return tables, rejected_changes(customers, suppliers, branches)
+    inserts = {"suppliers": accepted_inserts(suppliers), "branches": accepted_inserts(branches)}
+    return FeedResult(tables, rejected_changes(customers, suppliers, branches), inserts)
 
 
 def branch_move_impact(model: Model, branches: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendero import schema
 from tendero.operators.relational import checkpoint_once
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
@@ -164,23 +165,40 @@ def _remap(df: DataFrame, column: str, mapping: DataFrame, entity: str) -> DataF
     return df.join(m, column, "left").withColumn(column, F.coalesce("_final", column)).drop("_final")
 
 
-def cascade(model: Model, mapping: DataFrame) -> Model:
-    """The model with renamed keys in the dimensions and in every sale referring to them.
-
-    Sales keep any storage columns (the month), since a rename never moves a sale.
-    """
-    sales = model.sales
-    sales = _remap(sales, "customer_id", mapping, "customer")
-    sales = _remap(sales, "seller_id", mapping, "seller")
-    sales = _remap(sales, "product_id", mapping, "product")
+def rename_dimensions(model: Model, mapping: DataFrame) -> Model:
+    """The model with renamed keys in customers, sellers and products."""
     return model.replace(
         customers=_remap(model.customers, "customer_id", mapping, "customer"),
         sellers=_remap(model.sellers, "seller_id", mapping, "seller"),
         products=_remap(model.products, "product_id", mapping, "product"),
-        sales=sales,
     )
 
 
+def rekeyed_sales(sales: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The sales that refer to a renamed key, with their references afterwards as ``new_<column>``."""
+    out, hit = sales, F.lit(False)
+    for entity, (_, column) in ENTITY_TABLES.items():
+        final = mapping.where(F.col("entity") == entity).select(
+            F.col("original_key").alias(column), F.col("final_key").alias(f"new_{column}")
+        )
+        out = out.join(final, column, "left")
+        hit = hit | F.col(f"new_{column}").isNotNull()
+    references = {f"new_{column}": F.coalesce(f"new_{column}", column) for _, column in ENTITY_TABLES.values()}
+    return out.where(hit).withColumns(references)
+
+
+def with_new_references(rekeyed: DataFrame) -> DataFrame:
+    """Rekeyed sales in the sales columns, as they are after the renames."""
+    references = {column for _, column in ENTITY_TABLES.values()}
+    return rekeyed.select(*[F.col(f"new_{c}" if c in references else c).alias(c) for c in schema.SALE_COLUMNS])
+
+
+def refused_renames(renames: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Renames that changed nothing: the old key was unknown, or the new one taken, at their moment."""
+    applied = replayed.where(F.col("kind") == "applied").select("rename_id")
+    return renames.dropDuplicates(["rename_id"]).join(applied, "rename_id", "left_anti")
+
+
 def judge_deletes(model: Model, directory: DataFrame) -> DataFrame:
     """Delete requests judged alone against the model: absent, blocked or deleted."""
     req = directory.where(F.col("operation") == "DELETE").dropDuplicates(["change_id"]).select(

@@ -8,6 +8,8 @@ an unchanged one twice. The migration jobs commit to the same store.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import SparkSession
 
 from tendero.plans.migration import migrate
@@ -40,3 +42,19 @@ def migrated_store(spark: SparkSession, folder: str) -> ModelStore:
     """The store of ``folder``'s model, migrated if needed."""
     migrated_model(spark, folder)
     return model_store(spark, folder)
+
+
+def derived_store(
+    spark: SparkSession, folder: str, purpose: str, inputs: Sequence[str], build: Callable[[ModelStore, str], None]
+) -> ModelStore:
+    """A store of tables derived from ``inputs``, built once for each state of these files.
+
+    ``build`` writes the tables of the given version, which then is committed.
+    """
+    key = fs.fingerprint(spark, [table_path(folder, name) for name in inputs])
+    store = ModelStore(spark, f"{lasting_root(spark)}/{purpose}-{key}")
+    if store.current() is None:
+        version = store.next_version()
+        build(store, version)
+        store.commit(version)
+    return store

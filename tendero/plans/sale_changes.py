@@ -143,6 +143,28 @@ def audit_entries(folded: DataFrame) -> DataFrame:
     )
 
 
+def sales_of_images(df: DataFrame, image: str) -> DataFrame:
+    """The sales that JSON images hold; rows without an image give none."""
+    parsed = df.where(F.col(image).isNotNull()).select(F.from_json(image, _JSON_FIELDS).alias("_img"))
+    return parsed.select(*[F.col(f"_img.{c}").cast(_TYPES[c]).alias(c) for c in schema.SALE_COLUMNS])
+
+
+def restore(sales: DataFrame, log: DataFrame, moment: str) -> DataFrame:
+    """The sales as they stood at ``moment``, from the later sales and their audit entries.
+
+    Entries from that moment on are undone: a sale gets the image from before the
+    first of them, or disappears if there was none. One entry per sale is kept
+    in each task before the shuffle, however often a sale was changed.
+    """
+    undone = (
+        log.where(F.col("changed_at") >= F.lit(moment).cast("timestamp_ntz"))
+        .groupBy("sale_id")
+        .agg(F.min_by(F.struct("before_json"), "change_id")["before_json"].alias("before_json"))
+    )
+    unchanged = sales.select(*schema.SALE_COLUMNS).join(undone, "sale_id", "left_anti")
+    return unchanged.unionByName(sales_of_images(undone, "before_json"))
+
+
 def rejected_inserts(folded: DataFrame) -> DataFrame:
     return folded.where((F.col("operation") == "INSERT") & ~F.col("effective")).select(
         "change_id", "sale_id", "changed_by", "changed_at", F.lit("sale_exists").alias("reason")
@@ -156,13 +178,6 @@ def final_states(folded: DataFrame) -> DataFrame:
     return last.select("sale_id", "exists_after", *[F.col(f"after_{c}").alias(c) for c in VALUE_COLUMNS])
 
 
-def apply_changes(sales: DataFrame, folded: DataFrame) -> DataFrame:
-    """The sales table after the feed: untouched sales plus surviving changed ones."""
-    removed, added = sales_delta(folded)
-    untouched = sales.select(*schema.SALE_COLUMNS).join(removed, "sale_id", "left_anti")
-    return untouched.unionByName(added)
-
-
 def sales_delta(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ids of every sale the feed touched, their rows after the feed)."""
     states = final_states(folded)

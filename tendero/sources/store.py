@@ -162,19 +162,6 @@ class ModelStore:
         write_sales_update(self.spark, base, removed_ids, added, target)
         return read_sales(self.spark, target)
 
-    def write_sales_in_place(self, version: str, sales: DataFrame) -> DataFrame:
-        """Write stored sales changed row by row without moving any row's month.
-
-        The rows stay in the order and month they were read in, so no
-        shuffle is needed to keep the layout.
-        """
-        target = self.path(version, "sales")
-        if MONTH not in sales.columns:
-            write_sales(sales, target)
-        else:
-            sales.select(*SALES_LAYOUT.fieldNames()).write.mode("errorifexists").partitionBy(MONTH).parquet(target)
-        return read_sales(self.spark, target)
-
     def write_model(self, version: str, model: Model) -> Model:
         written = {name: self.write_table(version, name, df) for name, df in model.tables().items()}
         return Model(**written)

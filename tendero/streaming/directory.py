@@ -29,10 +29,10 @@ def run(spark: SparkSession, model: Model, source: str, state: str, files_per_ba
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state, "received", batch_id)
         received = read_batches(spark, state, "received", schema.DIRECTORY_CHANGES).drop("batch")
-        tables, rejected = directory.apply_feed(model, received)
-        for name, df in tables.items():
+        result = directory.apply_feed(model, received)
+        for name, df in result.tables.items():
             write_batch(df, state, name, batch_id)
-        write_batch(rejected, state, "rejected", batch_id)
+        write_batch(result.rejected, state, "rejected", batch_id)
         marker = batch_path(state, "done", batch_id)
         if not fs.exists(spark, marker):
             fs.write_text(spark, marker, "done")

@@ -1,7 +1,7 @@
-"""The lasting audit log: appended once, read back by sale and by period."""
+"""The lasting audit log: extended by every job that changes sales, read back by sale and by period."""
 
 from tendero import jobs
-from tendero.plans.audit_log import AuditLog
+from tendero.plans.sales_feed import shop_log
 from tendero.sources.tables import read_table
 
 
@@ -26,6 +26,18 @@ def test_trail_by_sale_and_period(spark, odd):
     inside = [row for row in log if start <= str(row[6]) < end]
     assert _rows(jobs.audit_trail_of_sales(spark, odd, sale_ids, None, None)) == [r for r in log if r[2] in sale_ids]
     assert _rows(jobs.audit_trail_of_sales(spark, odd, None, start, end)) == inside
-    read = AuditLog(spark, odd).read_months(start, end)
-    assert {str(row[6])[:7] for row in _rows(read)} == {"2023-10", "2023-11", "2023-12"}
+    read = shop_log(spark, odd).read("earlier", "feed", start=start, end=end)
+    assert {str(row["changed_at"])[:7] for row in read.collect()} == {"2023-10", "2023-11", "2023-12"}
     assert "PartitionFilters: [isnotnull(month" in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_made_by_hand_join_the_same_log(spark, odd):
+    before = {row["audit_id"]: row for row in shop_log(spark, odd).read().collect()}
+    updated, deleted = jobs.update_sale_bank(spark, odd).first(), jobs.delete_last_sale(spark, odd).first()
+    after = {row["audit_id"]: row for row in shop_log(spark, odd).read().collect()}
+    assert {i: after[i] for i in before} == before
+    new = [after[i] for i in sorted(after.keys() - before.keys())]
+    assert [i - max(before) for i in sorted(after.keys() - before.keys())] == [1, 2]
+    assert [(row["operation"], row["sale_id"], row["before_json"], row["after_json"]) for row in new] == [
+        (row["operation"], row["sale_id"], row["before_json"], row["after_json"]) for row in (updated, deleted)
+    ]

@@ -31,6 +31,8 @@ def replay_directory(folder):
         "SELECT DISTINCT change_id, entity, operation, entity_key, name, phone, city FROM directory_changes ORDER BY change_id"
     ).fetchall()
     named_cities = []
+    top_supplier = max([v[0] for v in suppliers.values()], default=0)
+    top_branch = max([b[0] for b in branches], default=0)
     for cid, entity, op, key, name, phone, city in feed:
         ok = False
         if entity == "customer":
@@ -44,8 +46,8 @@ def replay_directory(folder):
                 del customers[key]
         elif entity == "supplier":
             if op == "INSERT" and key not in suppliers:
-                top = max([v[0] for v in suppliers.values()], default=0)
-                suppliers[key] = [top + 1, city]
+                top_supplier += 1
+                suppliers[key] = [top_supplier, city]
                 ok = True
             elif op == "UPDATE" and key in suppliers:
                 suppliers[key][1] = city
@@ -55,8 +57,8 @@ def replay_directory(folder):
         elif entity == "branch":
             mine = [b for b in branches if b[1] == key]
             if op == "INSERT" and name is not None and not (city is not None and any(b[2] == city for b in mine)):
-                top = max([b[0] for b in branches], default=0)
-                branches.append([top + 1, key, city])
+                top_branch += 1
+                branches.append([top_branch, key, city])
                 ok = True
             elif op == "UPDATE" and name is not None and mine and (len(mine) == 1 or city is None):
                 for b in mine:
@@ -101,10 +103,13 @@ def test_cities(spark, replayed):
     assert got == cities
 
 
-def replay_renames(folder):
+def replay_renames(folder, customers=None):
+    """Original and final keys; ``customers`` are those before the renames, the migrated ones if not given."""
     con = duck(folder)
     tables = {"customer": "customers", "seller": "sellers", "product": "products"}
     alive = {e: {r[0] for r in _model(folder, t)} for e, t in tables.items()}
+    if customers is not None:
+        alive["customer"] = set(customers)
     origin = {e: {k: k for k in keys} for e, keys in alive.items()}
     changed = {e: set() for e in tables}
     renames = con.execute(

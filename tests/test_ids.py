@@ -1,69 +1,20 @@
-"""Generated ids: consecutive numbering and "highest existing id + 1"."""
+"""Generated ids: consecutive numbering above all ids given so far."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from tendero.operators.relational import number_in_order
-from tendero.plans.directory import assign_ids
-
-
-def simulate(base_ids, events):
-    alive = set(base_ids)
-    by_insert = {}
-    out = {}
-    for change_id, op, removed_base, removed_insert in events:
-        if op == "INSERT":
-            new_id = max(alive, default=0) + 1
-            alive.add(new_id)
-            by_insert[change_id] = new_id
-            out[change_id] = new_id
-        elif removed_base is not None:
-            alive.discard(removed_base)
-        else:
-            alive.discard(by_insert[removed_insert])
-    return out
-
-
-def random_feed(rng, base_ids, n):
-    """A made-up feed of accepted inserts and deletes of live rows."""
-    live_base = list(base_ids)
-    live_inserts = []
-    events = []
-    for change_id in range(1, n + 1):
-        if rng.random() < 0.55 or not (live_base or live_inserts):
-            events.append((change_id, "INSERT", None, None))
-            live_inserts.append(change_id)
-        elif live_inserts and (rng.random() < 0.7 or not live_base):
-            victim = rng.choice(live_inserts[-3:])
-            live_inserts.remove(victim)
-            events.append((change_id, "DELETE", None, victim))
-        else:
-            victim = rng.choice(live_base)
-            live_base.remove(victim)
-            events.append((change_id, "DELETE", victim, None))
-    return events
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_assign_ids_matches_simulation(spark, seed):
-    rng = random.Random(seed)
-    base = sorted(rng.sample(range(1, 60), 12))
-    events = random_feed(rng, base, 40)
-    existing = spark.createDataFrame([(b,) for b in base], "branch_id long")
-    feed = spark.createDataFrame(events, "change_id long, operation string, removed_base long, removed_insert long")
-    got = {r[0]: r[1] for r in assign_ids(existing, "branch_id", feed).collect()}
-    assert got == simulate(base, events)
+from tendero.plans.directory import new_ids
 
 
-def test_assign_ids_without_freed_top_is_rank_based(spark):
-    base = [1, 2, 3, 10]
-    events = [(5, "INSERT", None, None), (6, "DELETE", 2, None), (7, "INSERT", None, None), (8, "DELETE", None, 5)]
-    existing = spark.createDataFrame([(b,) for b in base], "branch_id long")
-    feed = spark.createDataFrame(events, "change_id long, operation string, removed_base long, removed_insert long")
-    assert {r[0]: r[1] for r in assign_ids(existing, "branch_id", feed).collect()} == {5: 11, 7: 12}
+def test_ids_of_deleted_rows_are_not_given_again(spark):
+    existing = spark.createDataFrame([(1,), (2,), (10,)], "branch_id long")
+    inserts = spark.createDataFrame([(7, "a"), (5, "b"), (30, "c")], "change_id long, name string")
+    ids = lambda given: dict(map(tuple, new_ids(existing, "branch_id", inserts, given).collect()))
+    assert ids(0) == {5: 11, 7: 12, 30: 13}
+    assert ids(14) == {5: 15, 7: 16, 30: 17}  # 11 to 14 were given and deleted
+    assert {row[1] for row in new_ids(existing.limit(0), "branch_id", inserts).collect()} == {1, 2, 3}
 
 
 def test_number_in_order_is_consecutive(spark):

@@ -28,9 +28,11 @@ def _text(col, v):
     return v
 
 
-def brute_force(folder: str):
+def brute_force(folder: str, start: list[tuple] | None = None):
+    """The sales and audit entries after the feed; ``start`` holds the sales before it, the migrated ones if not given."""
     con = duck(folder)
-    sales = {r[0]: {c: _text(c, v) for c, v in zip(SALE_COLUMNS, r)} for r in accepted_rows(folder).sales()}
+    start = accepted_rows(folder).sales() if start is None else start
+    sales = {r[0]: {c: _text(c, v) for c, v in zip(SALE_COLUMNS, r)} for r in start}
     feed = con.execute(
         "SELECT DISTINCT change_id, changed_at, operation, sale_id, after_json, changed_by FROM sale_changes "
         "ORDER BY change_id"
