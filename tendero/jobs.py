@@ -18,7 +18,20 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.operators.relational import checkpoint_once
-from tendero.plans import audit_log, directory, feeds, integrity, keys, legacy, normalize, reports, sale_changes, terminal
+from tendero.plans import (
+    audit_log,
+    corrections,
+    directory,
+    feeds,
+    integrity,
+    keys,
+    legacy,
+    normalize,
+    reports,
+    sale_changes,
+    terminal,
+    versions,
+)
 from tendero.plans.migration import migrate
 from tendero.plans.model_cache import MODEL_INPUTS, derived_store, migrated_model, migrated_store, model_store
 from tendero.plans.sales_feed import changed_sales, shop_log
@@ -31,6 +44,12 @@ DEMO_USER = "auditor_demo"
 DEMO_TIME = "2024-04-01 00:00:00"
 DEMO_BANK = "Banco Prueba"
 INCREMENT_CUTOFF = "2023-01-01 00:00:00"
+CITY_RENAMES = (
+    ("Aguamansa", "Aguamansa del Río"),
+    ("Río Manso", "Aguamansa"),
+    ("Aguamansa del Río", "Villa Aguamansa"),
+    ("Huertas", "Cañaveral"),
+)
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,6 +534,54 @@ def sale_change_rejections(spark: SparkSession, folder: str) -> DataFrame:
     return changed_sales(spark, folder).read_table("rejected_inserts")
 
 
+# ---------------------------------------------------------------- versions and corrections
+
+
+def _version_history(spark: SparkSession, folder: str) -> DataFrame:
+    def build(store: ModelStore, version: str) -> None:
+        store.write_table(version, "versions", versions.version_history(migrated_store(spark, folder).read_table("legacy")))
+
+    return derived_store(spark, folder, "versions", MODEL_INPUTS, build).read_table("versions")
+
+
+def migrate_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer, seller and product, kept beside the model."""
+    return _version_history(spark, folder)
+
+
+def attribute_terminal_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """New terminal sales with the names, branch and supplier that held when they were made."""
+    return versions.attributed_sales(merge_short_sales(spark, folder), _version_history(spark, folder))
+
+
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge customers whose document was typed in several ways; write them, their sales and all spellings."""
+    migrated = migrated_store(spark, folder)
+    store = _run_store(spark, "customers")
+    version = store.next_version()
+    spellings = store.write_table(version, "spellings", corrections.customer_spellings(migrated.read_table("legacy")))
+    merged = store.write_table(version, "merged_customers", corrections.merged_customers(spellings))
+    store.write_table(version, "customers", merged.select(*schema.CUSTOMERS.fieldNames()))
+    moved = checkpoint_once(corrections.sales_to_move(migrated.read_table("sales"), spellings))
+    store.write_sales_update(version, _sales_path(spark, folder), moved, moved)
+    store.commit(version)
+    return merged
+
+
+def rename_cities(spark: SparkSession, folder: str, renames: Sequence[tuple[str, str]] = CITY_RENAMES) -> DataFrame:
+    """Rename cities with all customers, suppliers and branches in them; refused renames are kept with their reason."""
+    model = migrated_model(spark, folder)
+    names, refused = corrections.judge_city_renames(model.cities, renames)
+    store = _run_store(spark, "cities")
+    version = store.next_version()
+    tables = {name: store.write_table(version, name, df) for name, df in corrections.rename_cities(model, names).items()}
+    store.write_table(version, "refused_renames", spark.createDataFrame(refused, "old_name string, new_name string, reason string"))
+    store.commit(version)
+    keys_of = {"customers": "customer_id", "suppliers": "supplier_name", "branches": "branch_name"}
+    parts = [tables[t].select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"), "city") for t, key in keys_of.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # ---------------------------------------------------------------- all feeds
 
 
