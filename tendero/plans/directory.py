@@ -368,17 +368,23 @@ class FeedResult:
     inserts: dict[str, DataFrame]
 
 
-def apply_feed(model: Model, feed: DataFrame, given: dict[str, int] | None = None) -> FeedResult:
-    """Apply the whole directory feed to the model's dimensions.
+def fold_feed(model: Model, feed: DataFrame) -> dict[str, DataFrame]:
+    """The folded changes of each entity.
 
-    ``given`` holds the highest supplier and branch ids given before. Each fold
-    is read by several outputs: the customer and supplier folds end on
+    Each fold is read by several outputs: the customer and supplier folds end on
     checkpointed scans, and the branch fold (pandas) is checkpointed so it runs once.
     """
+    return {
+        "customers": fold_customers(model, feed),
+        "suppliers": fold_suppliers(model, feed),
+        "branches": checkpoint_once(fold_branches(model, feed)),
+    }
+
+
+def result_of(model: Model, folds: dict[str, DataFrame], given: dict[str, int] | None = None) -> FeedResult:
+    """The model's dimensions after the folded changes; ``given`` holds the highest supplier and branch ids given before."""
     given = given or {}
-    customers = fold_customers(model, feed)
-    suppliers = fold_suppliers(model, feed)
-    branches = checkpoint_once(fold_branches(model, feed))
+    customers, suppliers, branches = folds["customers"], folds["suppliers"], folds["branches"]
     tables = {
         "cities": register_cities(model.cities, accepted_cities(customers, suppliers, branches)),
         "customers": customers_after(model, customers),
@@ -389,6 +395,11 @@ def apply_feed(model: Model, feed: DataFrame, given: dict[str, int] | None = Non
     return FeedResult(tables, rejected_changes(customers, suppliers, branches), inserts)
 
 
+def apply_feed(model: Model, feed: DataFrame, given: dict[str, int] | None = None) -> FeedResult:
+    """Apply the whole directory feed to the model's dimensions."""
+    return result_of(model, fold_feed(model, feed), given)
+
+
 def branch_move_impact(model: Model, branches: DataFrame) -> DataFrame:
     """Sellers (and their sales) whose branch city the directory feed changes.
 

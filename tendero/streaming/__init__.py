@@ -8,7 +8,8 @@ the checkpoint lets a stopped stream resume where it left off.
 
 Changes can arrive late and out of order, and a late change can alter the
 effect of later ones. So a batch never applies its rows on top of the
-previous state; it re-derives the affected keys from everything received
-so far, and readers take, per key, the rows of the latest batch that
-touched it. No watermark is used: no change is ever dropped for lateness.
+previous result; Spark's state store keeps the history of every key, each batch
+derives its own keys anew from their whole history, and readers take, per key,
+the rows of the latest batch that touched it. No watermark is used: no change
+is ever dropped for lateness.
 """

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+from tendero.functions.columns import JSON_OPTIONS
+from tendero.session import ship_package
 
 BATCH = "batch"
 
@@ -37,28 +42,44 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
 
 
-def run_file_stream(
+def _history(state_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a key's new rows to those kept for it, and pass on all of them once."""
+    kept = state.get[0].split("\n") if state.exists else []
+    arrived = [row for frame in frames for row in frame["row"]]
+    rows = list(dict.fromkeys(kept + arrived))
+    state.update(("\n".join(rows),))
+    yield pd.DataFrame({"row": rows, "is_new": [i >= len(kept) for i in range(len(rows))]})
+
+
+def run_keyed_stream(
     spark: SparkSession,
     source: str,
     shape: T.StructType,
+    keys: Sequence[str],
     checkpoint: str,
     handle: Callable[[DataFrame, int], None],
     files_per_batch: int = 1,
+    every: str | None = None,
 ) -> None:
-    """Process every file now in ``source`` in micro-batches, then stop.
+    """Handle the files in ``source`` in micro-batches, each with the history of the keys it names.
 
-    Uses the available-now trigger, so a restart with the same checkpoint
-    resumes after the last committed batch.
+    Spark's state store keeps the rows of every key. ``handle`` gets all rows
+    that have arrived so far for the batch's keys, exact copies once, with
+    ``is_new`` for those that came with this batch. What a batch costs thus
+    depends on its own keys, not on all that came before.
+
+    Without ``every`` the stream stops when all files are handled; with it, for
+    example "1 minute", it goes on looking for new ones. A restart with the same
+    checkpoint resumes after the last committed batch.
     """
-    stream = (
-        spark.readStream.schema(shape)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    ship_package(spark)
+    arrivals = spark.readStream.schema(shape).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    history = (
+        arrivals.select(*keys, F.to_json(F.struct(*shape.fieldNames()), JSON_OPTIONS).alias("row"))
+        .groupBy(*keys)
+        .applyInPandasWithState(_history, "row string, is_new boolean", "rows string", "append", "NoTimeout")
     )
-    query.awaitTermination()
+    parsed = history.select(F.from_json("row", shape, JSON_OPTIONS).alias("row"), "is_new").select("row.*", "is_new")
+    writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()

@@ -1,10 +1,9 @@
 """Customers, suppliers, branches and cities kept current from the directory feed.
 
-The directory feed is dimension churn, small next to the sales. Each batch
-adds its changes to the received log and re-applies everything received so
-far to the model's dimensions, writing the four tables under its batch id;
-readers take the latest batch. A change delivered twice is applied once,
-and a late change lands in its place in ``change_id`` order.
+Each batch folds the whole history of the customers, suppliers and branch names
+that it names, and writes these folds. Readers take, per key, the latest batch,
+and derive the tables from all of them: generated ids count every accepted insert
+in ``change_id`` order, so a late one lands in its place.
 """
 
 from __future__ import annotations
@@ -15,34 +14,33 @@ from tendero import schema
 from tendero.plans import directory
 from tendero.plans.normalize import Model
 from tendero.sources import fs
-from tendero.streaming.batches import batch_path, read_batches, run_file_stream, write_batch
-
-TABLES = {
-    "cities": schema.CITIES,
-    "customers": schema.CUSTOMERS,
-    "suppliers": schema.SUPPLIERS,
-    "branches": schema.BRANCHES,
-}
-
-
-def run(spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state, "received", batch_id)
-        received = read_batches(spark, state, "received", schema.DIRECTORY_CHANGES).drop("batch")
-        result = directory.apply_feed(model, received)
-        for name, df in result.tables.items():
-            write_batch(df, state, name, batch_id)
-        write_batch(result.rejected, state, "rejected", batch_id)
-        marker = batch_path(state, "done", batch_id)
-        if not fs.exists(spark, marker):
-            fs.write_text(spark, marker, "done")
-
-    run_file_stream(spark, source, schema.DIRECTORY_CHANGES, f"{state}/checkpoint", handle, files_per_batch)
-
-
-def latest_table(spark: SparkSession, state: str, table: str) -> DataFrame:
-    """A dimension as of the latest completed batch."""
-    done = [int(n.split("=")[1]) for n in fs.list_names(spark, f"{state}/done") if n.startswith("batch=")]
-    if not done:
+from tendero.streaming.batches import latest_per_key, run_keyed_stream, write_batch
+
+FOLDS = ("customers", "suppliers", "branches")
+
+
+def run(
+    spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1, every: str | None = None
+) -> None:
+    def handle(history: DataFrame, batch_id: int) -> None:
+        for name, folded in directory.fold_feed(model, history.drop("is_new")).items():
+            write_batch(folded, state, name, batch_id)
+
+    run_keyed_stream(
+        spark,
+        source,
+        schema.DIRECTORY_CHANGES,
+        ["entity", "entity_key"],
+        f"{state}/checkpoint",
+        handle,
+        files_per_batch,
+        every,
+    )
+
+
+def current(spark: SparkSession, model: Model, state: str) -> directory.FeedResult:
+    """The dimensions and rejected changes as of the latest batch."""
+    if not fs.exists(spark, f"{state}/{FOLDS[0]}"):
         raise FileNotFoundError(f"no completed batch under {state}")
-    return spark.read.schema(TABLES[table]).parquet(batch_path(state, table, max(done)))
+    folds = {name: latest_per_key(spark.read.parquet(f"{state}/{name}"), ["entity_key"]) for name in FOLDS}
+    return directory.result_of(model, folds)

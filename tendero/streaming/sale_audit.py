@@ -1,9 +1,8 @@
 """The sales table and its audit log kept current from the sales change feed.
 
-Each batch adds its changes to the received log, then re-folds the full
-received history of just the sales it touched (a semi join on their ids)
-against the model's rows of those sales. The batch writes those sales'
-audit entries and final states; readers keep, per sale, the latest batch.
+Each batch folds the whole history of the sales it names onto the model's
+rows of those sales. It writes those sales' audit entries and final states;
+readers keep, per sale, the latest batch.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from tendero import schema
 from tendero.operators.relational import checkpoint_once
 from tendero.plans import sale_changes
-from tendero.streaming.batches import latest_per_key, read_batches, run_file_stream, write_batch
+from tendero.streaming.batches import latest_per_key, read_batches, run_keyed_stream, write_batch
 
 AUDIT_SHAPE = T.StructType(
     [T.StructField("change_id", T.LongType())]
@@ -27,20 +26,20 @@ STATE_SHAPE = T.StructType(
 )
 
 
-def run(spark: SparkSession, sales: DataFrame, source: str, state: str, files_per_batch: int = 1) -> None:
+def run(
+    spark: SparkSession, sales: DataFrame, source: str, state: str, files_per_batch: int = 1, every: str | None = None
+) -> None:
     """Run (or resume) the stream over the change files in ``source``."""
     base = sales.select(*schema.SALE_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state, "received", batch_id)
-        received = read_batches(spark, state, "received", schema.SALE_CHANGES).drop("batch")
-        touched = batch.select("sale_id").distinct()
-        history = received.join(touched, "sale_id", "left_semi")
-        folded = checkpoint_once(sale_changes.fold_changes(base, history))
+    def handle(history: DataFrame, batch_id: int) -> None:
+        folded = checkpoint_once(sale_changes.fold_changes(base, history.drop("is_new")))
         write_batch(sale_changes.audit_entries(folded), state, "audit", batch_id)
         write_batch(sale_changes.final_states(folded), state, "states", batch_id)
 
-    run_file_stream(spark, source, schema.SALE_CHANGES, f"{state}/checkpoint", handle, files_per_batch)
+    run_keyed_stream(
+        spark, source, schema.SALE_CHANGES, ["sale_id"], f"{state}/checkpoint", handle, files_per_batch, every
+    )
 
 
 def audit_log(spark: SparkSession, state: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 A row is judged against everything received for its sale id, so a
 conflicting row that arrives later still rejects the earlier one. Each
-batch re-judges only the sale ids it touched, over all rows received for
+batch judges only the sale ids it names, over all rows received for
 them, and writes each such id's verdict under its batch id; readers keep
 the latest verdict per id.
 
 Two views are maintained incrementally from the verdicts: revenue per
 branch city (on top of the model's sales) and sales per branch and hour.
-Each batch writes deltas: the touched ids' newly inserted rows count +1,
-their previously inserted rows -1, so a later conflict retracts an earlier
-insert. A view is its base plus the sum of all deltas; a replayed batch
+Each batch writes deltas: the rows inserted for its ids count +1, those that
+were inserted without the batch's own rows -1, so a later conflict retracts an
+earlier insert. A view is its base plus the sum of all deltas; a replayed batch
 rewrites the same deltas.
 """
 
@@ -30,7 +30,7 @@ from tendero.plans.normalize import Model
 from tendero.plans.reports import seller_branches
 from tendero.sources import fs
 from tendero.sources.store import model_sales
-from tendero.streaming.batches import latest_per_key, read_batches, run_file_stream, write_batch
+from tendero.streaming.batches import latest_per_key, read_batches, run_keyed_stream, write_batch
 
 # Names the folder with the revenue of the model's sales. Written after that
 # folder, so a run stopped in between leaves nothing that a restart would trust.
@@ -45,7 +45,9 @@ VERDICT_SHAPE = T.StructType(
 )
 
 
-def run(spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1) -> None:
+def run(
+    spark: SparkSession, model: Model, source: str, state: str, files_per_batch: int = 1, every: str | None = None
+) -> None:
     sales = model_sales(model)
     sellers = seller_branches(model).select("seller_id", "branch_name", "city")
     if not fs.exists(spark, f"{state}/{BASE_MARKER}"):
@@ -53,31 +55,31 @@ def run(spark: SparkSession, model: Model, source: str, state: str, files_per_ba
         _city_parts(sales.withColumn("sign", F.lit(1)), sellers).write.parquet(f"{state}/{base}")
         fs.write_text(spark, f"{state}/{BASE_MARKER}", base)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state, "received", batch_id)
-        received = read_batches(spark, state, "received", schema.SALES_SHORT).drop("batch")
-        touched = batch.select("sale_id").distinct()
-        judged = terminal.judge_short(received.join(touched, "sale_id", "left_semi"), model)
-        known = sales.select("sale_id").join(touched, "sale_id", "left_semi").withColumn("_known", F.lit(True))
+    def judge(rows: DataFrame) -> DataFrame:
+        known = sales.select("sale_id").join(rows.select("sale_id").distinct(), "sale_id", "left_semi")
         status = (
             F.when(F.size("rules") > 0, F.lit("rejected"))
             .when(F.col("_known"), F.lit("exists"))
             .otherwise(F.lit("inserted"))
         )
-        verdicts = judged.join(known, "sale_id", "left").withColumn("status", status).drop("_known")
-        verdicts = checkpoint_once(verdicts)
-        earlier = read_batches(spark, state, "verdicts", VERDICT_SHAPE).where(F.col("batch") < batch_id)
-        before = latest_per_key(earlier.join(touched, "sale_id", "left_semi"), ["sale_id"])
-        moves = (
-            terminal.as_sales(verdicts.where(F.col("status") == "inserted")).withColumn("sign", F.lit(1))
-        ).unionByName(
-            terminal.as_sales(before.where(F.col("status") == "inserted")).withColumn("sign", F.lit(-1))
-        )
-        write_batch(verdicts, state, "verdicts", batch_id)
+        judged = terminal.judge_short(rows, model).join(known.withColumn("_known", F.lit(True)), "sale_id", "left")
+        return checkpoint_once(judged.withColumn("status", status).drop("_known"))
+
+    def handle(history: DataFrame, batch_id: int) -> None:
+        history = checkpoint_once(history)
+        now, before = judge(history.drop("is_new")), judge(history.where("not is_new").drop("is_new"))
+        signed = [
+            terminal.as_sales(verdicts.where(F.col("status") == "inserted")).withColumn("sign", F.lit(sign))
+            for verdicts, sign in ((now, 1), (before, -1))
+        ]
+        moves = signed[0].unionByName(signed[1])
+        write_batch(now, state, "verdicts", batch_id)
         write_batch(_city_parts(moves, sellers), state, "city_deltas", batch_id)
         write_batch(_hour_parts(moves, sellers), state, "hour_deltas", batch_id)
 
-    run_file_stream(spark, source, schema.SALES_SHORT, f"{state}/checkpoint", handle, files_per_batch)
+    run_keyed_stream(
+        spark, source, schema.SALES_SHORT, ["sale_id"], f"{state}/checkpoint", handle, files_per_batch, every
+    )
 
 
 def verdicts(spark: SparkSession, state: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming ingest of terminal sales on made-up rows: late conflicts retract."""
+"""Streams against the batch jobs, and late conflicts among made-up terminal sales."""
 
 from __future__ import annotations
 
@@ -6,15 +6,58 @@ import uuid
 from datetime import datetime
 from decimal import Decimal
 
-from tendero import schema
+import pytest
+from pyspark.sql import functions as F
+
+from tendero import jobs, schema
 from tendero.plans import legacy
+from tendero.plans.model_cache import migrated_model
 from tendero.plans.normalize import build_model
-from tendero.session import work_root
-from tendero.streaming import short_sales
+from tendero.session import fresh_folder, work_root
+from tendero.sources.tables import read_table
+from tendero.streaming import directory, sale_audit, short_sales
+from tendero.streaming.__main__ import main
 
 from .test_edge_rows import _wide_rows
 
 
+def _arrivals(spark, feed):
+    """Files in order of arrival, in two deliveries; the second repeats rows of the first."""
+    source = fresh_folder(spark, "arrivals")
+    bounds = [None, *feed.selectExpr("percentile(unix_micros(received_at), array(0.25, 0.5, 0.75))").first()[0], None]
+    for delivery in (range(0, 2), range(1, 4)):
+        for i in delivery:
+            at = F.unix_micros("received_at")
+            late = feed.where((at >= bounds[i] if bounds[i] else F.lit(True)) & (at < bounds[i + 1] if bounds[i + 1] else F.lit(True)))
+            late.coalesce(1).write.mode("append").parquet(source)
+        yield source
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_sales_stream_equals_the_batch_job(spark, odd):
+    sales, state = migrated_model(spark, odd).sales, fresh_folder(spark, "stream-test")
+    for source in _arrivals(spark, read_table(spark, odd, "sale_changes")):
+        sale_audit.run(spark, sales, source, state)
+    assert _rows(sale_audit.audit_log(spark, state)) == _rows(jobs.audit_changes(spark, odd))
+    assert _rows(sale_audit.current_sales(spark, sales, state)) == _rows(jobs.apply_sale_changes(spark, odd))
+
+
+def test_directory_stream_equals_the_batch_jobs(spark, odd):
+    model, state = migrated_model(spark, odd), fresh_folder(spark, "stream-test")
+    with pytest.raises(FileNotFoundError):
+        directory.current(spark, model, state)
+    for source in _arrivals(spark, read_table(spark, odd, "directory_changes")):
+        main(["directory", odd, source, state])
+    tables = directory.current(spark, model, state).tables
+    assert _rows(tables["customers"]) == _rows(jobs.apply_customer_changes(spark, odd))
+    assert _rows(tables["suppliers"]) == _rows(jobs.apply_supplier_changes(spark, odd))
+    assert _rows(tables["branches"]) == _rows(jobs.apply_branch_changes(spark, odd))
+    assert _rows(tables["cities"]) == _rows(jobs.register_directory_cities(spark, odd))
+
+
 def test_late_conflict_retracts_insert_and_restart_adds_nothing(spark):
     wide = spark.createDataFrame(_wide_rows(), schema.SALES_WIDE)
     model = build_model(legacy.accepted(legacy.judge_history(wide)), spark.createDataFrame([], schema.CITY_REGISTRY))
