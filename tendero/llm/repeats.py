@@ -6,7 +6,8 @@ segments such that equal windows end up in segments with equal anchors. Only
 segments whose anchor occurs again are looked at further:
 
 - Segments that occur again as a whole are repeated from end to end; this costs
-  one count, taken before the shuffle, however many copies there are.
+  one count, taken before the shuffle, however many copies there are. A text sends
+  equal segments of its own once, so a long run of one byte is a single row.
 - Different segments with one anchor may share some windows. One copy of each
   is put into a run-compressed index, with all others of its anchor and those of
   more anchors up to a bounded size, and the index tells which windows repeat.
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm.anchors import WINDOW, segments, string_hashes
+from tendero.llm.blocks import hot_keys, join_spread
 from tendero.llm.frames import read, stored
 from tendero.llm.repeat_index import MOST_BYTES, repeated_starts
 from tendero.session import ship_package
@@ -36,7 +38,10 @@ from tendero.session import ship_package
 MOST_TOGETHER = 2000
 SHARD_BYTES = 1_500_000
 
-SEGMENTS = "anchor array<long>, content array<long>, first array<int>, last array<int>"
+SEGMENTS = (
+    "anchor array<long>, content array<long>, first array<int>, last array<int>, times array<int>, "
+    "own_from array<int>, own_to array<int>"
+)
 
 
 def text_key(text: Column) -> Column:
@@ -45,25 +50,29 @@ def text_key(text: Column) -> Column:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of each text, with a hash of each segment's bytes."""
+    """The different segments of each text, with a hash of their bytes and how often they occur in it.
+
+    ``own_from`` and ``own_to`` tell the windows that lie in segments the text itself repeats.
+    """
     for whole in batches:
         for start in range(0, len(whole), 256):
             batch = whole.slice(start, 256)
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[] for _ in range(7)]
             for text in batch.column("text").to_pylist():
                 data = (text or "").encode()
                 anchor, first, last = segments(np.frombuffer(data, dtype=np.uint8))
-                content = [
-                    int.from_bytes(hashlib.blake2b(data[a : b + WINDOW], digest_size=8).digest(), "little", signed=True)
-                    for a, b in zip(first.tolist(), last.tolist())
-                ]
-                sha = hashlib.sha256(data).hexdigest()
-                for column, value in zip(columns, (len(data), sha, anchor.view(np.int64), content, first, last)):
+                hashes = [hashlib.blake2b(data[a : b + WINDOW], digest_size=8).digest() for a, b in zip(first.tolist(), last.tolist())]
+                content, at, of, times = np.unique(
+                    np.frombuffer(b"".join(hashes), dtype=np.int64), return_index=True, return_inverse=True, return_counts=True
+                )
+                begin, end = _runs(times[of] > 1)
+                values = anchor.view(np.int64)[at], content, first[at], last[at], times, first[begin], last[end]
+                for column, value in zip(columns, values):
                     column.append(value)
-            kinds = [pa.int64(), pa.string(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2]
-            names = ["n_bytes", "sha256", "anchor", "content", "first", "last"]
+            kinds = [*[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 5]
+            names = ["anchor", "content", "first", "last", "times", "own_from", "own_to"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, kind) for c, kind in zip(columns, kinds))], ["doc_id", *names]
+                [batch.column("key"), *(pa.array(c, kind) for c, kind in zip(columns, kinds))], ["key", *names]
             )
 
 
@@ -140,21 +149,20 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.slice(start, 256)
             rows = []
             for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                covers = np.zeros(len(data) + 1, dtype=np.int64)
-                np.add.at(covers, [r["from"] for r in ranges], 1)
-                np.add.at(covers, [r["to"] + WINDOW for r in ranges], -1)
-                removed = np.cumsum(covers[:-1]) > 0
-                rows.append((int(removed.sum()), len(_runs(removed)[0]), data[~removed].tobytes()))
-            n_removed, n_spans, left = zip(*rows)
+                left = whole_text = (text or "").encode()
+                n_spans = 0
+                if ranges:
+                    data = np.frombuffer(whole_text, dtype=np.uint8)
+                    covers = np.zeros(len(data) + 1, dtype=np.int64)
+                    np.add.at(covers, [r["from"] for r in ranges], 1)
+                    np.add.at(covers, [r["to"] + WINDOW for r in ranges], -1)
+                    removed = np.cumsum(covers[:-1]) > 0
+                    left, n_spans = data[~removed].tobytes(), len(_runs(removed)[0])
+                digest = hashlib.sha256(left).hexdigest()
+                rows.append((len(whole_text), len(whole_text) - len(left), n_spans, digest, left.decode(errors="ignore")))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()] * 2)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key"),
-                    pa.array(n_removed, pa.int64()),
-                    pa.array(n_spans, pa.int64()),
-                    pa.array(left, pa.binary()),
-                ],
-                ["key", "n_removed", "n_spans", "left"],
+                [batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
             )
 
 
@@ -179,36 +187,26 @@ def repeated_windows(pieces: DataFrame, shards: int) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``left`` and ``sha256`` of every document.
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and the remaining ``text`` of every document.
 
-    ``left`` holds the remaining bytes; it is NULL where nothing is removed, and
-    ``sha256`` is the digest of the whole text.
+    ``kept_sha256`` is the digest of all remaining bytes; ``text`` lacks characters of which only a part remains.
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    cut = stored(
-        docs.select("doc_id", "text").mapInArrow(_cut, f"doc_id {kind}, n_bytes long, sha256 string, {SEGMENTS}"),
-        "segments",
-    ).withColumn("key", F.substring(F.unhex("sha256"), 1, 16))
-
-    parts = F.inline(F.arrays_zip("anchor", "content", "first", "last"))
-    all_parts = cut.select("key", parts)
-    again = (
+    keyed = docs.select("doc_id", "text", text_key(F.col("text")).alias("key"))
+    cut = stored(keyed.select("key", "text").mapInArrow(_cut, f"key binary, {SEGMENTS}"), "segments")
+    all_parts = cut.select("key", F.inline(F.arrays_zip("anchor", "content", "first", "last", "times")))
+    again = stored(
         all_parts.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("differs"))
-        .where("n > 1")
-        .select("anchor", "differs")
-    )
-    live = stored(all_parts.join(again, "anchor"), "live-segments")
-    texts = stored(
-        docs.select(text_key(F.col("text")).alias("key"), "text")
-        .join(live.select("key").distinct(), "key", "left_semi")
-        .dropDuplicates(["key"]),
-        "live-texts",
+        .agg(F.sum("times").alias("all"), (F.min("content") != F.max("content")).alias("differs"))
+        .where(F.col("all") > 1),
+        "anchors",
     )
+    hot = hot_keys(again, "anchor", "all")
+    live = stored(join_spread(all_parts, again.drop("all"), "anchor", hot, F.xxhash64("key", "content")), "live-segments")
     contents = stored(
         live.groupBy("anchor", "content").agg(
-            F.count(F.lit(1)).alias("n"),
+            F.sum("times").alias("n"),
             F.max("differs").alias("differs"),
             F.min(F.struct("key", "first", "last")).alias("at"),
         ),
@@ -222,7 +220,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     together = compared.groupBy("anchor").agg(F.count(F.lit(1)).alias("together"))
     pieces = (
-        texts.join(wanted, "key")
+        keyed.select("key", "text")
+        .join(wanted.select("key"), "key", "left_semi")
+        .dropDuplicates(["key"])
+        .join(wanted, "key")
         .select("text", "parts")
         .mapInArrow(_slices, "anchor long, content long, piece binary")
         .join(together, "anchor")
@@ -230,30 +231,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     whole = contents.where("n > 1").select(
         "anchor", "content", F.lit(0).cast("long").alias("from"), (F.col("at.last") - F.col("at.first")).cast("long").alias("to")
     )
-    found = stored(repeated_windows(pieces, shards).unionByName(whole), "repeated-windows")
+    found = repeated_windows(pieces, shards).unionByName(whole)
+    found = stored(found.groupBy("content").agg(F.collect_list(F.struct("from", "to")).alias("found")), "repeated-windows")
 
-    at = [(F.col("first") + F.col(side)).alias(side) for side in ("from", "to")]
+    hot = hot_keys(contents, "content", "n")
+    placed = join_spread(live.select("key", "content", "first"), found, "content", hot, F.xxhash64("key"))
+    at = F.transform("found", lambda run: F.struct((F.col("first") + run["from"]).alias("from"), (F.col("first") + run["to"]).alias("to")))
+    own = cut.select("key", F.inline(F.arrays_zip(F.col("own_from").alias("from"), F.col("own_to").alias("to"))))
     ranges = (
-        live.select("key", "anchor", "content", "first")
+        placed.select("key", F.inline(at))
+        .unionByName(own)
         .distinct()
-        .join(found, ["anchor", "content"])
         .groupBy("key")
-        .agg(F.collect_list(F.struct(*at)).alias("ranges"))
+        .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     )
-    removed = texts.join(ranges, "key").mapInArrow(_remove, "key binary, n_removed long, n_spans long, left binary")
-    none = F.lit(0).cast("long")
-    return cut.select("doc_id", "key", "n_bytes", "sha256").join(removed, "key", "left").select(
-        "doc_id",
-        "n_bytes",
-        F.coalesce("n_removed", none).alias("n_removed"),
-        F.coalesce("n_spans", none).alias("n_spans"),
-        "left",
-        "sha256",
+    hot = hot_keys(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key", "n")
+    return join_spread(keyed, ranges, "key", hot, F.xxhash64("doc_id"), "left").select("doc_id", "text", "ranges").mapInArrow(
+        _remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
     )
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is repeated elsewhere, and a digest of what is left."""
-    left = without_repeats(read(spark, folder, "documents"))
-    digest = F.coalesce(F.sha2("left", 256), "sha256")
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"))
+    """How much of each document is repeated elsewhere, and what is left."""
+    return without_repeats(read(spark, folder, "documents"))

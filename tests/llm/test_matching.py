@@ -95,6 +95,21 @@ def test_repeated_starts_equal_counting():
         assert repeat_index.repeated_starts(texts, least).tolist() == wanted
 
 
+def test_removal_in_long_and_monotonous_texts(spark):
+    draw = random.Random(4)
+    long = "".join(draw.choices("abcdefgh", k=600_000))
+    texts = [long, "x" * 100_000, "xy" * 30_000 + long[524_000:524_900], "-" + long[524_100:524_600] + "-", "y" * 399]
+    rows = repeats.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    left = {row["doc_id"]: (row["n_removed"], row["n_spans"], row["text"]) for row in rows.collect()}
+    assert left == {
+        0: (900, 1, long[:524_000] + long[524_900:]),
+        1: (100_000, 1, ""),
+        2: (60_900, 1, ""),
+        3: (500, 1, "--"),
+        4: (0, 0, "y" * 399),
+    }
+
+
 @pytest.mark.parametrize("together", [1, 2000])
 def test_removal_equals_comparing_all_windows(spark, tmp_path, monkeypatch, together):
     monkeypatch.setattr(repeats, "MOST_TOGETHER", together)
