@@ -20,6 +20,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def place_in_draw(*key: str) -> Column:
+    """A number from 0 to 1 drawn from the key: rows below a share are a fair sample, found without sorting."""
+    return F.pmod(F.xxhash64(*key, F.lit(23)), F.lit(1 << 40)) / F.lit(1 << 40)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` computed once, written as a table in the shared work folder and read back.
 

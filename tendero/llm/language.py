@@ -7,8 +7,9 @@ probability of each language. A text's score is the mean over its windows,
 weighted by the bytes they hold.
 
 The network is trained in numpy on labelled texts outside the held-out fold. A
-bounded sample is enough: ``FIT_DOCS`` documents with the smallest hashed ids,
-and of each at most ``FIT_CHARS`` characters. Whole texts are predicted.
+bounded sample is enough: about ``FIT_DOCS`` documents, as many of each language if
+there are, and from anywhere in each of them up to ``FIT_WINDOWS`` windows. Of more than
+``MOST_LANGUAGES`` languages the most frequent are learned. Whole texts are predicted.
 
 Defined results: a NULL text and a text without letters are ``und`` with score
 0, as is every text if no language is known.
@@ -16,7 +17,6 @@ Defined results: a NULL text and a text without letters are ``und`` with score
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.frames import read
+from tendero.llm.frames import place_in_draw, read
 from tendero.llm.line_quality import held_out
 from tendero.session import ship_package
 
 FIT_DOCS = 2000
-FIT_CHARS = 2000
+FIT_WINDOWS = 16
+MOST_LANGUAGES = 500
 FIT_STEPS = 400
 FIT_BATCH = 128
 
@@ -42,7 +43,10 @@ WIDEST = max(FILTERS)
 TOGETHER = 128
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def windows(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,11 +105,10 @@ class ByteNetwork:
         to_filters = np.einsum("nf,nfd->df", back, seen) * self.reach
         return [to_values, to_filters, back.sum(axis=0), pooled.T @ error, error.sum(axis=0)]
 
-    def fit(self, texts: Sequence[str], labels: Sequence[str]) -> ByteNetwork:
-        """Train with Adam on windows drawn from all texts."""
-        rows, _, counts = windows(texts)
+    def fit(self, rows: np.ndarray, labels: Sequence[str]) -> ByteNetwork:
+        """Train with Adam on labelled windows."""
         number = {language: i for i, language in enumerate(self.languages)}
-        known = np.repeat([number[label] for label in labels], counts)
+        known = np.array([number[label] for label in labels])
         draw = np.random.default_rng(12)
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
@@ -128,19 +131,36 @@ class ByteNetwork:
         return np.add.reduceat(chances, starts) / np.add.reduceat(held, starts)[:, None]
 
 
-def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
-    """Texts and languages to learn from."""
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    picked = known.select("doc_id", F.substring("text", 1, FIT_CHARS).alias("text"), "lang")
-    rows = picked.orderBy(F.xxhash64("doc_id"), "text", "lang").limit(FIT_DOCS).collect()
-    return [row["text"] for row in rows], [row["lang"] for row in rows]
+def labelled_sample(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
+    """Windows to learn from, and their languages."""
+    known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "text", "lang")
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    if not counts:
+        return np.empty((0, WINDOW), np.uint8), []
+    shares = [F.lit(value) for lang, n in counts for value in (lang, FIT_DOCS / len(counts) / n)]
+    picked = known.where(place_in_draw("doc_id") < F.try_element_at(F.create_map(*shares), F.col("lang")))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept: list[tuple[str, bytes]] = []
+            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+                if has_letter(text):
+                    rows = windows([text])[0]
+                    chosen = np.random.default_rng(len(text)).permutation(len(rows))[:FIT_WINDOWS]
+                    kept += [(lang, row.tobytes()) for row in rows[np.sort(chosen)]]
+            langs, rows = zip(*kept) if kept else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(rows, pa.binary())], ["lang", "row"])
+
+    found = sorted((bytes(row["row"]), row["lang"]) for row in picked.mapInArrow(draw, "lang string, row binary").collect())
+    rows = np.frombuffer(b"".join(row for row, _ in found), dtype=np.uint8).reshape(-1, WINDOW)
+    return rows, [lang for _, lang in found]
 
 
 def predicted(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its ``score`` for every document."""
     ship_package(docs.sparkSession)
-    texts, labels = labelled_sample(docs)
-    network = ByteNetwork(sorted(set(labels))).fit(texts, labels) if labels else None
+    rows, labels = labelled_sample(docs)
+    network = ByteNetwork(sorted(set(labels))).fit(rows, labels) if labels else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -148,7 +168,7 @@ def predicted(docs: DataFrame) -> DataFrame:
                 batch = whole.slice(start, 256)
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-                lettered = [i for i, text in enumerate(texts) if network and LETTER.search(text)]
+                lettered = [i for i, text in enumerate(texts) if network and has_letter(text)]
                 if lettered:
                     chances = network.predict([texts[i] for i in lettered])
                     for i, best, score in zip(lettered, chances.argmax(axis=1), chances.max(axis=1)):

@@ -7,9 +7,9 @@ its neighbours. Forward and backward sums give each line's probability of
 being good; their mean, weighted by line length, is the document's score.
 
 The field is fitted in numpy on labelled documents, whose lines all carry the
-document's label. The fit uses a bounded sample: ``FIT_DOCS`` documents with
-the smallest hashed ids, and of each at most ``FIT_LINES`` lines. Everything
-else covers all documents and whole texts.
+document's label. The fit uses a bounded sample: about ``FIT_DOCS`` documents, and
+of each a stretch of at most ``FIT_LINES`` lines from anywhere in it, of which only
+the measures leave the tasks. Everything else covers all documents and whole texts.
 
 Defined results: a NULL text is scored as the empty text, which is one empty
 line; with no labels, or labels of one kind only, every document gets the
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm.frames import read
+from tendero.llm.frames import place_in_draw, read
 from tendero.session import ship_package
 
 FIT_DOCS = 3000
@@ -151,10 +151,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], steps: int = FIT_STEPS) -> LineField:
-    """Maximize the likelihood of the line labels, each document counting once."""
-    texts = ["\n".join((text or "").split("\n")[:FIT_LINES]) for text in texts]
-    shares, _, lines = measure(texts)
+def fit(shares: np.ndarray, lines: np.ndarray, labels: Sequence[int], steps: int = FIT_STEPS) -> LineField:
+    """Maximize the likelihood of the line labels, each document counting once.
+
+    ``shares`` holds the measures of all lines, ``lines`` their number per document.
+    """
     centre, scale = shares.mean(axis=0), shares.std(axis=0) + 0.05
     inputs = with_neighbours((shares - centre) / scale, lines)
     labels = np.repeat(np.asarray(labels, dtype=float), lines)
@@ -179,8 +180,8 @@ def fit(texts: Sequence[str], labels: Sequence[int], steps: int = FIT_STEPS) ->
     return field
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCS) -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``most`` documents outside the held-out fold."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCS) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Measured lines, their number per document, and the labels of about ``most`` documents outside the held-out fold."""
     known = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
@@ -188,18 +189,32 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCS) ->
         .where(F.col("quality") == F.col("other"))
         .select("doc_id", "quality")
     )
-    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    text = F.substring_index(F.coalesce("text", F.lit("")), "\n", FIT_LINES).alias("text")
-    rows = docs.select("doc_id", text).join(F.broadcast(picked), "doc_id").limit(most).collect()
-    rows.sort(key=lambda row: (row["doc_id"], row["text"]))
-    return [row["text"] for row in rows], [row["quality"] for row in rows]
+    picked = known.where(place_in_draw("doc_id") < most / max(1, known.count()))
+
+    def stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                shares, _, (n,) = measure([text])
+                start = len(text) % max(1, n - FIT_LINES + 1)
+                found.append(shares[start : start + FIT_LINES].ravel())
+            rows = pa.array(found, pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), rows], ["doc_id", "quality", "shares"])
+
+    # The picked ids are few whatever the number of documents.
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
+    kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, quality {texts.schema['quality'].dataType.simpleString()}"
+    rows = texts.mapInArrow(stretch, f"{kinds}, shares array<double>").limit(2 * most).collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["shares"]))
+    shares = np.array([value for row in rows for value in row["shares"]]).reshape(-1, MEASURES)
+    return shares, np.array([len(row["shares"]) // MEASURES for row in rows], dtype=np.int64), [row["quality"] for row in rows]
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` packed as ``document``, with the quality ``score`` of its text."""
     ship_package(docs.sparkSession)
-    texts, marks = labelled_sample(docs, labels)
-    field = fit(texts, marks) if len(set(marks)) > 1 else None
+    shares, lines, marks = labelled_sample(docs, labels)
+    field = fit(shares, lines, marks) if len(set(marks)) > 1 else None
     usual = float(np.mean(marks)) if marks else 1.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -215,9 +215,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     compared = contents.where("differs")
     size = F.sum(F.col("at.last") - F.col("at.first") + WINDOW)
     shards = max(1, (compared.agg(size).first()[0] or 0) // SHARD_BYTES)
-    wanted = compared.groupBy("at.key").agg(
-        F.collect_list(F.struct("anchor", "content", "at.first", "at.last")).alias("parts")
-    )
+    parts = F.collect_list(F.struct("anchor", "content", "at.first", "at.last")).alias("parts")
+    wanted = stored(compared.groupBy("at.key").agg(parts), "compared-segments")
     together = compared.groupBy("anchor").agg(F.count(F.lit(1)).alias("together"))
     pieces = (
         keyed.select("key", "text")

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendero.llm.frames import place_in_draw
+
 
 def cleared(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of all rows, NULL if it has no direction.
@@ -32,6 +34,8 @@ def directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def sample(vectors: DataFrame, most: int) -> np.ndarray:
-    """Directions of at most ``most`` vectors, those with the smallest hashes."""
-    picked = vectors.orderBy(F.xxhash64("vec_id", "embedding"), "vec_id").limit(most).select("embedding").toArrow()
+    """Directions of about ``most`` vectors, never more, in random order; of all if there are fewer."""
+    place = place_in_draw("vec_id", "embedding")
+    share = most / max(1, vectors.count())
+    picked = vectors.where(place < share).select("embedding", place.alias("place")).toArrow().sort_by("place")[:most]
     return directions(picked.column("embedding")) if picked.num_rows else np.empty((0, 1))

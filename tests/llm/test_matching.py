@@ -147,11 +147,11 @@ def test_languages_of_held_out_texts(spark, sf01):
 
 def test_texts_without_letters_or_labels(spark):
     docs = spark.createDataFrame(
-        [(1, None, "en"), (2, "12 !", "en"), (3, "", None), (4, "the cat", "en"), (5, "x" * 9000, None)],
+        [(1, None, "en"), (2, "12 !", "en"), (3, "", None), (4, "the cat", "en"), (5, "x" * 9000, None), (6, "12 ² ½ _", "en")],
         "doc_id long, text string, lang string",
     )
     found = {row.doc_id: row.lang_pred for row in language.predicted(docs).collect()}
-    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en", 6: "und"}
     assert {row.lang_pred for row in language.predicted(docs.where("doc_id <> 4")).collect()} == {"und"}
 
 
