@@ -79,3 +79,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all in it."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
