@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.llm import line_quality, mixing, near_copies, personal_data, pieces
-from tendero.llm.frames import read, stored
+from tendero.llm.frames import discard_stored, made, read, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents."""
+    """All stages over the folder's documents; only the table with the last result is left behind."""
     docs = read(spark, sf_dir, "documents")
+    before = len(made)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
+        discard_stored(spark, before)
     return docs

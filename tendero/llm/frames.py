@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.session import fresh_folder
+from tendero.sources import fs
 from tendero.sources.tables import table_path
 
 # Words are runs of anything but the space and the control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Folders that this process has written its intermediate tables to.
+made: list[str] = []
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -33,5 +38,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard_stored(spark: SparkSession, since: int) -> None:
+    """Delete the tables stored since there were ``since`` of them, but for the last one."""
+    for path in made[since:-1]:
+        fs.delete(spark, path)
+    del made[since:-1]

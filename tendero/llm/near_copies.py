@@ -265,12 +265,16 @@ def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows that share an id but not their text are dropped or kept each for itself.
     """
-    groups = near_copies(docs, percent)
+    groups = stored(near_copies(docs, percent).where(F.col("doc_id").isNotNull()), "groups")
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "digest").distinct()
-    same = (docs["doc_id"] == dropped["doc_id"]) & (F.md5(docs["text"]) == dropped["digest"])
-    rest = docs.join(dropped, same, "left_anti")
-    named = F.col("doc_id").isNotNull()
-    return rest.where(named).dropDuplicates(["doc_id", "text"]).unionByName(rest.where(~named))
+    repeated = stored(groups.groupBy("doc_id", "digest").count().where("count > 1").select("doc_id", "digest"), "repeated")
+
+    def with_or_without(rows: DataFrame, named: DataFrame, how: str) -> DataFrame:
+        return rows.join(named, (rows["doc_id"] == named["doc_id"]) & (F.md5(rows["text"]) == named["digest"]), how)
+
+    rest = with_or_without(docs, dropped, "left_anti")
+    again = with_or_without(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return with_or_without(rest, repeated, "left_anti").unionByName(again)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,19 @@
 
 A bounded sample of the vectors serves as pivots, thinned until no two of them
 are close: a large group of near-equal vectors would otherwise supply many
-pivots, and its members would each see different ones. Every vector is described by
-its ``NEAREST`` pivots and enters the inverted lists of the ``LISTED`` lowest
-numbered among them. Near-equal vectors see nearly the same pivots: two vectors
-with ``SHARED`` pivots in common always meet in the list of the lowest one, and
-only there the pair is taken up, so no pair counts twice. A pair with enough
-shared pivots is verified by its cosine in double precision.
+pivots, and its members would each see different ones. The sample's mean is taken off
+before vectors and pivots are compared, so vectors that all point roughly one way are
+told apart too. Every vector is described by its nearest pivots and enters the
+inverted lists of all but the last ``SHARED - 1`` of them. Two vectors with ``SHARED``
+pivots in common always meet in the list of the lowest one, and only there the pair is
+taken up, so no pair counts twice. A pair with enough shared pivots is verified by its
+cosine in double precision. How many pivots describe a vector is measured: as many as
+it takes for vectors at just the cosine asked for to share enough of them.
 
 Equal vectors are one node with a count, and a list's tasks report only sums
 and the links that hold a group together, never all pairs. Long lists are
 compared in blocks, so a dense group costs time but no memory. The number of
-pivots grows with the square root of the vectors, which keeps lists short. If
-all vectors point roughly one way, few pivots remain and all pairs are compared.
+pivots grows with the square root of the vectors, which keeps lists short.
 
 Defined results: vectors that :func:`tendero.llm.vectors.cleared` clears have no
 links and are their own component.
@@ -22,6 +23,7 @@ links and are their own component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import sqrt
 
 import numpy as np
@@ -35,9 +37,10 @@ from tendero.llm.frames import read, stored
 from tendero.llm.vectors import cleared, directions, sample
 from tendero.session import ship_package
 
-NEAREST = 8
+NEAREST = (12, 16, 24, 32, 48, 64)
 SHARED = 3
-LISTED = NEAREST - SHARED + 1
+TRIED_PAIRS = 4000
+MISSED_SHARE = 0.0005
 LEAST_PIVOTS, MOST_PIVOTS = 16, 4096
 PIVOT_COSINE = 0.5
 BLOCK = 800
@@ -53,20 +56,47 @@ def spread_out(rows: np.ndarray, most: int) -> np.ndarray:
     return rows[taken]
 
 
-def nearest_pivots(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Numbers of the nearest pivots of each row, in rising order; one list for all rows if pivots are few."""
-    if len(pivots) <= NEAREST:
-        return np.zeros((len(rows), 1), dtype=np.int64)
-    return np.sort(np.argpartition(-(rows @ pivots.T), NEAREST, axis=1)[:, :NEAREST], axis=1)
-
-
-def described(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
+@dataclass
+class Pivots:
+    """Pivot directions as seen from ``centre``, and how many of them describe a vector."""
+
+    centre: np.ndarray
+    directions: np.ndarray
+    nearest: int
+
+    def seen(self, rows: np.ndarray) -> np.ndarray:
+        """Numbers of the nearest pivots of each row, in rising order; one list for all rows if pivots are few."""
+        if len(self.directions) <= self.nearest:
+            return np.zeros((len(rows), 1), dtype=np.int64)
+        near = np.argpartition(-((rows - self.centre) @ self.directions.T), self.nearest, axis=1)
+        return np.sort(near[:, : self.nearest], axis=1)
+
+
+def fitted_pivots(rows: np.ndarray, most: int, cosine: float) -> Pivots:
+    """Pivots among sampled directions, nearest enough for pairs at ``cosine`` to share ``SHARED`` of them."""
+    centre = rows.mean(axis=0) if len(rows) else np.zeros(1)
+    turned = rows - centre
+    turned = turned / np.maximum(np.sqrt((turned * turned).sum(axis=1, keepdims=True)), 1e-12)
+    pivots = Pivots(centre, spread_out(turned, most), NEAREST[0])
+    one = rows[np.arange(TRIED_PAIRS if len(rows) else 0) % max(1, len(rows))]
+    aside = np.random.default_rng(5).normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = cosine * one + np.sqrt(1 - cosine**2) * aside / np.maximum(np.sqrt((aside * aside).sum(axis=1, keepdims=True)), 1e-12)
+    for pivots.nearest in NEAREST:
+        both = np.sort(np.concatenate([pivots.seen(one), pivots.seen(other)], axis=1), axis=1)
+        shared = (both[:, 1:] == both[:, :-1]).sum(axis=1)
+        if len(pivots.directions) <= pivots.nearest or (shared < SHARED).mean() <= MISSED_SHARE:
+            break
+    return pivots
+
+
+def described(nodes: DataFrame, pivots: Pivots) -> DataFrame:
     """``nodes`` with the numbers of their nearest pivots in ``seen``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                seen = nearest_pivots(directions(batch.column("embedding")), pivots).tolist()
+                seen = pivots.seen(directions(batch.column("embedding"))).tolist()
                 yield batch.append_column("seen", pa.array(seen, pa.list_(pa.int32())))
 
     kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in nodes.schema)
@@ -111,10 +141,10 @@ def near_equal(vectors: DataFrame, cosine: float) -> DataFrame:
         "vectors",
     )
     wanted = min(MOST_PIVOTS, max(LEAST_PIVOTS, int(4 * sqrt(nodes.count()))))
-    pivots = spread_out(sample(nodes, 2 * wanted), wanted)
+    pivots = fitted_pivots(sample(nodes, 2 * wanted), wanted, cosine)
     lists = stored(
         described(nodes.select("node", "copies", "embedding"), pivots).withColumn(
-            "pivot", F.explode(F.slice("seen", 1, LISTED))
+            "pivot", F.explode(F.slice("seen", 1, pivots.nearest - SHARED + 1))
         ),
         "pivot-lists",
     )

@@ -1,6 +1,8 @@
 """The stages in order, over full and odd tables."""
 
 import corpus_pipeline
+from tendero.llm import frames
+from tendero.sources import fs
 
 
 def test_stages_keep_columns_and_take_effect(spark, sf01):
@@ -21,4 +23,12 @@ def test_stages_keep_columns_and_take_effect(spark, sf01):
 
 
 def test_odd_tables(spark, odd):
+    before = len(frames.made)
     assert corpus_pipeline.run(spark, odd).count() > 500
+    assert len(frames.made) == before + 1 and fs.exists(spark, frames.made[-1])
+
+
+def test_empty_tables(spark, odd, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -184,8 +184,7 @@ def test_vector_links(vectors, monkeypatch):
     np.fill_diagonal(linked, False)
     found = {row.vec_id: row for row in pivot_index.near_equal(vectors, cosine=0.95).collect()}
     assert len(found) == len(_vectors())
-    assert sum(found[i].n_links for i in ids.tolist()) >= 0.97 * linked.sum()
-    assert all(found[i].n_links <= n for i, n in zip(ids.tolist(), linked.sum(axis=1)))
+    assert [found[i].n_links for i in ids.tolist()] == linked.sum(axis=1).tolist()
     assert all(found[i].component_id == i and found[i].n_links == 0 for i in range(2000, 2006))
     assert found[1000].component_id == found[7].component_id
 
@@ -202,6 +201,21 @@ def test_links_inside_a_group_with_a_third_of_the_vectors(spark):
     assert [found[i] for i in range(len(rows))] == wanted.tolist()
 
 
+def test_links_of_vectors_that_point_roughly_one_way(spark):
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(2500, 64)) / 8
+    rows[2000:] = rows[draw.integers(0, 2000, 500)] + draw.normal(size=(500, 64)) / 8 * draw.uniform(0.2, 0.8, (500, 1))
+    rows[:, 0] += 1.5
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    assert cosines.mean() > 0.65
+    pivots = pivot_index.fitted_pivots(unit[::3], 200, 0.95)
+    assert len(pivots.directions) > 5 * pivots.nearest
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in pivot_index.near_equal(vectors, cosine=0.95).collect()}
+    assert [found[i] for i in range(len(rows))] == ((cosines >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_nearest_vectors(vectors, monkeypatch):
     monkeypatch.setattr(adaptive_scan, "MOST_MEMBERS", 50)
     monkeypatch.setattr(adaptive_scan, "MOST_QUERIES", 5)
