@@ -30,6 +30,7 @@ from tendero.plans import (
     reports,
     sale_changes,
     terminal,
+    totals,
     versions,
 )
 from tendero.plans.migration import migrate
@@ -377,6 +378,24 @@ def restore_sales_as_of(spark: SparkSession, folder: str, moment: str = "2024-02
     return sale_changes.restore(changed_sales(spark, folder).read_table("sales"), later, moment)
 
 
+def maintain_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per branch and product after the sales feed, updated from its changes; reports read them."""
+    model = migrated_model(spark, folder)
+
+    def base(store: ModelStore, version: str) -> None:
+        store.write_table(version, "totals", totals.parts_of(model_sales(model), model))
+
+    def build(store: ModelStore, version: str) -> None:
+        stored = derived_store(spark, folder, "totals", MODEL_INPUTS, base).read_table("totals")
+        changes = totals.changed_parts(changed_sales(spark, folder).read_table("audit"), model)
+        current = store.write_table(version, "totals", totals.updated(stored, changes))
+        for name, report in totals.reports(current, model).items():
+            store.write_table(version, name, report)
+
+    current = derived_store(spark, folder, "changed-totals", ("sale_changes", *MODEL_INPUTS), build)
+    return totals.by_branch_and_product(current.read_table("totals"), model)
+
+
 def _single_change(spark: SparkSession, folder: str, change) -> DataFrame:
     """Write the sales with one change made by hand, and append its entry to the shop's log."""
     removed, added, audit = change(model_sales(migrated_model(spark, folder)))
@@ -591,3 +610,21 @@ def update_model_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
     Reports read it with ``updated=True``.
     """
     return model_sales(feeds.update_from_feeds(spark, folder))
+
+
+def insert_customer(
+    spark: SparkSession,
+    folder: str,
+    customer_id: str | None = "999999999",
+    name: str | None = "Cliente Demo",
+    phone: str | None = "3000000000",
+    city: str | None = "Popayán",
+) -> DataFrame:
+    """Insert one customer, and their city if it is unknown, into the living model; returns the customer with that id."""
+    feeds.insert_row(spark, folder, "customer", customer_id, name, phone, city)
+    model = feeds.living_model(spark, folder)
+    return (
+        model.customers.where(F.col("customer_id") == F.lit(customer_id))
+        .join(model.cities, "city", "left")
+        .select("customer_id", "customer_name", "customer_phone", "city", "state")
+    )

@@ -120,6 +120,34 @@ def update_from_feeds(spark: SparkSession, folder: str, at: str | None = None) -
     return store.read_model()
 
 
+def insert_row(
+    spark: SparkSession, folder: str, entity: str, key: str | None, name: str | None, phone: str | None, city: str | None
+) -> str | None:
+    """Insert one customer, supplier or branch into the living model; returns why it was refused, or None.
+
+    The row is judged as an insert of the directory feed is, and its city is registered
+    with it. A refused insert writes nothing.
+    """
+    limits = {"customer": ("customer_id", "customer_name"), "supplier": ("supplier_name",) * 2, "branch": ("branch_name",) * 2}
+    columns = (*limits[entity], "customer_phone", "customer_city")
+    if key is None:
+        return "key_missing"
+    if any(value is not None and len(value) > schema.TEXT_LIMITS[column] for value, column in zip((key, name, phone, city), columns)):
+        return "too_long"
+    store = living_store(spark, folder)
+    # Below all ids of the feed, and another one for each version.
+    change_id = -1 - len(store.committed())
+    feed = spark.createDataFrame([(change_id, None, entity, "INSERT", key, name, phone, city)], schema.DIRECTORY_CHANGES)
+    refused = directory.apply_feed(living_model(spark, folder), feed).rejected.first()
+    if refused is not None:
+        return refused["reason"]
+    new = {n: _unjudged(spark.createDataFrame([], schema.SOURCES[n]), n, None) for n in FEED_IDS}
+    new["directory_changes"] = _unjudged(feed, "directory_changes", None)
+    _write_version(spark, folder, store, new, F.localtimestamp())
+    append_updates(store, shop_log(spark, folder))
+    return None
+
+
 def append_updates(store: ModelStore, log: AuditLog) -> None:
     """Append the audit entries of every version to the log, unless they are there."""
     for version in store.committed():
