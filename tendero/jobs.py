@@ -23,6 +23,7 @@ from tendero.plans import (
     corrections,
     directory,
     feeds,
+    forecast,
     integrity,
     keys,
     legacy,
@@ -318,6 +319,13 @@ def frequent_products(spark: SparkSession, folder: str, updated: bool = False) -
     return reports.frequent_products(_model(spark, folder, updated))
 
 
+def forecast_product_demand(
+    spark: SparkSession, folder: str, start: str = "2023-10-01", months: int = 3, updated: bool = False
+) -> DataFrame:
+    """Units that each product is expected to sell in the months from ``start`` on, from the sales before."""
+    return forecast.product_demand(_model(spark, folder, updated).sales, start, months)
+
+
 # ---------------------------------------------------------------- integrity
 
 
