@@ -6,7 +6,6 @@ import json
 import os
 from decimal import Decimal
 
-import duckdb
 import pytest
 
 from tendero import jobs
