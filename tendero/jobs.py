@@ -30,13 +30,14 @@ from tendero.plans import (
     normalize,
     reports,
     sale_changes,
+    screening,
     terminal,
     totals,
     versions,
 )
 from tendero.plans.migration import migrate
 from tendero.plans.model_cache import MODEL_INPUTS, derived_store, migrated_model, migrated_store, model_store
-from tendero.plans.sales_feed import changed_sales, shop_log
+from tendero.plans.sales_feed import changed_sales, screened_sales, screening_of_changes, shop_log
 from tendero.session import fresh_folder
 from tendero.sources.store import ModelStore, model_sales
 from tendero.sources.tables import read_table
@@ -380,6 +381,19 @@ def apply_sale_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changed_sales(spark, folder).read_table("sales").select(*schema.SALE_COLUMNS)
 
 
+def screen_sale_changes(spark: SparkSession, folder: str, all_or_nothing: bool = False) -> DataFrame:
+    """Apply the changes of sales that break no rule; returns what became of each change.
+
+    The refused ones are kept with their rules. With ``all_or_nothing``, one refused
+    change is an error and no sale is changed.
+    """
+    judged = screening_of_changes(spark, folder).read_table("outcomes")
+    if all_or_nothing:
+        screening.require_no_refusal(judged)
+    screened_sales(spark, folder)
+    return judged
+
+
 def restore_sales_as_of(spark: SparkSession, folder: str, moment: str = "2024-02-15 00:00:00") -> DataFrame:
     """The sales as they stood at a past moment, by undoing the later entries of the audit log."""
     later = shop_log(spark, folder).read("feed", start=moment)

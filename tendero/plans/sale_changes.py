@@ -81,9 +81,12 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
     ``before_<col>`` / ``after_<col>`` for the value columns. The model's
     rows enter the fold as a first pseudo-change per sale. The fold runs
     per (sale, block of ``chunk_size`` change ids), so a sale changed very
-    often is spread over several tasks.
+    often is spread over several tasks. If the changes have a column
+    ``broken_rules``, those where it is not NULL change nothing.
     """
     feed = with_defaults(parse_images(distinct_changes(changes)))
+    if "broken_rules" not in feed.columns:
+        feed = feed.withColumn("broken_rules", F.lit(None).cast("array<string>"))
     touched = feed.select("sale_id").distinct()
     base = sales.select(*schema.SALE_COLUMNS).join(touched, "sale_id", "left_semi")
     base_rows = base.select(
@@ -92,6 +95,7 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
         F.lit("BASE").alias("operation"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("string").alias("changed_by"),
+        F.lit(None).cast("array<string>").alias("broken_rules"),
         *[F.lit(True).alias(f"has_{c}") for c in VALUE_COLUMNS],
         *[F.col(c).alias(f"new_{c}") for c in VALUE_COLUMNS],
         *[F.col(c).alias(f"ins_{c}") for c in VALUE_COLUMNS],
@@ -99,7 +103,8 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
     events = feed.select(*base_rows.columns).unionByName(base_rows)
 
     op = F.col("operation")
-    setter = F.when(op.isin("BASE", "INSERT"), F.lit(True)).when(op == "DELETE", F.lit(False))
+    sound = F.col("broken_rules").isNull()
+    setter = F.when(sound & op.isin("BASE", "INSERT"), F.lit(True)).when(sound & (op == "DELETE"), F.lit(False))
     chunk = F.coalesce(F.floor(F.col("change_id") / F.lit(chunk_size)), F.lit(-1)).cast("long")
     events = chunked_last_set(events, "sale_id", "change_id", chunk, {"exists": (setter.isNotNull(), setter)})
     events = events.withColumn("exists_before", F.coalesce("exists_before", F.lit(False))).withColumn(
@@ -110,7 +115,7 @@ def fold_changes(sales: DataFrame, changes: DataFrame, chunk_size: int = CHUNK_S
         .when(op.isin("UPDATE", "DELETE"), F.col("exists_before"))
         .otherwise(F.lit(False))
     )
-    events = events.withColumn("effective", effective)
+    events = events.withColumn("effective", sound & effective)
     specs = {}
     for c in VALUE_COLUMNS:
         sets_by_insert = (op == "BASE") | ((op == "INSERT") & F.col("effective"))
