@@ -20,7 +20,9 @@ from tendero import schema
 from tendero.operators.relational import checkpoint_once
 from tendero.plans import (
     audit_log,
+    baskets,
     corrections,
+    deliveries,
     directory,
     feeds,
     forecast,
@@ -47,6 +49,7 @@ DEMO_USER = "auditor_demo"
 DEMO_TIME = "2024-04-01 00:00:00"
 DEMO_BANK = "Banco Prueba"
 INCREMENT_CUTOFF = "2023-01-01 00:00:00"
+DELIVERY_CUTOFF = "2023-07-01 00:00:00"
 CITY_RENAMES = (
     ("Aguamansa", "Aguamansa del Río"),
     ("Río Manso", "Aguamansa"),
@@ -121,6 +124,14 @@ def migrate_increment(spark: SparkSession, folder: str, cutoff: str = INCREMENT_
     return model.suppliers.select("supplier_id", "supplier_name", "city")
 
 
+def add_history_delivery(spark: SparkSession, folder: str, cutoff: str = DELIVERY_CUTOFF) -> DataFrame:
+    """The sales once the history has come in two deliveries, with the sales feed applied in between.
+
+    The first delivery ends at ``cutoff``, the second holds everything and adds only what is new.
+    """
+    return model_sales(deliveries.deliver_in_two_parts(spark, folder, cutoff))
+
+
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     store = migrated_store(spark, folder)
     sales_rows = store.read_table("sales").agg(F.count(F.lit(1))).scalar()
@@ -320,6 +331,10 @@ def frequent_products(spark: SparkSession, folder: str, updated: bool = False) -
     return reports.frequent_products(_model(spark, folder, updated))
 
 
+def products_bought_together(spark: SparkSession, folder: str, updated: bool = False) -> DataFrame:
+    return baskets.bought_together(_model(spark, folder, updated).sales)
+
+
 def forecast_product_demand(
     spark: SparkSession, folder: str, start: str = "2023-10-01", months: int = 3, updated: bool = False
 ) -> DataFrame:
@@ -488,6 +503,12 @@ def audit_trail_of_sales(
     return audit_log.trail(entries, sale_ids, start, end)
 
 
+def verify_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that changed without an entry in the lasting audit log, up to their present state."""
+    entries = shop_log(spark, folder).read("earlier", "feed")
+    return audit_log.untraced_changes(entries, changed_sales(spark, folder).read_table("sales"))
+
+
 def audit_period_activity(
     spark: SparkSession, folder: str, start: str = "2023-10-01 00:00:00", end: str = "2024-01-01 00:00:00"
 ) -> DataFrame:
@@ -623,6 +644,20 @@ def rename_cities(spark: SparkSession, folder: str, renames: Sequence[tuple[str,
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def unify_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each city one spelling after the directory feed; write the tables that name cities; return all spellings."""
+    changed = _apply_directory(spark, folder)
+    tables = {name: changed.read_table(name) for name in ("cities", "customers", "suppliers", "branches")}
+    store = _run_store(spark, "spellings")
+    version = store.next_version()
+    spellings = corrections.city_spellings(tables, read_table(spark, folder, "city_registry"))
+    spellings = store.write_table(version, "spellings", spellings)
+    for name, df in corrections.unify_cities(tables, migrated_model(spark, folder).sellers, spellings).items():
+        store.write_table(version, name, df)
+    store.commit(version)
+    return spellings
+
+
 # ---------------------------------------------------------------- all feeds
 
 

@@ -41,6 +41,7 @@ from tendero.sources.tables import read_table, table_path
 # Each feed's column that tells its rows apart. Terminal rows may share an id, so their
 # content counts too.
 FEED_IDS = {"directory_changes": "change_id", "pos_short": "sale_id", "sale_changes": "change_id", "key_renames": "rename_id"}
+LEDGER = "feed string, id long, content long"
 REFERENCES = {"customers": "customer_id", "sellers": "seller_id", "products": "product_id"}
 
 
@@ -70,7 +71,7 @@ def _unjudged(feed: DataFrame, name: str, ledger: DataFrame | None) -> DataFrame
 
 def _ledger(store: ModelStore) -> DataFrame | None:
     paths = [store.path(version, "ledger") for version in store.committed()]
-    return store.spark.read.schema("feed string, id long, content long").parquet(*paths) if paths else None
+    return store.spark.read.schema(LEDGER).parquet(*paths) if paths else None
 
 
 def _image(**renamed: str) -> Column:
@@ -78,7 +79,7 @@ def _image(**renamed: str) -> Column:
     return image_of({c: F.col(renamed.get(c, c)) for c in schema.SALE_COLUMNS})
 
 
-def _entries(sales: DataFrame, step: int, operation: str, before: Column, after: Column, by: str, at: Column) -> DataFrame:
+def entries_of(sales: DataFrame, step: int, operation: str, before: Column, after: Column, by: str, at: Column) -> DataFrame:
     """Audit entries of sales that a feed without entries of its own has changed."""
     return sales.select(
         F.lit(None).cast("long").alias("change_id"),
@@ -92,7 +93,7 @@ def _entries(sales: DataFrame, step: int, operation: str, before: Column, after:
     )
 
 
-def _missing_references(model: Model) -> DataFrame:
+def missing_references(model: Model) -> DataFrame:
     """Sales whose customer, seller or product is not in the model; one row per missing key and sale."""
     found = []
     for table, column in REFERENCES.items():
@@ -148,11 +149,11 @@ def insert_row(
     return None
 
 
-def append_updates(store: ModelStore, log: AuditLog) -> None:
+def append_updates(store: ModelStore, log: AuditLog, kind: str = "update") -> None:
     """Append the audit entries of every version to the log, unless they are there."""
     for version in store.committed():
-        part = f"update-{store.root.rsplit('-', 1)[-1]}-{version}"
-        if part not in log.parts("update"):
+        part = f"{kind}-{store.name().split('-', 1)[1]}-{version}"
+        if part not in log.parts(kind):
             log.append(part, store.read_table("audit", version), ["step", "change_id", "sale_id"])
 
 
@@ -212,12 +213,12 @@ def _write_version(spark: SparkSession, folder: str, store: ModelStore, new: dic
 
     none = F.lit(None).cast("string")
     entries = [
-        _entries(inserted, 1, "INSERT", none, _image(), "terminal", at),
+        entries_of(inserted, 1, "INSERT", none, _image(), "terminal", at),
         sale_changes.audit_entries(folded).withColumn("step", F.lit(2)),
-        _entries(rekeyed, 3, "UPDATE", _image(), _image(**{c: f"new_{c}" for c in REFERENCES.values()}), "key correction", at),
+        entries_of(rekeyed, 3, "UPDATE", _image(), _image(**{c: f"new_{c}" for c in REFERENCES.values()}), "key correction", at),
     ]
     store.write_table(version, "audit", reduce(DataFrame.unionByName, entries))
-    store.write_table(version, "missing_references", _missing_references(store.read_model(version)))
+    store.write_table(version, "missing_references", missing_references(store.read_model(version)))
     taken = [
         rows.select(F.lit(name).alias("feed"), F.col("_id").alias("id"), F.col("_content").alias("content")).distinct()
         for name, rows in new.items()

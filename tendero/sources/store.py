@@ -82,6 +82,9 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def name(self) -> str:
+        return self.root.rsplit("/", 1)[-1]
+
     def _versions(self) -> list[str]:
         return [d for d in fs.list_dirs(self.spark, self.root) if d.startswith("v")]
 
