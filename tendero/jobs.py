@@ -203,8 +203,8 @@ def refresh_model_and_reports(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- builders
 
 
-def build_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.build_cities(_history(spark, folder))
+def build_cities(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
+    return normalize.build_cities(_history(spark, folder), collation)
 
 
 def merge_cities_into_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,9 +62,17 @@ def city_pairs(wide: DataFrame) -> DataFrame:
     return wide.select(F.inline(pairs)).where(F.col("city").isNotNull()).distinct()
 
 
-def build_cities(wide: DataFrame) -> DataFrame:
-    """One row per named city with its greatest non-NULL state (binary order)."""
-    return city_pairs(wide).groupBy("city").agg(F.max("state").alias("state"))
+def build_cities(wide: DataFrame, collation: str | None = None) -> DataFrame:
+    """One row per named city with its greatest non-NULL state.
+
+    States compare in binary order, or in that of a language if its ``collation`` is given:
+    "Ávila" comes after "Zulia" in the first, before it in "es".
+    """
+    pairs = city_pairs(wide).groupBy("city")
+    if collation is None:
+        return pairs.agg(F.max("state").alias("state"))
+    in_order = F.when(F.col("state").isNotNull(), F.struct(F.collate("state", collation).alias("key"), "state"))
+    return pairs.agg(F.max(in_order)["state"].alias("state"))
 
 
 def merge_cities(registry: DataFrame, built: DataFrame) -> DataFrame:

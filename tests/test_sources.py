@@ -91,3 +91,32 @@ def test_sales_update_writes_only_touched_months(spark, sf01, broadcast):
     written = [name for name in fs.list_dirs(spark, path) if name.startswith(MONTH)]
     assert len(written) == len(touched)
     assert all(len(fs.list_names(spark, f"{path}/{month}")) <= 4 for month in written)
+
+
+def test_states_in_binary_and_in_language_order(spark):
+    from tendero.plans.normalize import build_cities
+
+    states = [("Mérida", "Zulia"), ("Mérida", "Ávila"), ("Mérida", None), ("Coro", None)]
+    rows = spark.createDataFrame(states, "customer_city string, customer_state string").selectExpr(
+        "*", "CAST(NULL AS STRING) supplier_city", "CAST(NULL AS STRING) supplier_state"
+    )
+    assert dict(map(tuple, build_cities(rows).collect())) == {"Mérida": "Ávila", "Coro": None}
+    assert dict(map(tuple, build_cities(rows, "es").collect())) == {"Mérida": "Zulia", "Coro": None}
+
+
+def test_look_up_by_sale_skips_files(spark, odd, tmp_path):
+    """An id between those of a file, which the file's smallest and greatest id can't rule out."""
+    from tendero.plans.audit_log import BLOOM_FILTER
+
+    ids = spark.range(0, 400_000, 2, 1).withColumnRenamed("id", "sale_id")
+    # Without a dictionary only the filter can tell that an id is missing.
+    ids.write.options(**BLOOM_FILTER).option("parquet.enable.dictionary", "false").parquet(str(tmp_path / "log"))
+
+    def rows_read(sale_id):
+        found = spark.read.parquet(str(tmp_path / "log")).where(f"sale_id = {sale_id}")
+        found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return leaves.head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(200_000) > 0
+    assert sum(rows_read(sale_id) > 0 for sale_id in range(200_001, 200_021, 2)) <= 2
