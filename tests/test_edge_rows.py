@@ -71,6 +71,12 @@ def _set(df):
     return {tuple(r) for r in df.collect()}
 
 
+def test_only_rows_that_share_an_id_are_compared(spark):
+    wide = spark.createDataFrame(_wide_rows(), schema.SALES_WIDE)
+    plan = legacy.judge_history(wide)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Join LeftSemi" in plan
+
+
 def test_cities_skip_null_states(model):
     assert _set(model.cities) == {("Cali", "Valle"), ("Neiva", "Huila"), ("Pasto", "Nariño"), ("Tunja", "Boyacá")}
 
