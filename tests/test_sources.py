@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
+from tendero import schema
 from tendero.session import work_root
+from tendero.sources import store
 from tendero.sources.tables import TEXT_TIMESTAMP, read_sales_file, read_table
 
 
@@ -120,3 +123,18 @@ def test_look_up_by_sale_skips_files(spark, odd, tmp_path):
 
     assert rows_read(200_000) > 0
     assert sum(rows_read(sale_id) > 0 for sale_id in range(200_001, 200_021, 2)) <= 2
+
+
+def test_changed_sales_keep_what_is_not_removed(spark):
+    at = datetime(2024, 3, 1, 10, 0)
+    sale = lambda i, sold_at, n: (i, sold_at, n, None, "efectivo", None, None, None, None)
+    stored = [sale(1, at, 1), sale(2, at, 1), sale(3, None, 1), sale(4, None, 1), sale(5, datetime(2024, 5, 1), 1)]
+    root = f"{work_root(spark)}/test-{uuid.uuid4().hex[:8]}"
+    store.write_sales(spark.createDataFrame(stored, schema.SALES), f"{root}/base")
+    removed = spark.createDataFrame([(1,), (3,), (9,)], "sale_id long")
+    added = spark.createDataFrame([sale(1, at, 7), sale(3, at, 7)], schema.SALES)
+    store.write_sales_update(spark, f"{root}/base", removed, added, f"{root}/changed")
+    found = store.read_sales(spark, f"{root}/changed").select("sale_id", "quantity", "sold_at").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(
+        map(str, [(1, 7, at), (2, 1, at), (3, 7, at), (4, 1, None), (5, 1, datetime(2024, 5, 1))])
+    )
