@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.functions.columns import image_of
-from tendero.operators.relational import checkpoint_once
+from tendero.operators.relational import checkpoint_once, written_once
 from tendero.plans import directory, keys, sale_changes, terminal
 from tendero.plans.audit_log import AuditLog
 from tendero.plans.model_cache import MODEL_INPUTS, migrated_store
@@ -99,6 +99,7 @@ def missing_references(model: Model) -> DataFrame:
     for table, column in REFERENCES.items():
         used = model.sales.where(F.col(column).isNotNull())
         missing = used.select(column).distinct().join(getattr(model, table).select(column), column, "left_anti")
+        missing = written_once(missing, "missing-keys")
         found.append(
             used.join(missing, column, "left_semi").select("sale_id", F.lit(table).alias("table_name"), F.col(column).alias("key"))
         )
@@ -188,7 +189,7 @@ def _write_version(spark: SparkSession, folder: str, store: ModelStore, new: dic
     folded = checkpoint_once(sale_changes.fold_changes(stored.unionByName(inserted), changes))
     store.write_table(version, "rejected_sale_changes", sale_changes.rejected_inserts(folded))
     changed_ids, changed = sale_changes.sales_delta(folded)
-    changed_ids = checkpoint_once(changed_ids)
+    changed_ids = written_once(changed_ids, "changed-ids")
     added = changed.unionByName(inserted.join(changed_ids, "sale_id", "left_anti"))
 
     # Key corrections, also for sales that no feed has touched.
