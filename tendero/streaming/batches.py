@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
-
-from tendero.functions.columns import JSON_OPTIONS
-from tendero.session import ship_package
 
 BATCH = "batch"
 
@@ -42,13 +37,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
 
 
-def _history(state_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a key's new rows to those kept for it, and pass on all of them once."""
-    kept = state.get[0].split("\n") if state.exists else []
-    arrived = [row for frame in frames for row in frame["row"]]
-    rows = list(dict.fromkeys(kept + arrived))
-    state.update(("\n".join(rows),))
-    yield pd.DataFrame({"row": rows, "is_new": [i >= len(kept) for i in range(len(rows))]})
+def _once_each(kept: DataFrame) -> DataFrame:
+    """The rows kept for each key, exact copies once, with ``is_new`` for those that no earlier batch brought.
+
+    Every key here has a row of the present batch, so its latest arrival is this batch's.
+    In order, copies stand together and the earliest comes first.
+    """
+    latest = F.array_max(F.transform("rows", lambda kept_row: kept_row["arrived"]))
+    ordered = kept.select(F.sort_array("rows").alias("rows"), latest.alias("latest"))
+    is_first = lambda kept_row, i: (i == 0) | ~kept_row["row"].eqNullSafe(F.get("rows", i - 1)["row"])
+    rows = ordered.select("latest", F.inline(F.filter("rows", is_first)))
+    return rows.select("row.*", (F.col("arrived") == F.col("latest")).alias("is_new"))
 
 
 def run_keyed_stream(
@@ -72,14 +71,19 @@ def run_keyed_stream(
     example "1 minute", it goes on looking for new ones. A restart with the same
     checkpoint resumes after the last committed batch.
     """
-    ship_package(spark)
     arrivals = spark.readStream.schema(shape).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    history = (
-        arrivals.select(*keys, F.to_json(F.struct(*shape.fieldNames()), JSON_OPTIONS).alias("row"))
-        .groupBy(*keys)
-        .applyInPandasWithState(_history, "row string, is_new boolean", "rows string", "append", "NoTimeout")
-    )
-    parsed = history.select(F.from_json("row", shape, JSON_OPTIONS).alias("row"), "is_new").select("row.*", "is_new")
-    writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    # Within a batch, the current time is the same for all rows.
+    timed = arrivals.select(*keys, F.struct(*shape.fieldNames()).alias("row"), F.current_timestamp().alias("arrived"))
+    kept = timed.groupBy(*keys).agg(F.collect_set(F.struct("row", "arrived")).alias("rows"))
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        # ``handle`` reads the history several times; the state store gives it once.
+        history = _once_each(batch.select("rows")).persist()
+        try:
+            handle(history, batch_id)
+        finally:
+            history.unpersist()
+
+    writer = kept.writeStream.outputMode("update").foreachBatch(handle_once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
