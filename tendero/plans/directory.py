@@ -6,10 +6,10 @@ on the key's own history, so every key is folded in parallel:
 
 * customers and suppliers hold one row per key, so their fold is a
   running "last value set" scan (existence = last accepted insert or
-  delete; values = last accepted insert or update), run per key and block
-  of change ids so that one very busy key still spreads over tasks;
+  delete; values = last accepted insert or update), run per key, and in blocks
+  of change ids if a very busy key has to spread over tasks;
 * branches may hold several rows per name (one per city), so each name is
-  folded by a small pandas function over that name's changes only.
+  folded by a small Python function over that name's changes only.
 
 New suppliers and branches get consecutive ids in ``change_id`` order, above the
 highest id that exists or was given before, so the id of a deleted row is never
@@ -20,20 +20,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.functions.columns import amount, as_revenue
-from tendero.operators.ordered import chunked_last_set
-from tendero.operators.relational import checkpoint_once, number_in_order, scalar_or
+from tendero.operators.ordered import chunked_last_set, has_busy_key
+from tendero.operators.relational import number_in_order, scalar_or, written_once
 from tendero.plans.normalize import Model
 from tendero.session import ship_package
 from tendero.sources.store import model_sales
 
 
-# Change ids per fold block: a key's changes are folded block by block.
+# A key with more changes than this is folded in blocks of as many change ids.
 CHUNK_SIZE = 1_000_000
 
 
@@ -51,12 +50,13 @@ def _base_events(base: DataFrame, key: str, value_cols: dict[str, str]) -> DataF
     )
 
 
-def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool) -> DataFrame:
+def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool, busy: bool) -> DataFrame:
     """Per-key fold for tables with one row per key.
 
     ``events`` has entity_key, change_id, operation, name, phone, city,
     base_id (BASE rows first). Adds exists_before, accepted, reason,
     current values and the current incarnation (base id or insert change).
+    ``busy`` tells that a key has too many changes for one task.
     """
     ev = events.join(referenced.withColumn("referenced", F.lit(True)), "entity_key", "left").withColumn(
         "referenced", F.coalesce("referenced", F.lit(False))
@@ -68,7 +68,7 @@ def _fold_single_row(events: DataFrame, referenced: DataFrame, needs_name: bool)
         .when((op == "INSERT") & named, F.lit(True))
         .when((op == "DELETE") & ~F.col("referenced"), F.lit(False))
     )
-    chunk = F.coalesce(F.floor(F.col("change_id") / F.lit(CHUNK_SIZE)), F.lit(-1)).cast("long")
+    chunk = F.coalesce(F.floor(F.col("change_id") / F.lit(CHUNK_SIZE)), F.lit(-1)).cast("long") if busy else None
     ev = chunked_last_set(ev, "entity_key", "change_id", chunk, {"exists": (setter.isNotNull(), setter)})
     ev = ev.withColumn("exists_before", F.coalesce("exists_before", F.lit(False))).withColumn(
         "exists_after", F.coalesce("exists_after", F.lit(False))
@@ -127,13 +127,11 @@ def fold_customers(model: Model, directory: DataFrame) -> DataFrame:
     events = feed.select(
         "entity_key", "change_id", "operation", "name", "phone", "city", F.lit(None).cast("long").alias("base_id")
     ).unionByName(base_ev)
-    referenced = (
-        model_sales(model)
-        .select(F.col("customer_id").alias("entity_key"))
-        .join(keys, "entity_key", "left_semi")
-        .distinct()
-    )
-    return _fold_single_row(events, referenced, needs_name=True)
+    # Only a deletion asks whether sales refer to the customer.
+    deleted = feed.where(F.col("operation") == "DELETE").select("entity_key").distinct()
+    buyers = model_sales(model).select(F.col("customer_id").alias("entity_key")).distinct()
+    referenced = buyers.join(deleted, "entity_key", "left_semi")
+    return _fold_single_row(events, referenced, needs_name=True, busy=has_busy_key(feed, "entity_key", CHUNK_SIZE))
 
 
 def customers_after(model: Model, folded: DataFrame) -> DataFrame:
@@ -175,7 +173,7 @@ def fold_suppliers(model: Model, directory: DataFrame) -> DataFrame:
         .join(base.select("supplier_id", F.col("supplier_name").alias("entity_key")), "supplier_id")
         .select("entity_key")
     )
-    return _fold_single_row(events, referenced, needs_name=False)
+    return _fold_single_row(events, referenced, needs_name=False, busy=has_busy_key(feed, "entity_key", CHUNK_SIZE))
 
 
 def new_ids(existing_ids: DataFrame, id_col: str, inserts: DataFrame, given: int = 0) -> DataFrame:
@@ -213,29 +211,26 @@ def suppliers_after(model: Model, folded: DataFrame, given: int = 0) -> DataFram
 # ---------------------------------------------------------------- branches
 
 BRANCH_FOLD_SCHEMA = (
-    "kind string, change_id long, operation string, accepted boolean, reason string, "
-    "entity_key string, city string, base_id long, insert_change long"
+    "array<struct<kind string, change_id long, operation string, accepted boolean, reason string, "
+    "city string, base_id long, insert_change long>>"
 )
 
 
-def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
+def _fold_branch_name(rows: list[Row]) -> list[tuple]:
     """Fold one branch name's changes; rows = its base branches and its changes."""
-    base = rows[rows["operation"] == "BASE"]
-    changes = rows[rows["operation"] != "BASE"].sort_values("change_id")
-    name = rows["entity_key"].iloc[0]
+    changes = sorted((r for r in rows if r.operation != "BASE"), key=lambda r: r.change_id)
     live = [
-        {"base_id": int(b.base_id), "insert_change": None, "city": b.city, "referenced": bool(b.referenced)}
-        for b in base.itertuples(index=False)
+        {"base_id": r.base_id, "insert_change": None, "city": r.city, "referenced": r.referenced}
+        for r in rows
+        if r.operation == "BASE"
     ]
     out = []
 
     def emit(kind, ch=None, op=None, ok=None, reason=None, city=None, base_id=None, ins=None):
-        out.append((kind, ch, op, ok, reason, name, city, base_id, ins))
+        out.append((kind, ch, op, ok, reason, city, base_id, ins))
 
-    for c in changes.itertuples(index=False):
-        cid = int(c.change_id)
-        city = None if pd.isna(c.city) else c.city
-        named = not pd.isna(c.name)
+    for c in changes:
+        cid, city, named = c.change_id, c.city, c.name is not None
         if c.operation == "INSERT":
             clash = city is not None and any(r["city"] == city for r in live)
             if not named or clash:
@@ -265,11 +260,7 @@ def _fold_branch_name(rows: pd.DataFrame) -> pd.DataFrame:
             emit("decision", cid, c.operation, False, "unknown_operation")
     for r in live:
         emit("row", city=r["city"], base_id=r["base_id"], ins=r["insert_change"])
-    cols = ["kind", "change_id", "operation", "accepted", "reason", "entity_key", "city", "base_id", "insert_change"]
-    frame = pd.DataFrame(out, columns=cols, dtype=object)
-    for c in ("change_id", "base_id", "insert_change"):
-        frame[c] = frame[c].astype("Int64")
-    return frame
+    return out
 
 
 def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
@@ -280,8 +271,7 @@ def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
     base = base.join(used.withColumn("referenced", F.lit(True)), "branch_id", "left")
     base_ev = base.select(
         F.col("branch_name").alias("entity_key"),
-        # Never NULL: pandas would turn the column into floats and round large ids.
-        F.lit(-1).cast("long").alias("change_id"),
+        F.lit(None).cast("long").alias("change_id"),
         F.lit("BASE").alias("operation"),
         F.col("branch_name").alias("name"),
         "city",
@@ -294,11 +284,15 @@ def fold_branches(model: Model, directory: DataFrame) -> DataFrame:
         "operation",
         "name",
         "city",
-        F.lit(-1).cast("long").alias("base_id"),
+        F.lit(None).cast("long").alias("base_id"),
         F.lit(False).alias("referenced"),
     ).unionByName(base_ev)
     ship_package(events.sparkSession)
-    return events.groupBy("entity_key").applyInPandas(_fold_branch_name, BRANCH_FOLD_SCHEMA)
+    per_name = events.groupBy("entity_key").agg(
+        F.collect_list(F.struct("operation", "change_id", "name", "city", "base_id", "referenced")).alias("rows")
+    )
+    fold = F.udf(lambda rows: _fold_branch_name(rows), BRANCH_FOLD_SCHEMA)
+    return per_name.select("entity_key", F.inline(fold("rows")))
 
 
 def branches_after(model: Model, folded: DataFrame, given: int = 0) -> DataFrame:
@@ -369,15 +363,11 @@ class FeedResult:
 
 
 def fold_feed(model: Model, feed: DataFrame) -> dict[str, DataFrame]:
-    """The folded changes of each entity.
-
-    Each fold is read by several outputs: the customer and supplier folds end on
-    checkpointed scans, and the branch fold (pandas) is checkpointed so it runs once.
-    """
+    """The folded changes of each entity; write them before several outputs read them."""
     return {
         "customers": fold_customers(model, feed),
         "suppliers": fold_suppliers(model, feed),
-        "branches": checkpoint_once(fold_branches(model, feed)),
+        "branches": fold_branches(model, feed),
     }
 
 
@@ -397,7 +387,8 @@ def result_of(model: Model, folds: dict[str, DataFrame], given: dict[str, int] |
 
 def apply_feed(model: Model, feed: DataFrame, given: dict[str, int] | None = None) -> FeedResult:
     """Apply the whole directory feed to the model's dimensions."""
-    return result_of(model, fold_feed(model, feed), given)
+    folds = {name: written_once(folded, f"folded-{name}") for name, folded in fold_feed(model, feed).items()}
+    return result_of(model, folds, given)
 
 
 def branch_move_impact(model: Model, branches: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from decimal import Decimal
 import pytest
 
 from tendero import jobs
+from tendero.plans import directory
+from tendero.plans.model_cache import migrated_model
+from tendero.sources.tables import read_table
 
 from .conftest import data_root, duck
 from .shop_replay import accepted_rows
@@ -229,3 +232,16 @@ def test_branch_moves_list_sellers_with_their_sales(spark, replayed):
         for r in jobs.branch_move_impact(spark, folder).collect()
     }
     assert got == want
+
+
+def test_directory_folds_write_nothing_in_between_unless_a_key_is_very_busy(spark, odd, capsys, monkeypatch):
+    model, feed = migrated_model(spark, odd), read_table(spark, odd, "directory_changes")
+    for fold in (directory.fold_customers, directory.fold_suppliers):
+        whole = fold(model, feed)
+        capsys.readouterr()
+        whole.explain()
+        assert "ExistingRDD" not in capsys.readouterr().out
+        with monkeypatch.context() as blocks:
+            blocks.setattr(directory, "CHUNK_SIZE", 1)
+            in_blocks = fold(model, feed).select(whole.columns)
+        assert sorted(map(str, whole.collect())) == sorted(map(str, in_blocks.collect()))
