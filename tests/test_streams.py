@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tendero import jobs, schema
 from tendero.plans import legacy
@@ -92,3 +93,20 @@ def test_late_conflict_retracts_insert_and_restart_adds_nothing(spark):
     assert revenue == {"Cali": Decimal("135.50"), "Pasto": Decimal("98.50")}
     hourly = {tuple(r) for r in short_sales.hourly_branch_sales_view(spark, state).collect()}
     assert hourly == {("Norte", datetime(2024, 3, 1, 10, 0), 1, None), ("Sur", datetime(2024, 3, 1, 10, 0), 1, Decimal("6.00"))}
+
+
+def test_one_verdict_tells_what_a_batch_adds_and_retracts(spark):
+    wide = spark.createDataFrame(_wide_rows(), schema.SALES_WIDE)
+    model = build_model(legacy.accepted(legacy.judge_history(wide)), spark.createDataFrame([], schema.CITY_REGISTRY))
+    at = datetime(2024, 3, 1, 10, 15)
+    # made-up terminal rows: 100 meets a conflict, 101 is new, 102 came before, sale 1 is in the model
+    rows = [
+        (100, at, "V1", "P1", 2, Decimal("10.00"), "efectivo", False),
+        (100, at, "V1", "P1", 3, Decimal("10.00"), "efectivo", True),
+        (101, at, "V4", "P3", 1, Decimal("6.00"), "efectivo", True),
+        (102, at, "V1", "P1", 1, None, "efectivo", False),
+        (1, at, "V1", "P1", 1, Decimal("1.00"), "efectivo", True),
+    ]
+    history = spark.createDataFrame(rows, T.StructType([*schema.SALES_SHORT.fields, T.StructField("is_new", T.BooleanType())]))
+    judged = short_sales._judged(history, model, model.sales).collect()
+    assert sorted((r["sale_id"], r["quantity"], r["sign"]) for r in judged) == [(1, 1, 0), (100, 2, -1), (100, 3, 0), (101, 1, 1), (102, 1, 0)]
