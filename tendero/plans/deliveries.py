@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendero import schema
 from tendero.functions.columns import image_of
-from tendero.operators.relational import checkpoint_once, insert_if_absent, number_in_order, scalar_or
+from tendero.operators.relational import checkpoint_once, insert_if_absent, number_in_order, scalar_or, written_once
 from tendero.plans import feeds, legacy, normalize, sale_changes
 from tendero.plans.model_cache import derived_store, migrated_store
 from tendero.plans.normalize import Model
@@ -102,7 +102,7 @@ def deliver_in_two_parts(spark: SparkSession, folder: str, cutoff: str) -> Model
         rows = store.write_judged(version, early, list(schema.SALES_WIDE.fieldNames()))
         model = normalize.build_model(rows, read_table(spark, folder, "city_registry"))
         normalize.check_city_states(model.cities)
-        folded = checkpoint_once(sale_changes.fold_changes(model.sales, read_table(spark, folder, "sale_changes")))
+        folded = written_once(sale_changes.fold_changes(model.sales, read_table(spark, folder, "sale_changes")), "folded-changes")
         touched, changed = sale_changes.sales_delta(folded)
         sales = model.sales.join(touched, "sale_id", "left_anti").unionByName(changed)
         store.write_model(version, model.replace(sales=sales))

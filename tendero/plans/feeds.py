@@ -186,7 +186,7 @@ def _write_version(spark: SparkSession, folder: str, store: ModelStore, new: dic
 
     # Changes of sales.
     changes = new["sale_changes"].select(*columns["sale_changes"])
-    folded = checkpoint_once(sale_changes.fold_changes(stored.unionByName(inserted), changes))
+    folded = written_once(sale_changes.fold_changes(stored.unionByName(inserted), changes), "folded-changes")
     store.write_table(version, "rejected_sale_changes", sale_changes.rejected_inserts(folded))
     changed_ids, changed = sale_changes.sales_delta(folded)
     changed_ids = written_once(changed_ids, "changed-ids")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendero import schema
-from tendero.operators.relational import checkpoint_once
+from tendero.operators.relational import written_once
 from tendero.plans import sale_changes
 from tendero.streaming.batches import latest_per_key, read_batches, run_keyed_stream, write_batch
 
@@ -33,7 +33,7 @@ def run(
     base = sales.select(*schema.SALE_COLUMNS)
 
     def handle(history: DataFrame, batch_id: int) -> None:
-        folded = checkpoint_once(sale_changes.fold_changes(base, history.drop("is_new")))
+        folded = written_once(sale_changes.fold_changes(base, history.drop("is_new")), "folded-changes")
         write_batch(sale_changes.audit_entries(folded), state, "audit", batch_id)
         write_batch(sale_changes.final_states(folded), state, "states", batch_id)
 

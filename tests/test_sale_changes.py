@@ -9,7 +9,11 @@ from decimal import Decimal
 import pytest
 
 from tendero import jobs
+from tendero.plans import sale_changes
+from tendero.plans.model_cache import migrated_model
 from tendero.schema import SALE_COLUMNS
+from tendero.sources.store import model_sales
+from tendero.sources.tables import read_table
 
 from .conftest import data_root, duck
 from .shop_replay import accepted_rows
@@ -125,3 +129,15 @@ def test_fold_in_small_blocks_equals_sequential_fold(spark, folder_name):
         assert (g["change_id"], g["operation"], g["sale_id"]) == w[:3]
         assert _parsed(g["before_json"]) == w[3]
         assert _parsed(g["after_json"]) == w[4]
+
+
+def test_changes_fold_in_one_shuffle_unless_a_sale_is_very_busy(spark, odd, capsys):
+    sales = model_sales(migrated_model(spark, odd))
+    changes = read_table(spark, odd, "sale_changes")
+    folded = sale_changes.fold_changes(sales, changes)
+    capsys.readouterr()
+    folded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "ExistingRDD" not in plan
+    in_blocks = sale_changes.fold_changes(sales, changes, chunk_size=1)
+    assert sorted(map(str, folded.collect())) == sorted(map(str, in_blocks.select(folded.columns).collect()))
