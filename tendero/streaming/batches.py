@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tendero.session import fresh_folder
+from tendero.sources import fs
+
 BATCH = "batch"
 
 
@@ -22,8 +25,6 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, table: str, shape: T.StructType) -> DataFrame:
     """All batches of a table, with the ``batch`` column; empty when none exist."""
-    from tendero.sources import fs
-
     folder = f"{root.rstrip('/')}/{table}"
     full = T.StructType(shape.fields + [T.StructField(BATCH, T.LongType(), True)])
     if not fs.exists(spark, folder):
@@ -77,12 +78,15 @@ def run_keyed_stream(
     kept = timed.groupBy(*keys).agg(F.collect_set(F.struct("row", "arrived")).alias("rows"))
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        # ``handle`` reads the history several times; the state store gives it once.
-        history = _once_each(batch.select("rows")).persist()
+        # ``handle`` reads the history several times; the state store gives it once. Plans on the
+        # batch itself have a task for each partition of the state; those on its files fit its size.
+        history = _once_each(batch.select("rows"))
+        path = fresh_folder(spark, "batch-history")
+        history.write.parquet(path)
         try:
-            handle(history, batch_id)
+            handle(spark.read.schema(history.schema).parquet(path), batch_id)
         finally:
-            history.unpersist()
+            fs.delete(spark, path)
 
     writer = kept.writeStream.outputMode("update").foreachBatch(handle_once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

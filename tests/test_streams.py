@@ -15,9 +15,11 @@ from tendero.plans import legacy
 from tendero.plans.model_cache import migrated_model
 from tendero.plans.normalize import build_model
 from tendero.session import fresh_folder, work_root
+from tendero.sources import fs
 from tendero.sources.tables import read_table
 from tendero.streaming import directory, sale_audit, short_sales
 from tendero.streaming.__main__ import main
+from tendero.streaming.batches import run_keyed_stream
 
 from .test_edge_rows import _wide_rows
 
@@ -110,3 +112,25 @@ def test_one_verdict_tells_what_a_batch_adds_and_retracts(spark):
     history = spark.createDataFrame(rows, T.StructType([*schema.SALES_SHORT.fields, T.StructField("is_new", T.BooleanType())]))
     judged = short_sales._judged(history, model, model.sales).collect()
     assert sorted((r["sale_id"], r["quantity"], r["sign"]) for r in judged) == [(1, 1, 0), (100, 2, -1), (100, 3, 0), (101, 1, 1), (102, 1, 0)]
+
+
+def test_a_batch_is_handled_in_tasks_that_fit_its_size(spark):
+    # made-up terminal rows, twice as many as the state has partitions
+    rows = [(i, datetime(2024, 3, 1), "V1", "P1", 1, Decimal("1.00"), "efectivo") for i in range(64)]
+    source, checkpoint = fresh_folder(spark, "arrivals"), fresh_folder(spark, "stream-test")
+    spark.createDataFrame(rows, schema.SALES_SHORT).coalesce(1).write.parquet(source)
+    seen = []
+
+    def handle(history, batch_id):
+        counts = history.groupBy("sale_id").count()
+        seen.append((counts.count(), history.where("is_new").count(), counts.rdd.getNumPartitions()))
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        run_keyed_stream(spark, source, schema.SALES_SHORT, ["sale_id"], checkpoint, handle)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [batch[:2] for batch in seen] == [(64, 64)]
+    assert seen[0][2] < 8
+    assert not [name for name in fs.list_dirs(spark, work_root(spark)) if name.startswith("batch-history")]
